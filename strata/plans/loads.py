@@ -134,6 +134,43 @@ def upsert_products_keep_keys(stored: DataFrame, raw_lines: DataFrame,
     return conform(known.unionByName(numbered.select(*known.columns)), S.SILVER_PRODUCTOS)
 
 
+def upsert_customers(wh: Warehouse, at: dt.datetime | None = None) -> DataFrame:
+    """Update stored customers in full by id from all raw purchases; insert new ones."""
+    at = _now(at)
+    stored = wh.read("silver_clientes")
+    source = silver.build_customers(wh.read("bronze_compras"), at)
+    check_unambiguous(stored, source, ["cliente_id"], "silver_clientes")
+    wh.merge("silver_clientes", upsert(stored, source, ["cliente_id"]))
+    return wh.read("silver_clientes")
+
+
+def upsert_products(wh: Warehouse, at: dt.datetime | None = None) -> DataFrame:
+    """Update stored products by name, keeping keys; number new products after them."""
+    nxt = upsert_products_keep_keys(wh.read("silver_productos"), wh.read("bronze_detalles"), _now(at))
+    wh.merge("silver_productos", nxt)
+    return wh.read("silver_productos")
+
+
+def upsert_lines(wh: Warehouse, at: dt.datetime | None = None) -> DataFrame:
+    """Update stored lines in full by line id from all raw lines (keys from the
+    stored products); fails before writing when a stored line matches twice."""
+    at = _now(at)
+    stored = wh.read("silver_detalles")
+    source = silver.clean_lines(wh.read("bronze_detalles"), wh.read("silver_productos"), at).checkpoint(eager=True)
+    check_unambiguous(stored, source, ["detalle_id"], "silver_detalles")
+    wh.merge("silver_detalles", upsert(stored, source, ["detalle_id"]))
+    return wh.read("silver_detalles")
+
+
+def replace_purchase_months(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
+                            at: dt.datetime | None = None) -> DataFrame:
+    """Replace the stored purchases of the window months with all raw purchases of them."""
+    window = month_starts(parse_as_of(as_of), 3)
+    source = silver.clean_purchases(wh.read("bronze_compras"), _now(at))
+    wh.replace_partitions("silver_compras", source, window)
+    return wh.read("silver_compras")
+
+
 @dataclass
 class IncrementalPlan:
     """Every next state of an incremental load, computed before any write."""
