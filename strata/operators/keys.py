@@ -31,18 +31,18 @@ def assign_sequential_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in order_by])
                 .sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_by])
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id()))
+                .withColumn("__seq_part", F.spark_partition_id())
+                .withColumn("__seq_pos", F.monotonically_increasing_id()))
     laid_out = laid_out.checkpoint(eager=True)
-    per_part = laid_out.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    per_part = laid_out.groupBy("__seq_part").agg(F.count(F.lit(1)).alias("__seq_n"), F.min("__seq_pos").alias("__seq_first"))
     offsets = per_part.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        "__seq_offset",
+        F.coalesce(F.sum("__seq_n").over(Window.orderBy("__seq_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
     start_col = start if isinstance(start, F.Column) else F.lit(start)
-    keyed = (laid_out.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
-             .withColumn(id_col, (start_col + F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long")))
-    return keyed.drop("_part", "_pos", "_offset", "_first")
+    keyed = (laid_out.join(F.broadcast(offsets.select("__seq_part", "__seq_offset", "__seq_first")), "__seq_part")
+             .withColumn(id_col, (start_col + F.col("__seq_offset") + F.col("__seq_pos") - F.col("__seq_first")).cast("long")))
+    return keyed.drop("__seq_part", "__seq_pos", "__seq_offset", "__seq_first")
 
 
 def assign_keys(rows: DataFrame, existing: DataFrame | None, natural_key: str, id_col: str) -> DataFrame:

@@ -12,8 +12,9 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import bronze, gold, loads, silver
+from strata.plans import bronze, gold, loads, quality, reconcile, reports, silver
 from strata.sinks.warehouse import Warehouse, default_root
 from strata.sources.landing import RawSources
 
@@ -135,3 +136,204 @@ def publish_dimension_views(spark: SparkSession, folder: str) -> DataFrame:
     loads.silver_historical_load(wh, LOAD_AT)
     loads.publish_views(wh)
     return wh.read_view("gold_dim_productos")
+
+
+# -- reports over the fact and the entities ------------------------------------------
+
+def _entities(spark: SparkSession, folder: str):
+    """(typed purchases, clean purchases, products, clean lines) from all landed rows."""
+    raw_p, raw_l = _raw(spark, folder)
+    products = silver.build_products(raw_l, LOAD_AT)
+    return raw_p, raw_l, products, silver.clean_purchases(raw_p, LOAD_AT), silver.clean_lines(raw_l, products, LOAD_AT)
+
+
+def delivered_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly invoices and sales counting only shipped and closed purchases."""
+    return reports.delivered_sales(sales_fact(spark, folder))
+
+
+def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and sales by category pair, by category and overall."""
+    _, _, products, purchases, lines = _entities(spark, folder)
+    return reports.category_rollup(gold.build_fact(purchases, lines, LOAD_AT), products)
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's first and last order, invoices, sales, ticket and channels."""
+    return reports.customer_lifetime_value(sales_fact(spark, folder))
+
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices and sales per month and payment method with the method's share."""
+    return reports.payment_method_mix(sales_fact(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices by number of fact rows, per channel."""
+    return reports.basket_size_distribution(sales_fact(spark, folder))
+
+
+def offer_line_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of lines and sales sold under a promotion."""
+    _, _, _, purchases, lines = _entities(spark, folder)
+    return reports.offer_line_share(purchases, lines)
+
+
+def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's distinct unit prices with first and last order dates."""
+    _, _, _, purchases, lines = _entities(spark, folder)
+    return reports.price_change_history(purchases, lines)
+
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase records per month in each status."""
+    return reports.order_status_funnel(clean_purchases(spark, folder))
+
+
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices, lines, units and sales per order day and channel."""
+    return reports.daily_sales(sales_fact(spark, folder))
+
+
+def sales_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices, units, sales and share per month and region."""
+    return reports.sales_by_department_month(sales_fact(spark, folder))
+
+
+def sales_by_channel_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices, sales and average ticket per month and channel."""
+    return reports.sales_by_channel_month(sales_fact(spark, folder))
+
+
+def seller_ranking_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers ranked by sales within each month."""
+    return reports.seller_ranking_month(sales_fact(spark, folder))
+
+
+def top_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling products by units in each month."""
+    _, _, products, purchases, lines = _entities(spark, folder)
+    return reports.top_products_per_month(gold.build_fact(purchases, lines, LOAD_AT), products)
+
+
+def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's sales against the previous calendar month's."""
+    return reports.month_over_month_growth(sales_fact(spark, folder))
+
+
+def running_sales_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales and their running total within the year."""
+    return reports.running_sales_year_to_date(sales_fact(spark, folder))
+
+
+def dormant_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat customers without a purchase in the 90 days before 2025-06-30."""
+    return reports.dormant_customers(sales_fact(spark, folder), DEFAULT_AS_OF, 90)
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores (1-5) as of 2025-06-30."""
+    return reports.rfm_scores(sales_fact(spark, folder), DEFAULT_AS_OF)
+
+
+def lines_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units, sales and invoices per store (file-name stem)."""
+    raw_p, raw_l, products, purchases, _ = _entities(spark, folder)
+    keyed = (silver.typed_lines(raw_l).where(F.col("detalle_id").isNotNull())
+             .join(products.select("producto"), "producto", "left_semi"))
+    return reports.lines_by_store(keyed, purchases)
+
+
+def shipping_bucket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase records and mean shipping days per channel and shipping bucket."""
+    return reports.shipping_bucket_counts(clean_purchases(spark, folder))
+
+
+def delivery_lead_time_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping-day statistics per region and channel for shipped purchases."""
+    return reports.delivery_lead_time_stats(clean_purchases(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each first-purchase month buying again in later months."""
+    return reports.customer_cohorts(clean_purchases(spark, folder))
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of buying customers who had bought before."""
+    return reports.repeat_purchase_rate(clean_purchases(spark, folder))
+
+
+def customer_type_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per declared type and document type."""
+    return reports.customer_type_by_document(build_customers(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late landings per order month and channel, to size the reload window."""
+    raw_p, _ = _raw(spark, folder)
+    return reports.late_arrival_report(silver.typed_purchases(raw_p))
+
+
+# -- data quality ------------------------------------------------------------------------
+
+def _invalid_documents(spark: SparkSession, folder: str) -> DataFrame:
+    _, invalid = bronze.ingest_purchases(sources(spark, folder), LOAD_AT)
+    return invalid
+
+
+def invoices_without_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase records with no invoice line, left out of the fact."""
+    _, _, _, purchases, lines = _entities(spark, folder)
+    return quality.invoices_without_lines(purchases, lines)
+
+
+def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose invoice never arrived, with store and value."""
+    raw_p, raw_l = _raw(spark, folder)
+    return quality.orphan_lines(raw_l, raw_p)
+
+
+def reconcile_header_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """In-person invoices whose keyed subtotal disagrees with their lines."""
+    raw_p, raw_l, products, _, lines = _entities(spark, folder)
+    return quality.reconcile_header_totals(silver.typed_purchases(raw_p), lines)
+
+
+def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw field, rows whose present text fails the cleaning rules."""
+    raw_p, raw_l = _raw(spark, folder)
+    return quality.raw_quality_report(raw_p, raw_l, _invalid_documents(spark, folder))
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Unloadable purchase and line records with reasons, stored in the quarantine table."""
+    raw_p, raw_l = _raw(spark, folder)
+    rejected = quality.quarantine_invalid_rows(raw_p, raw_l, _invalid_documents(spark, folder))
+    wh = warehouse(spark, folder, "quarantine_invalid_rows")
+    wh.reload("cuarentena", rejected)
+    return wh.read("cuarentena")
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale and line ids arriving more than once: copies and distinct versions."""
+    raw_p, raw_l = _raw(spark, folder)
+    return quality.duplicate_rows_report(raw_p, raw_l)
+
+
+def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products filed under several category pairs, with the kept pair."""
+    _, raw_l = _raw(spark, folder)
+    return quality.product_category_conflicts(raw_l)
+
+
+def customer_documents_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as the original handling cut them, and whether that changes them."""
+    raw_p, _ = _raw(spark, folder)
+    return quality.customer_documents_reference_mode(raw_p)
+
+
+def ambiguous_merge_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Line ids that a rerun of the incremental load would match more than once."""
+    _, _, _, _, lines = _entities(spark, folder)
+    return reconcile.ambiguous_line_matches(lines, lines)

@@ -29,7 +29,8 @@ def typed_purchases(raw: DataFrame, truncate_documents: bool = False) -> DataFra
 
     Columns are the silver purchase columns plus ``num_documento``,
     ``tipo_documento``, ``nombre_completo``, ``tipo_cliente``, ``subtotal_texto``
-    and ``recibido``.
+    (the keyed header total), ``documento_texto`` (the trimmed document as
+    written) and ``recibido``.
     """
     customer_text, document_text = split_code("cliente_code")
     estado = to_int("estado")
@@ -51,6 +52,7 @@ def typed_purchases(raw: DataFrame, truncate_documents: bool = False) -> DataFra
         full_name(proper_name("nombres"), proper_name("apellidos")).alias("nombre_completo"),
         clean_code("tipo_cliente").alias("tipo_cliente"),
         F.col("subtotal").alias("subtotal_texto"),
+        document_text.alias("documento_texto"),
         F.col("recibido"),
     )
     return (typed

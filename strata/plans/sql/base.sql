@@ -28,7 +28,7 @@ online AS (
          json_extract_string(documento, '$.Direccion') AS direccion,
          'Online' AS tipo_compra, timezone('UTC', recibido) AS recibido
   FROM compras_online
-  WHERE json_valid(documento) AND json_type(documento) = 'OBJECT'
+  WHERE COALESCE(CASE WHEN json_valid(documento) THEN json_type(documento) = 'OBJECT' END, false)
 ),
 bronze_compras AS (
   SELECT venta_id, factura, fecha_orden, fecha_entrega, fecha_envio, estado, cliente_code,
@@ -69,6 +69,8 @@ tp0 AS (
                                         lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ')) AS apellidos_p,
     upper(trim(tipo_cliente)) AS tipo_cliente,
     subtotal AS subtotal_texto,
+    venta_id AS venta_id_texto, estado AS estado_texto, fecha_orden AS fecha_orden_texto,
+    fecha_entrega AS fecha_entrega_texto, fecha_envio AS fecha_envio_texto, cliente_code,
     recibido
   FROM bronze_compras
 ),
@@ -80,7 +82,8 @@ tp AS (
          CAST(date_trunc('month', fecha_orden) AS DATE) AS periodo,
          CASE WHEN length(documento_text) >= 8 THEN documento_text ELSE lpad(documento_text, 8, '0') END AS num_documento,
          nombres_p || ' ' || apellidos_p AS nombre_completo,
-         tipo_cliente, subtotal_texto, recibido
+         tipo_cliente, subtotal_texto, documento_text, venta_id_texto, estado_texto, fecha_orden_texto,
+         fecha_entrega_texto, fecha_envio_texto, cliente_code, recibido
   FROM tp0
 ),
 typed_purchases AS (
@@ -121,6 +124,11 @@ typed_lines AS (
     CASE WHEN regexp_full_match(trim(precio_unitario), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
          THEN TRY_CAST(trim(precio_unitario) AS DOUBLE) END AS precio_unitario,
     split_part(nombre_archivo, '.', 1) AS tienda,
+    CAST(CASE WHEN regexp_full_match(trim(unidades), '[+-]?[0-9]+') THEN TRY_CAST(trim(unidades) AS INTEGER) END AS DOUBLE)
+      * CASE WHEN regexp_full_match(trim(precio_unitario), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN TRY_CAST(trim(precio_unitario) AS DOUBLE) END AS subtotal,
+    detalle_id AS detalle_id_texto, unidades AS unidades_texto, precio_unitario AS precio_texto,
+    oferta_id AS oferta_texto,
     recibido
   FROM bronze_detalles
 ),
