@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import bronze, gold, loads, quality, reconcile, reports, silver
+from strata.plans import analytics, bronze, gold, loads, quality, reconcile, reports, silver
 from strata.sinks.warehouse import Warehouse, default_root
 from strata.sources.landing import RawSources
 
@@ -337,3 +337,51 @@ def ambiguous_merge_check(spark: SparkSession, folder: str) -> DataFrame:
     """Line ids that a rerun of the incremental load would match more than once."""
     _, _, _, _, lines = _entities(spark, folder)
     return reconcile.ambiguous_line_matches(lines, lines)
+
+
+# -- analytics ---------------------------------------------------------------------------
+
+def approx_distinct_customers_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per month and region (HyperLogLog)."""
+    return analytics.approx_distinct_customers(sales_fact(spark, folder))
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of invoice value per month and channel."""
+    return analytics.approx_invoice_value_quantiles(sales_fact(spark, folder))
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products on more than 1% of all fact rows."""
+    return analytics.heavy_hitter_products(sales_fact(spark, folder))
+
+
+def sampled_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales estimated from a 10% sample of fact rows."""
+    return analytics.sampled_monthly_sales(sales_fact(spark, folder), seed=7)
+
+
+def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought together on at least 20 invoices, with lift."""
+    return analytics.product_pair_counts(sales_fact(spark, folder), 20)
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sets on at least 0.5% of invoices."""
+    return analytics.frequent_itemsets(sales_fact(spark, folder), 0.005)
+
+
+def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ranked by PageRank in the co-purchase graph."""
+    return analytics.product_copurchase_rank(sales_fact(spark, folder))
+
+
+def customer_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids linked through shared document numbers."""
+    raw_p, _ = _raw(spark, folder)
+    return analytics.customer_identity_components(silver.typed_purchases(raw_p))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Four customer segments by recency, frequency and spend."""
+    return analytics.customer_segments(sales_fact(spark, folder), DEFAULT_AS_OF)

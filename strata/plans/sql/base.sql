@@ -27,8 +27,8 @@ online AS (
          json_extract_string(documento, '$.Dispositivo') AS dispositivo,
          json_extract_string(documento, '$.Direccion') AS direccion,
          'Online' AS tipo_compra, timezone('UTC', recibido) AS recibido
-  FROM compras_online
-  WHERE COALESCE(CASE WHEN json_valid(documento) THEN json_type(documento) = 'OBJECT' END, false)
+  FROM (SELECT CASE WHEN json_valid(documento) THEN documento END AS documento, recibido FROM compras_online)
+  WHERE documento IS NOT NULL AND json_type(documento) = 'OBJECT'
 ),
 bronze_compras AS (
   SELECT venta_id, factura, fecha_orden, fecha_entrega, fecha_envio, estado, cliente_code,
