@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import analytics, bronze, gold, loads, quality, reconcile, reports, silver
+from strata.plans import analytics, bronze, gold, loads, models, quality, reconcile, reports, silver
 from strata.sinks.warehouse import Warehouse, default_root
 from strata.sources.landing import RawSources
 
@@ -385,3 +385,27 @@ def customer_identity_components(spark: SparkSession, folder: str) -> DataFrame:
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Four customer segments by recency, frequency and spend."""
     return analytics.customer_segments(sales_fact(spark, folder), DEFAULT_AS_OF)
+
+
+# -- learned models ----------------------------------------------------------------------
+
+def shipping_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the shipping-time bucket of 2025 orders from earlier orders."""
+    raw_p, _, _, _, lines = _entities(spark, folder)
+    return models.shipping_delay_classifier(silver.typed_purchases(raw_p), lines)
+
+
+def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict product categories from product names for held-out products."""
+    _, raw_l = _raw(spark, folder)
+    return models.product_category_classifier(silver.build_products(raw_l, LOAD_AT))
+
+
+def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score held-out customers with the probability that they stopped buying in 2025."""
+    return models.customer_churn_model(sales_fact(spark, folder))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast April to June 2025 sales per region and compare with what happened."""
+    return models.monthly_sales_forecast(sales_fact(spark, folder))
