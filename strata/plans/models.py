@@ -219,15 +219,18 @@ def _region_forecasts(origin: dt.date, horizon: int, backtest_origins: int = 9):
     return run
 
 
-def monthly_sales_forecast(fact: DataFrame, origin: dt.date = dt.date(2025, 4, 1), horizon: int = 3) -> DataFrame:
+def monthly_sales_forecast(fact: DataFrame, origin: dt.date = dt.date(2025, 4, 1), horizon: int = 3,
+                           switch_margin: float = 0.1) -> DataFrame:
     """Forecast each region's sales for the ``horizon`` months from ``origin``.
 
     Candidate methods (same month last year, mean of the same month over
     earlier years, recent mean, yearly mean, the seasonal value scaled by
     yearly growth, a seasonal-recent blend) are scored by a rolling backtest
     over the months before ``origin``, each forecast using only data before
-    its own start; the method with the lowest mean absolute percentage error
-    there, the measure the forecast is judged by, makes the forecast. Regions
+    its own start. Same month last year is the benchmark; another method
+    replaces it only when its mean absolute percentage error on the
+    backtest is at least ``switch_margin`` lower, so noise in a short
+    history does not pick a worse method. Regions
     need sales in each of the twelve months before ``origin``.
     """
     monthly = (fact.where(F.col("departamento").isNotNull() & F.col("periodo").isNotNull())
@@ -244,7 +247,12 @@ def monthly_sales_forecast(fact: DataFrame, origin: dt.date = dt.date(2025, 4, 1
                           & F.col("actual").isNotNull() & (F.col("actual") != 0))
               .groupBy("method").agg(F.avg(ape).alias("mape"), F.count(F.lit(1)).alias("n")))
     full = scores.agg(F.max("n")).first()[0]
-    best = (scores.where(F.col("n") == full).orderBy("mape", "method").first() if full else None)
-    method = best["method"] if best else "seasonal_naive"
+    ranked = {r["method"]: r["mape"] for r in scores.where(F.col("n") == full).collect()} if full else {}
+    method = "seasonal_naive"
+    if ranked:
+        challenger = min(ranked, key=lambda m: (ranked[m], m))
+        benchmark = ranked.get("seasonal_naive")
+        if benchmark is None or ranked[challenger] <= (1 - switch_margin) * benchmark:
+            method = challenger
     return (cands.where((F.col("stage") == "test") & (F.col("method") == method))
             .select("departamento", "periodo", "forecast", "actual", ape.alias("ape")))
