@@ -409,3 +409,11 @@ def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast April to June 2025 sales per region and compare with what happened."""
     return models.monthly_sales_forecast(sales_fact(spark, folder))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the dashboard tiles from the stored star schema after a full load."""
+    wh = warehouse(spark, folder, "dashboard_refresh")
+    loads.historical_load(wh, sources(spark, folder), LOAD_AT)
+    tiles = reports.dashboard_tiles(wh.read("gold_fact_compras"))
+    return tiles

@@ -313,3 +313,27 @@ def rfm_features(fact: DataFrame, as_of: dt.date) -> DataFrame:
     return per.groupBy("cliente_id").agg(
         F.datediff(F.lit(as_of), F.max("_last")).cast("int").alias("recency_days"),
         F.count("factura").alias("frequency"), F.sum("_m").alias("monetary"))
+
+
+def dashboard_tiles(fact: DataFrame) -> DataFrame:
+    """Monthly tiles for the sales dashboard, in long form (tile, periodo, value):
+    invoices, sales, average ticket, buying customers, units and shipped share."""
+    per = (fact.where(F.col("periodo").isNotNull())
+           .groupBy("periodo", "factura")
+           .agg(F.sum("subtotal").alias("_s"), F.sum("unidades").alias("_u"),
+                F.max((F.col("estado") == 5).cast("int")).alias("_shipped"),
+                F.min("cliente_id").alias("_c")))
+    month = per.groupBy("periodo").agg(
+        F.count("factura").cast("double").alias("invoices"), F.sum("_s").alias("_sales"),
+        F.sum("_u").cast("double").alias("units"),
+        F.avg(F.when(F.col("factura").isNotNull(), F.col("_shipped"))).alias("shipped_share"))
+    customers = (fact.where(F.col("periodo").isNotNull()).groupBy("periodo")
+                 .agg(F.count_distinct("cliente_id").cast("double").alias("customers")))
+    tiles = month.join(customers, "periodo", "left").select(
+        "periodo", "invoices", round_money("_sales").alias("sales"),
+        F.when(F.col("invoices") > 0, F.col("_sales") / F.col("invoices")).alias("avg_ticket"),
+        "customers", "units", "shipped_share")
+    names = ["invoices", "sales", "avg_ticket", "customers", "units", "shipped_share"]
+    return tiles.select("periodo", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("tile"), F.col(n).cast("double").alias("value")) for n in names])).alias("t")
+    ).select("t.tile", "periodo", "t.value")
