@@ -20,11 +20,15 @@ from strata.operators.columns import snake_case
 _CORRUPT = "_corrupt_document"
 
 
-def _keep_non_finite_spelling(value: Column, doc: Column, key: str) -> Column:
+_BARE_NON_FINITE = r':\s*(NaN|[+-]?Infinity)\s*[,}]'
+
+
+def _keep_non_finite_spelling(value: Column, doc: Column, key: str, has_bare: Column) -> Column:
     # Spark quotes the bare JSON literals NaN / Infinity when it turns them
     # into text; restore the source spelling when the document has the bare form.
     token = F.regexp_extract(doc, r'"' + key + r'"\s*:\s*(NaN|[+-]?Infinity)\s*[,}]', 1)
-    return F.when((token != "") & (value == F.concat(F.lit('"'), token, F.lit('"'))), token).otherwise(value)
+    fixed = F.when((token != "") & (value == F.concat(F.lit('"'), token, F.lit('"'))), token).otherwise(value)
+    return F.when(has_bare, fixed).otherwise(value)
 
 
 def discover_fields(df: DataFrame, doc_col: str) -> list[str]:
@@ -52,8 +56,10 @@ def parse_documents(df: DataFrame, doc_col: str, fields: Sequence[str],
                        F.from_json(doc, schema, {"columnNameOfCorruptRecord": _CORRUPT,
                                                  "mode": "PERMISSIVE"}).alias("_j"))
     valid_cond = doc.isNotNull() & F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    has_bare = F.col("_doc").rlike(_BARE_NON_FINITE)
     rows = parsed.where(valid_cond).select(
-        *[_keep_non_finite_spelling(F.col(f"_j.{f}"), F.col("_doc"), f).alias(snake_case(f)) for f in fields],
+        *[_keep_non_finite_spelling(F.col(f"_j.{f}"), F.col("_doc"), f, has_bare).alias(snake_case(f))
+          for f in fields],
         *keep)
     invalid = parsed.where(~valid_cond | valid_cond.isNull()).select(F.col("_doc").alias(doc_col), *keep)
     return rows, invalid
