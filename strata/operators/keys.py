@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import shared_dir
@@ -34,14 +34,20 @@ def assign_sequential_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
                 .withColumn("__seq_part", F.spark_partition_id())
                 .withColumn("__seq_pos", F.monotonically_increasing_id()))
     laid_out = laid_out.checkpoint(eager=True)
-    per_part = laid_out.groupBy("__seq_part").agg(F.count(F.lit(1)).alias("__seq_n"), F.min("__seq_pos").alias("__seq_first"))
-    offsets = per_part.withColumn(
-        "__seq_offset",
-        F.coalesce(F.sum("__seq_n").over(Window.orderBy("__seq_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
+    # One row per partition: bounded by the partition count, never by the data.
+    per_part = sorted(laid_out.groupBy("__seq_part")
+                      .agg(F.count(F.lit(1)).alias("__seq_n"), F.min("__seq_pos").alias("__seq_first"))
+                      .collect())
+    offsets, running = [], 0
+    for part, count, first in per_part:
+        offsets.append((part, running, first))
+        running += count
+    spark_offsets = spark.createDataFrame(offsets or [(0, 0, 0)],
+                                          "__seq_part int, __seq_offset long, __seq_first long")
     start_col = start if isinstance(start, F.Column) else F.lit(start)
-    keyed = (laid_out.join(F.broadcast(offsets.select("__seq_part", "__seq_offset", "__seq_first")), "__seq_part")
-             .withColumn(id_col, (start_col + F.col("__seq_offset") + F.col("__seq_pos") - F.col("__seq_first")).cast("long")))
+    keyed = (laid_out.join(F.broadcast(spark_offsets), "__seq_part")
+             .withColumn(id_col, (start_col + F.col("__seq_offset") + F.col("__seq_pos")
+                                  - F.col("__seq_first")).cast("long")))
     return keyed.drop("__seq_part", "__seq_pos", "__seq_offset", "__seq_first")
 
 

@@ -417,3 +417,9 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     loads.historical_load(wh, sources(spark, folder), LOAD_AT)
     tiles = reports.dashboard_tiles(wh.read("gold_fact_compras"))
     return tiles
+
+
+def trailing_month_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of the reference date's month and the two months before it."""
+    from strata.operators.columns import trailing_months
+    return trailing_months(clean_purchases(spark, folder), "periodo", DEFAULT_AS_OF, 3)
