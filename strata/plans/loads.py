@@ -211,9 +211,9 @@ def plan_incremental(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
 
 
 def silver_incremental_apply(wh: Warehouse, plan: IncrementalPlan) -> None:
-    wh.merge("silver_clientes", plan.customers)
-    wh.merge("silver_productos", plan.products)
-    wh.merge("silver_detalles", plan.lines)
+    wh.merge("silver_clientes", plan.customers, materialized=True)
+    wh.merge("silver_productos", plan.products, materialized=True)
+    wh.merge("silver_detalles", plan.lines, materialized=True)
     wh.replace_partitions("silver_compras", plan.window_purchases, plan.window)
 
 
@@ -244,7 +244,12 @@ def merge_fact(wh: Warehouse, source: DataFrame) -> None:
     source = source.checkpoint(eager=True)
     matched_months = stored.join(source.select("detalle_id").distinct(), "detalle_id", "left_semi").select("periodo")
     touched = source.select("periodo").union(matched_months).distinct().checkpoint(eager=True)
-    stored_touched = stored.join(touched, stored["periodo"].eqNullSafe(touched["periodo"]), "left_semi")
+    # Months are few (bounded by the calendar): a literal list prunes the stored partitions.
+    months = [r[0] for r in touched.collect()]
+    keep = in_months("periodo", [m for m in months if m is not None])
+    if None in months:
+        keep = keep | F.col("periodo").isNull()
+    stored_touched = stored.where(keep)
     merged = upsert(stored_touched, source, ["detalle_id"])
     # A stored row of an untouched month can still be matched only if its month
     # was added to ``touched`` above, so restricting the target is exact.

@@ -1,4 +1,4 @@
--- Shared steps of the reference queries, for DuckDB over the landing tables
+-- Shared steps of the SQL checks, for DuckDB over the landing tables
 -- compras_presencial, compras_online and detalles_tienda. Load time is fixed
 -- at 2025-08-11 00:00:00 UTC, as in the jobs.
 WITH

@@ -1,6 +1,6 @@
-"""Table contracts: column names, order and types of every stored table.
+"""Table layouts: column names, order and types of every stored table.
 
-Names and labels stay in Spanish because they are the published contract of
+Names and labels stay in Spanish because they are the published layout of
 the tables (compra = purchase, detalle = invoice line, factura = invoice,
 cliente = customer, vendedor = seller, periodo = order month).
 """

@@ -89,7 +89,7 @@ class Warehouse:
                 self.spark.catalog.recoverPartitions(self.name(table))
 
     def read(self, table: str) -> DataFrame:
-        """The stored table with its columns in contract order."""
+        """The stored table with its columns in declared order."""
         return self.spark.table(self.name(table)).select(*[f.name for f in self.schema(table).fields])
 
     def row_count(self, table: str) -> int:
@@ -101,9 +101,12 @@ class Warehouse:
         return df.select(*self.storage_columns(table))
 
     def _by_partition(self, table: str, df: DataFrame) -> DataFrame:
-        # Cluster rows of one month together so each task writes few, large files.
+        # Range-partition on (month, row hash): each task writes one or two month
+        # folders, and a large month is split over many tasks instead of one.
         part = self.partition_column(table)
-        return df.repartition(part) if part else df
+        if not part:
+            return df
+        return df.repartitionByRange(F.col(part), F.xxhash64(*[F.col(c) for c in df.columns]))
 
     def refresh(self, table: str, df: DataFrame) -> None:
         """Replace all rows and the declared schema (raw tables)."""
@@ -143,18 +146,21 @@ class Warehouse:
                 f"SELECT {data_cols} FROM {view} WHERE `{part}` = DATE'{value.isoformat()}'")
         self.spark.catalog.dropTempView(view)
 
-    def merge(self, table: str, next_state: DataFrame, touched: DataFrame | None = None) -> None:
+    def merge(self, table: str, next_state: DataFrame, touched: DataFrame | None = None,
+              materialized: bool = False) -> None:
         """Persist a next state computed from the table itself.
 
         For a partitioned table, ``touched`` (a one-column DataFrame of
         partition values) limits the rewrite to those partitions and
         ``next_state`` need only hold their rows. The next state is
-        materialised first so the overwrite never reads the files it replaces.
+        materialised first so the overwrite never reads the files it replaces;
+        pass ``materialized=True`` when it already is (a checkpointed DataFrame).
         """
         part = self.partition_column(table)
         staged = self._checked(table, next_state)
         if part is None or touched is None:
-            staged = self._by_partition(table, staged).checkpoint(eager=True)
+            if not materialized:
+                staged = self._by_partition(table, staged).checkpoint(eager=True)
             staged.write.option("partitionOverwriteMode", "static").insertInto(self.name(table), overwrite=True)
             return
         months = sorted({r[0] for r in touched.distinct().collect()},

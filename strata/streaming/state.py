@@ -173,5 +173,5 @@ def customer_latest(in_person: DataFrame, online: DataFrame, output_path: str, c
 
 
 def read_customers(spark, output_path: str) -> DataFrame:
-    """The maintained customer dimension in its contract layout."""
+    """The maintained customer dimension in its table layout."""
     return spark.read.parquet(output_path).select(*[f.name for f in S.SILVER_CLIENTES.fields])
