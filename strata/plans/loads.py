@@ -76,30 +76,42 @@ def bronze_refresh(wh: Warehouse, sources: RawSources, at: dt.datetime | None =
     at = _now(at)
     purchases, lines, invalid = bronze.ingest(sources, at)
     wh.create_tables()
-    wh.refresh("bronze_compras", purchases)
-    wh.refresh("bronze_detalles", lines)
-    wh.refresh("bronze_documentos_invalidos", invalid)
-    counts = {t: wh.row_count(t) for t in ("bronze_compras", "bronze_detalles")}
-    report = LoadReport(counts, {"documentos_invalidos": wh.row_count("bronze_documentos_invalidos")})
-    log.info("bronze refresh: %s", report)
+    counts = {"bronze_compras": wh.refresh("bronze_compras", purchases),
+              "bronze_detalles": wh.refresh("bronze_detalles", lines)}
+    report = LoadReport(counts, {"documentos_invalidos": wh.refresh("bronze_documentos_invalidos", invalid)})
+    record(wh, "bronze", report, at)
     return report
 
 
+def record(wh: Warehouse, step: str, report: LoadReport, at: dt.datetime) -> None:
+    """Store a step's figures in the load report table, replacing that step's previous
+    figures, so the table always shows the latest run of every step (a handful of rows)."""
+    rows = [(at, step, t, "filas", int(n)) for t, n in report.row_counts.items()]
+    rows += [(at, step, None, f"descartadas_{k}", int(n)) for k, n in report.dropped.items()]
+    log.info("%s load: %s", step, report)
+    fresh = wh.spark.createDataFrame(rows, S.LOAD_LOG)
+    kept = wh.read("registro_cargas").where(F.col("paso") != step)
+    wh.merge("registro_cargas", kept.unionByName(fresh))
+
+
 # -- entity layer ----------------------------------------------------------------------
 
-def _dropped_for_null_keys(raw_purchases: DataFrame, raw_lines: DataFrame) -> dict[str, int]:
-    p = silver.typed_purchases(raw_purchases).agg(
-        F.count(F.when(F.col("cliente_id").isNull(), 1)).alias("cliente_id")).first()
-    l = silver.typed_lines(raw_lines).agg(
-        F.count(F.when(F.col("detalle_id").isNull(), 1)).alias("detalle_id"),
-        F.count(F.when(F.col("producto").isNull(), 1)).alias("producto")).first()
-    return {"cliente_id": p["cliente_id"], "detalle_id": l["detalle_id"], "producto": l["producto"]}
+def _observe_null_keys(raw_purchases: DataFrame, raw_lines: DataFrame):
+    """Raw inputs that count, while they are read for a write, the rows the entity
+    tables drop for a null key (customer id, line id, product)."""
+    from pyspark.sql import Observation
+    from strata.functions import clean_text, split_code, to_int
+    p_obs, l_obs = Observation(), Observation()
+    customer_text, _ = split_code("cliente_code")
+    p = raw_purchases.observe(p_obs, F.count(F.when(to_int(customer_text).isNull(), 1)).alias("cliente_id"))
+    l = raw_lines.observe(l_obs, F.count(F.when(to_int("detalle_id").isNull(), 1)).alias("detalle_id"),
+                          F.count(F.when(clean_text("producto").isNull(), 1)).alias("producto"))
+    return p, l, p_obs, l_obs
 
 
-def _silver_report(wh: Warehouse, raw_p: DataFrame, raw_l: DataFrame) -> LoadReport:
-    report = LoadReport({t: wh.row_count(t) for t in SILVER_TABLES}, _dropped_for_null_keys(raw_p, raw_l))
-    log.info("silver load: %s", report)
-    return report
+def _dropped(p_obs, l_obs) -> dict[str, int]:
+    return {"cliente_id": int(p_obs.get["cliente_id"]), "detalle_id": int(l_obs.get["detalle_id"]),
+            "producto": int(l_obs.get["producto"])}
 
 
 def silver_historical_load(wh: Warehouse, at: dt.datetime | None = None) -> LoadReport:
@@ -107,18 +119,21 @@ def silver_historical_load(wh: Warehouse, at: dt.datetime | None = None) -> Load
     at = _now(at)
     wh.create_tables()
     raw_p, raw_l = wh.read("bronze_compras"), wh.read("bronze_detalles")
-    customers = silver.build_customers(raw_p, at)
+    obs_p, obs_l, p_obs, l_obs = _observe_null_keys(raw_p, raw_l)
+    customers = silver.build_customers(obs_p, at)
     products = silver.build_products(raw_l, at)
     purchases = silver.clean_purchases(raw_p, at)
     for table, df in (("silver_clientes", customers), ("silver_productos", products),
                       ("silver_compras", purchases),
                       ("silver_detalles", silver.clean_lines(raw_l, products, at))):
         check_schema(df, wh.schema(table), table)
-    wh.reload("silver_clientes", customers)
-    wh.reload("silver_productos", products)
-    wh.reload("silver_detalles", silver.clean_lines(raw_l, wh.read("silver_productos"), at))
-    wh.overwrite_partitioned("silver_compras", purchases)
-    return _silver_report(wh, raw_p, raw_l)
+    counts = {"silver_clientes": wh.reload("silver_clientes", customers),
+              "silver_productos": wh.reload("silver_productos", products)}
+    counts["silver_detalles"] = wh.reload("silver_detalles", silver.clean_lines(obs_l, wh.read("silver_productos"), at))
+    counts["silver_compras"] = wh.overwrite_partitioned("silver_compras", purchases)
+    report = LoadReport({t: counts[t] for t in SILVER_TABLES}, _dropped(p_obs, l_obs))
+    record(wh, "silver", report, at)
+    return report
 
 
 def upsert_products_keep_keys(stored: DataFrame, raw_lines: DataFrame,
@@ -181,6 +196,7 @@ class IncrementalPlan:
     window_purchases: DataFrame
     window: list[dt.date]
     fact_source: DataFrame
+    dropped: dict[str, int] = field(default_factory=dict)
 
 
 def plan_incremental(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
@@ -189,13 +205,14 @@ def plan_incremental(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
     at = _now(at)
     window = month_starts(parse_as_of(as_of), 3)
     raw_p, raw_l = wh.read("bronze_compras"), wh.read("bronze_detalles")
+    obs_p, obs_l, p_obs, l_obs = _observe_null_keys(raw_p, raw_l)
     stored_customers = wh.read("silver_clientes")
-    customers_src = silver.build_customers(raw_p, at)
+    customers_src = silver.build_customers(obs_p, at)
     check_unambiguous(stored_customers, customers_src, ["cliente_id"], "silver_clientes")
     customers = upsert(stored_customers, customers_src, ["cliente_id"]).checkpoint(eager=True)
 
     products = upsert_products_keep_keys(wh.read("silver_productos"), raw_l, at).checkpoint(eager=True)
-    lines_src = silver.clean_lines(raw_l, products, at)
+    lines_src = silver.clean_lines(obs_l, products, at)
     stored_lines = wh.read("silver_detalles")
     check_unambiguous(stored_lines, lines_src, ["detalle_id"], "silver_detalles")
     lines = upsert(stored_lines, lines_src, ["detalle_id"]).checkpoint(eager=True)
@@ -207,7 +224,8 @@ def plan_incremental(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
                       ("silver_detalles", lines), ("silver_compras", window_purchases),
                       ("gold_fact_compras", fact_source)):
         check_schema(df, wh.schema(table), table)
-    return IncrementalPlan(customers, products, lines, window_purchases, window, fact_source)
+    return IncrementalPlan(customers, products, lines, window_purchases, window, fact_source,
+                           _dropped(p_obs, l_obs))
 
 
 def silver_incremental_apply(wh: Warehouse, plan: IncrementalPlan) -> None:
@@ -221,17 +239,21 @@ def silver_incremental_load(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
                             at: dt.datetime | None = None) -> LoadReport:
     """Upsert customers, products and lines; replace the window's purchases."""
     wh.create_tables()
+    at = _now(at)
     plan = plan_incremental(wh, as_of, at)
     silver_incremental_apply(wh, plan)
-    return _silver_report(wh, wh.read("bronze_compras"), wh.read("bronze_detalles"))
+    report = LoadReport({t: wh.row_count(t) for t in SILVER_TABLES}, plan.dropped)
+    record(wh, "silver", report, at)
+    return report
 
 
 # -- publishing layer ------------------------------------------------------------------
 
 def gold_historical_load(wh: Warehouse, at: dt.datetime | None = None) -> None:
     """Rebuild the sales fact from the stored purchases and lines."""
-    fact = gold.build_fact(wh.read("silver_compras"), wh.read("silver_detalles"), _now(at))
-    wh.overwrite_partitioned("gold_fact_compras", fact)
+    at = _now(at)
+    fact = gold.build_fact(wh.read("silver_compras"), wh.read("silver_detalles"), at)
+    record(wh, "gold", LoadReport({"gold_fact_compras": wh.overwrite_partitioned("gold_fact_compras", fact)}), at)
 
 
 def merge_fact(wh: Warehouse, source: DataFrame) -> None:
@@ -300,6 +322,8 @@ def incremental_load(wh: Warehouse, sources: RawSources, as_of: str | dt.date =
     silver_incremental_apply(wh, plan)
     merge_fact(wh, plan.fact_source)
     publish_views(wh)
+    record(wh, "incremental", LoadReport({t: wh.row_count(t) for t in [*SILVER_TABLES, "gold_fact_compras"]},
+                                         plan.dropped), at)
     return gold.monthly_sales(wh.read("gold_fact_compras"))
 
 

@@ -80,6 +80,9 @@ QUARANTINE = ddl("source STRING, source_id STRING, reasons ARRAY<STRING>, recibi
 
 INVALID_DOCUMENTS = ddl("documento STRING, recibido TIMESTAMP")
 
+# Latest figures of each load step: rows written per table, rows dropped for a null key.
+LOAD_LOG = ddl("fecha_carga TIMESTAMP, paso STRING, tabla STRING, medida STRING, valor BIGINT")
+
 # Stored tables: schema and the month column they are partitioned by (or None).
 TABLES = {
     "bronze_compras": (BRONZE_COMPRAS, None),
@@ -91,6 +94,7 @@ TABLES = {
     "silver_detalles": (SILVER_DETALLES, None),
     "gold_fact_compras": (GOLD_FACT_COMPRAS, "periodo"),
     "cuarentena": (QUARANTINE, None),
+    "registro_cargas": (LOAD_LOG, None),
 }
 
 # Channel labels.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +81,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
         for table in tables or self.tables:
             schema, part = self.tables[table]
+            make_dirs(self.spark, self.location(table))
             cols = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema.fields)
             partition = f" PARTITIONED BY (`{part}`)" if part else ""
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet"
@@ -108,25 +109,38 @@ class Warehouse:
             return df
         return df.repartitionByRange(F.col(part), F.xxhash64(*[F.col(c) for c in df.columns]))
 
-    def refresh(self, table: str, df: DataFrame) -> None:
-        """Replace all rows and the declared schema (raw tables)."""
+    @staticmethod
+    def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+        # Count rows as they are written (no second scan of the data).
+        obs = Observation()
+        return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+    def refresh(self, table: str, df: DataFrame) -> int:
+        """Replace all rows and the declared schema (raw tables); returns rows written."""
         self.tables[table] = (T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields]),
                               self.partition_column(table))
-        out = df.select(*self.storage_columns(table))
+        out, obs = self._counted(df.select(*self.storage_columns(table)))
         writer = out.write.mode("overwrite").format("parquet").option("path", self.location(table))
         part = self.partition_column(table)
         if part:
             writer = writer.partitionBy(part)
         writer.saveAsTable(self.name(table))
+        return int(obs.get["rows"])
 
-    def reload(self, table: str, df: DataFrame) -> None:
-        """Empty the table and load ``df``; the table definition stays (schema checked first)."""
-        out = self._by_partition(table, self._checked(table, df))
+    def reload(self, table: str, df: DataFrame) -> int:
+        """Empty the table and load ``df``; the table definition stays (schema checked
+        first). Returns rows written."""
+        out, obs = self._counted(self._by_partition(table, self._checked(table, df)))
         out.write.option("partitionOverwriteMode", "static").insertInto(self.name(table), overwrite=True)
+        return int(obs.get["rows"])
+
+    def overwrite_partitioned(self, table: str, df: DataFrame) -> int:
+        """Replace every partition with ``df``'s rows (schema checked first); returns rows written."""
+        return self.reload(table, df)
 
-    def overwrite_partitioned(self, table: str, df: DataFrame) -> None:
-        """Replace every partition with ``df``'s rows (schema checked first)."""
-        self.reload(table, df)
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add ``df``'s rows to the table (schema checked first)."""
+        self._checked(table, df).write.insertInto(self.name(table), overwrite=False)
 
     def replace_partitions(self, table: str, source: DataFrame, values: Sequence[dt.date]) -> None:
         """Replace the listed partitions with ``source``'s rows in them; a listed
@@ -193,6 +207,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder the warehouse owns (and its parents) if it is missing."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        fs.mkdirs(hadoop_path)
+
+
 def default_root(spark: SparkSession, database: str) -> str:
     """A folder for ``database`` under the session's shared checkpoint folder."""
     return f"{shared_dir(spark)}/warehouse/{database}"
