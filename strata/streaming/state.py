@@ -1,11 +1,11 @@
 """Streaming jobs whose result depends on everything seen so far.
 
-Each micro-batch is merged into stored state with ``foreachBatch``: the
-batch appends its rows under ``batch=<id>`` (replacing that folder, so a
-batch replayed after a restart lands once) and then rewrites only the
-partitions of the result it touches (order months, landing days or key
-buckets), recomputed from the stored state. Progress is kept in the
-query's checkpoint, so a restart neither loses nor repeats batches.
+Keyed state lives in Spark's state store where an operator exists for it
+(the purchase-line join, de-duplication); results are merged with
+``foreachBatch`` into stored tables, rewriting only the partitions a batch
+touches (order months, landing days or key buckets) in a way a replayed
+batch cannot apply twice. Progress is kept in each query's checkpoint, so a
+restart neither loses nor repeats batches.
 """
 
 from __future__ import annotations
@@ -49,41 +49,95 @@ def _purchase_keys(in_person: DataFrame, online: DataFrame) -> DataFrame:
     return person.unionByName(web)
 
 
-def monthly_sales(in_person: DataFrame, online: DataFrame, lines: DataFrame, state_path: str,
-                  report_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the monthly sales report current as purchases and lines arrive in any order.
-
-    Purchases (invoice and month) and lines (invoice and subtotal) are kept
-    as stored state. After each batch, the months of its purchases and the
-    months of the purchases its lines belong to are recomputed from the
-    state and rewritten; other months stay as they are.
-    """
-    keyed_lines = lines_as_landed(lines).where(
+def _keyed_lines(lines: DataFrame) -> DataFrame:
+    """(factura, subtotal) of lines that the entity layer keeps (line id and product present)."""
+    return lines_as_landed(lines).where(
         to_int("detalle_id").isNotNull() & clean_text("producto").isNotNull()).select(
-        F.lit("l").alias("kind"), clean_code("factura").alias("factura"), F.lit(None).cast("date").alias("periodo"),
+        clean_code("factura").alias("factura"),
         line_subtotal(to_int("unidades"), to_double("precio_unitario")).alias("subtotal"))
-    events = _purchase_keys(in_person, online).unionByName(keyed_lines)
 
+
+def fact_pairs(in_person: DataFrame, online: DataFrame, lines: DataFrame, pairs_path: str,
+               checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Stream the sales fact's (periodo, factura, subtotal) rows as purchases and lines arrive.
+
+    A stream-stream inner join on the invoice: each side is kept in Spark's
+    state store, sharded by invoice across the cluster, so a line and its
+    purchase pair up in whichever order they land, however far apart; every
+    pair is emitted once, when its second side arrives, to an exactly-once
+    file sink.
+    """
+    purchases = _purchase_keys(in_person, online).where(F.col("factura").isNotNull()).select("factura", "periodo")
+    keyed = _keyed_lines(lines).where(F.col("factura").isNotNull())
+    pairs = purchases.join(keyed, "factura").select("periodo", "factura", "subtotal")
+    w = pairs.writeStream.option("checkpointLocation", checkpoint).format("parquet").option("path", pairs_path)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.outputMode("append").start()
+
+
+def _merge_month_deltas(delta: DataFrame, table_path: str, batch_id: int, value_cols: list[str]) -> None:
+    """Add one batch's per-month deltas to the running per-month totals.
+
+    Only the months in the batch are rewritten. Each month row keeps the id
+    of the last batch applied to it, so a batch replayed after a restart is
+    not added twice.
+    """
+    spark = delta.sparkSession
+    delta = delta.checkpoint(eager=True)
+    months = [r[0] for r in delta.select("periodo").collect()]
+    if not months:
+        return
+    current = _read_if_exists(spark, table_path)
+    if current is not None:
+        in_batch = F.col("periodo").isin([F.lit(m) for m in months if m is not None])
+        if None in months:
+            in_batch = in_batch | F.col("periodo").isNull()
+        current = current.where(in_batch).select("periodo", *value_cols, "last_batch")
+        applied = {r[0] for r in current.where(F.col("last_batch") >= batch_id).select("periodo").collect()}
+        delta = delta.where(~F.col("periodo").isin([F.lit(m) for m in applied if m is not None])
+                            & ~(F.col("periodo").isNull() & F.lit(None in applied)))
+        both = current.unionByName(delta.withColumn("last_batch", F.lit(-1).cast("long")))
+        merged = both.groupBy("periodo").agg(*[F.sum(c).alias(c) for c in value_cols],
+                                             F.greatest(F.max("last_batch"), F.lit(batch_id).cast("long"))
+                                             .alias("last_batch"))
+    else:
+        merged = delta.withColumn("last_batch", F.lit(batch_id).cast("long"))
+    (merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("periodo").parquet(table_path))
+
+
+def monthly_sales_totals(pairs: DataFrame, sales_path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Per-month sales from streamed fact rows (exact decimal sums, so deltas add without drift)."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
-        state = spark.read.parquet(state_path).drop("batch")
-        purchases = state.where(F.col("kind") == "p").select("factura", "periodo")
-        state_lines = state.where(F.col("kind") == "l").select("factura", "subtotal")
-        new = spark.read.parquet(f"{state_path}/batch={batch_id}")
-        new_lines = new.where(F.col("kind") == "l").select("factura").distinct()
-        touched = (new.where(F.col("kind") == "p").select("periodo")
-                   .unionByName(purchases.join(new_lines, "factura", "left_semi").select("periodo"))
-                   .distinct())
-        in_touched = purchases.join(touched, purchases["periodo"].eqNullSafe(touched["periodo"]), "left_semi")
-        fact = in_touched.join(state_lines, "factura")
-        per_invoice = fact.groupBy("periodo", "factura").agg(F.sum("subtotal").alias("_s"))
-        report = per_invoice.groupBy("periodo").agg(F.count("factura").alias("total_invoices"),
-                                                   F.round(F.sum("_s"), 2).alias("total_sales"))
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("periodo").parquet(report_path))
-
-    return _start(events, checkpoint, write_batch, available_now)
+        delta = batch.groupBy("periodo").agg(
+            F.sum(F.col("subtotal").cast("decimal(38,10)")).alias("sales"),
+            F.count("subtotal").alias("priced_rows"))
+        _merge_month_deltas(delta, sales_path, batch_id, ["sales", "priced_rows"])
+    return _start(pairs, checkpoint, write_batch, available_now)
+
+
+def monthly_invoice_counts(pairs: DataFrame, invoices_path: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Per-month distinct invoices from streamed fact rows: the first row of each
+    (month, invoice) passes a streaming de-duplication kept in the state store."""
+    firsts = pairs.select("periodo", "factura").dropDuplicates(["periodo", "factura"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy("periodo").agg(F.count(F.lit(1)).alias("invoices"))
+        _merge_month_deltas(delta, invoices_path, batch_id, ["invoices"])
+    return _start(firsts, checkpoint, write_batch, available_now)
+
+
+def read_monthly_sales(spark, sales_path: str, invoices_path: str) -> DataFrame:
+    """The monthly sales report from the running totals (one row per month)."""
+    sales = spark.read.parquet(sales_path).select("periodo", "sales", "priced_rows")
+    invoices = spark.read.parquet(invoices_path).select(F.col("periodo").alias("_p"), "invoices")
+    joined = sales.join(invoices, sales["periodo"].eqNullSafe(invoices["_p"]), "full_outer")
+    return joined.select(
+        F.coalesce(F.col("periodo"), F.col("_p")).cast("date").alias("periodo"),
+        F.coalesce(F.col("invoices"), F.lit(0)).cast("long").alias("total_invoices"),
+        F.when(F.col("priced_rows") > 0, F.round(F.col("sales"), 2).cast("double")).alias("total_sales"))
 
 
 def dedupe_lines(lines: DataFrame, output_path: str, quarantine_path: str, checkpoint: str,
