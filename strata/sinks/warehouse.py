@@ -102,12 +102,14 @@ class Warehouse:
         return df.select(*self.storage_columns(table))
 
     def _by_partition(self, table: str, df: DataFrame) -> DataFrame:
-        # Range-partition on (month, row hash): each task writes one or two month
-        # folders, and a large month is split over many tasks instead of one.
+        # Rebalance on the month: rows of a month go to the same tasks, so each
+        # task writes few folders, and adaptive execution splits a large month
+        # over several tasks (and merges small ones) from measured sizes,
+        # without the extra sampling pass of a range partitioning.
         part = self.partition_column(table)
         if not part:
             return df
-        return df.repartitionByRange(F.col(part), F.xxhash64(*[F.col(c) for c in df.columns]))
+        return df.hint("rebalance", F.col(part))
 
     @staticmethod
     def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
