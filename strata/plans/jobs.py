@@ -46,14 +46,20 @@ def warehouse(spark: SparkSession, folder: str, job: str) -> Warehouse:
 # -- raw layer -----------------------------------------------------------------------
 
 def ingest_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Both purchase channels as one raw text table (invalid documents left out)."""
-    rows, _ = bronze.ingest_purchases(sources(spark, folder), LOAD_AT)
-    return rows
+    """Land both purchase channels in ``bronze_compras`` (invalid documents to their
+    quarantine table) and return the stored raw rows."""
+    rows, invalid = bronze.ingest_purchases(sources(spark, folder), LOAD_AT)
+    wh = warehouse(spark, folder, "ingest_purchases")
+    wh.refresh("bronze_compras", rows)
+    wh.refresh("bronze_documentos_invalidos", invalid)
+    return wh.read("bronze_compras")
 
 
 def ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-store line files as one raw text table with file names."""
-    return bronze.ingest_lines(sources(spark, folder), LOAD_AT)
+    """Land the per-store line files in ``bronze_detalles`` and return the stored raw rows."""
+    wh = warehouse(spark, folder, "ingest_lines")
+    wh.refresh("bronze_detalles", bronze.ingest_lines(sources(spark, folder), LOAD_AT))
+    return wh.read("bronze_detalles")
 
 
 def bronze_refresh(spark: SparkSession, folder: str) -> DataFrame:
