@@ -232,6 +232,7 @@ def customer_segments(fact: DataFrame, as_of: str | dt.date = "2025-06-30", k: i
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="segment").fit(vec)
     assigned = model.transform(vec).select("cliente_id", *cols, F.col("segment").cast("int")).checkpoint(eager=True)
     for round_no in range(max_rounds):
+        # k rows: one centre per segment.
         centres = assigned.groupBy("segment").agg(*[F.avg(c).alias(f"c_{c}") for c in cols]).collect()
         dist = [(r["segment"], sum((F.col(c) - F.lit(r[f"c_{c}"])) ** 2 for c in cols)) for r in centres]
         best = None

@@ -247,6 +247,7 @@ def monthly_sales_forecast(fact: DataFrame, origin: dt.date = dt.date(2025, 4, 1
                           & F.col("actual").isNotNull() & (F.col("actual") != 0))
               .groupBy("method").agg(F.avg(ape).alias("mape"), F.count(F.lit(1)).alias("n")))
     full = scores.agg(F.max("n")).first()[0]
+    # One row per candidate method.
     ranked = {r["method"]: r["mape"] for r in scores.where(F.col("n") == full).collect()} if full else {}
     method = "seasonal_naive"
     if ranked:

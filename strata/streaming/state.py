@@ -84,6 +84,7 @@ def _merge_month_deltas(delta: DataFrame, table_path: str, batch_id: int, value_
     """
     spark = delta.sparkSession
     delta = delta.checkpoint(eager=True)
+    # One row per month present in the batch.
     months = [r[0] for r in delta.select("periodo").collect()]
     if not months:
         return
