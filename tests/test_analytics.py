@@ -134,3 +134,13 @@ def test_customer_segments_keep_their_laws(spark, fact):
     for point, s in zip(x, seg):
         d = {k: ((point - c) ** 2).sum() for k, c in centres.items()}
         assert d[s] <= min(d.values()) + 1e-9
+
+
+def test_merged_month_sketches_estimate_the_union(spark, fact):
+    from pyspark.sql import functions as F
+    sketches = analytics.customer_sketches(fact, by=("periodo",))
+    months = [r[0] for r in sketches.where("periodo IS NOT NULL").orderBy("periodo").select("periodo").collect()][-2:]
+    pair = sketches.where(F.col("periodo").isin(months))
+    est = analytics.merge_customer_sketches(pair).first()["customers"]
+    exact = fact.where(F.col("periodo").isin(months) & F.col("cliente_id").isNotNull()).select("cliente_id").distinct().count()
+    assert abs(est - exact) <= (0.05 * exact if exact >= 1000 else 50)
