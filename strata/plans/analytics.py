@@ -156,8 +156,8 @@ def product_copurchase_rank(fact: DataFrame, damping: float = 0.85, tol: float =
     has_edges = out_w.select(F.col("src").alias("producto_id"), F.lit(True).alias("linked"))
     rank = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_edges, "producto_id", "left").fillna(
         {"linked": False}).checkpoint(eager=True)
+    dangling = rank.where(~F.col("linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for round_no in range(max_rounds):
-        dangling = rank.where(~F.col("linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         spread = norm.join(rank.select(F.col("producto_id").alias("src"), F.col("rank")), "src").groupBy(
             F.col("dst").alias("producto_id")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         new = (rank.select("producto_id", "linked", F.col("rank").alias("old"))
@@ -166,7 +166,10 @@ def product_copurchase_rank(fact: DataFrame, damping: float = 0.85, tol: float =
                        (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
                                                                      + F.lit(dangling / n))).alias("rank")))
         new = new.checkpoint(eager=True)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        # One pass gives the convergence measure and the next round's dangling mass.
+        delta, dangling = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))),
+                                  F.coalesce(F.sum(F.when(~F.col("linked"), F.col("rank"))), F.lit(0.0))).first()
+        delta = delta or 0.0
         rank = new.drop("old")
         if delta < tol:
             break
