@@ -124,3 +124,11 @@ def test_first_per_key_order_and_nulls(spark):
                                "k int, d date, id int, name string")
     got = {r.k: r.name for r in first_per_key(df, ["k"], [desc("d"), desc("id"), asc("name")]).collect()}
     assert got == {1: "a", 2: "x"}
+
+
+def test_new_keys_are_numbered_after_the_largest_stored_key(spark):
+    from strata.operators.keys import assign_keys
+    stored = spark.createDataFrame([("b", 7), ("d", 2)], "name string, id long")
+    rows = spark.createDataFrame([("a",), ("b",), ("c",), ("e",)], "name string")
+    got = {r.name: r.id for r in assign_keys(rows, stored, "name", "id").collect()}
+    assert got == {"a": 8, "c": 9, "e": 10}

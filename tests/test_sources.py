@@ -53,3 +53,11 @@ def test_documents_split_valid_and_invalid(spark):
     rows, invalid = parse_documents(df, "documento", ["VentaID", "FechaEnvio"])
     assert sorted(tuple(r) for r in rows.collect()) == [("5", "NaN"), ("6", '"NaN"')]
     assert invalid.count() == 2
+
+
+def test_document_fields_are_discovered(spark):
+    # Made-up documents for this test; one has a bare NaN, one is not JSON.
+    df = spark.createDataFrame([('{"VentaID":1,"Estado":NaN}',), ('{"Factura":"F-1","VentaID":"2"}',), ('oops',)],
+                               "documento string")
+    from strata.sources import discover_fields
+    assert discover_fields(df, "documento") == ["Estado", "Factura", "VentaID"]
