@@ -132,3 +132,28 @@ def test_new_keys_are_numbered_after_the_largest_stored_key(spark):
     rows = spark.createDataFrame([("a",), ("b",), ("c",), ("e",)], "name string")
     got = {r.name: r.id for r in assign_keys(rows, stored, "name", "id").collect()}
     assert got == {"a": 8, "c": 9, "e": 10}
+
+
+def _merge_by_hand(target, source):
+    src = {}
+    for k, v in source:
+        if k is not None:
+            src[k] = v
+    out = [(k, src[k]) if k is not None and k in src else (k, v) for k, v in target]
+    target_keys = {k for k, _ in target if k is not None}
+    out += [(k, v) for k, v in source if k is None or k not in target_keys]
+    return sorted(out, key=repr)
+
+
+def test_upsert_agrees_with_a_plain_merge_on_random_tables(spark):
+    import random
+    rng = random.Random(5)
+    for _ in range(5):
+        keys = [None, 1, 2, 3, 4, 5, 6]
+        target = [(rng.choice(keys), rng.choice(["a", "b", None])) for _ in range(12)]
+        source_keys = rng.sample(keys, 5)
+        source = [(k, rng.choice(["x", "y", None])) for k in source_keys] + [(None, "n")]
+        got = sorted((tuple(r) for r in upsert(spark.createDataFrame(target, UPSERT_SCHEMA),
+                                               spark.createDataFrame(source, UPSERT_SCHEMA), ["k"]).collect()),
+                     key=repr)
+        assert got == _merge_by_hand(target, source)
