@@ -176,6 +176,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
         F.when(F.col("origin") != "t", F.substring("origin", F.lit(2), F.length("origin"))).alias("source"))
 
 
+def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The mix itself: every document of ``docs`` as often as :func:`mix_sources` takes it, in the same columns.
+
+    Rows that repeat an id are taken equally often.
+    """
+    copies = mix_sources(docs, **settings).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").cast("int").alias("mix_copies"))
+    taken = docs.join(copies, F.col("doc_id").cast("long").eqNullSafe(F.col("mixed_id")))
+    return taken.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select(
+        *[docs[c] for c in docs.columns])
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mix the sources of the whole ``documents`` table in turns of 5, 2 and 1 to one and a half times its words."""
     return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
