@@ -182,7 +182,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     Rows that repeat an id are taken equally often.
     """
     copies = mix_sources(docs, **settings).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").cast("int").alias("mix_copies"))
-    taken = docs.join(copies, F.col("doc_id").cast("long").eqNullSafe(F.col("mixed_id")))
+    taken = docs.join(copies.hint("merge"), F.col("doc_id").cast("long").eqNullSafe(F.col("mixed_id")))
     return taken.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select(
         *[docs[c] for c in docs.columns])
 

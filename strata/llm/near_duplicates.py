@@ -55,7 +55,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         F.min("doc_id").alias("first"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch")),
         "classes", compression="zstd")
     members = _families(classes)
-    texts = members.join(rows.withColumnRenamed("doc_id", "first"), "first").repartition("family", "block").sortWithinPartitions("family", "block")
+    # A merge join at every size: the members of a large corpus are no table to broadcast.
+    texts = members.hint("merge").join(rows.withColumnRenamed("doc_id", "first"), "first").repartition("family", "block").sortWithinPartitions("family", "block")
     links = stored(texts.mapInArrow(lambda batches: _compare(batches, similarity), "a long, b long"), "links")
     linked = connected_components(links)
     labels = classes.join(linked, F.col("class") == F.col("node"), "left").select(
@@ -151,7 +152,7 @@ def _links(sets: dict[int, np.ndarray], similarity: float):
 def keep_first_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents of ``docs`` without near duplicates: of each group only the one with the smallest id stays."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-    dropped = near_duplicate_groups(docs, similarity).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    dropped = near_duplicate_groups(docs, similarity).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct().hint("merge")
     return docs.join(dropped, doc == F.col("dropped_id"), "left_anti")
 
 

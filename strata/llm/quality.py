@@ -73,7 +73,7 @@ def clean_documents(docs: DataFrame, **limits) -> DataFrame:
 
     ``n_chars``, if there, is the new text's length.
     """
-    verdicts = judge_documents(docs, **limits).where("kept").select("row_key", "removed_lines").distinct()
+    verdicts = judge_documents(docs, **limits).where("kept").select("row_key", "removed_lines").distinct().hint("merge")
     lines = F.split("text", "\n", -1)
     text = F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(
         F.filter(lines, lambda line, i: ~F.array_contains("removed_lines", i)), "\n"))
