@@ -45,15 +45,15 @@ def remove_repeats(docs: DataFrame, keep_texts: bool = False) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     chunks = stored(docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(
-        _chunk, "chunk long, doc_ids array<long>, ends array<int>, text binary"), "chunks", compression="zstd")
-    size = chunks.agg(F.sum(F.length("text"))).first()[0] or 0
+        _chunk, "chunk long, doc_ids array<long>, ends array<int>, text binary"), "chunks", compression="none")
+    size = chunks.agg(F.sum(F.element_at("ends", -1).cast("long"))).first()[0] or 0
     buckets = max(size // BUCKET_BYTES, 2 * docs.sparkSession.sparkContext.defaultParallelism)
     anchors = chunks.mapInArrow(lambda batches: _anchors(batches, buckets), "bucket long, chunk long, anchors binary")
-    shared = stored(anchors.groupBy("bucket").applyInArrow(_shared, "chunk long, anchors binary"), "anchors", compression="zstd")
-    wanted = shared.groupBy("chunk").agg(F.collect_list("anchors").alias("anchors"))
+    shared = stored(anchors.groupBy("bucket").applyInArrow(_shared, "bucket long, chunk long, anchors binary"), "anchors", compression="zstd")
+    wanted = shared.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "anchors")).alias("anchors"))
     strings = chunks.join(wanted, "chunk").select("chunk", "doc_ids", "ends", "text", "anchors").mapInArrow(
         lambda batches: _strings(batches, buckets),
-        "bucket long, chunk long, anchors binary, strings array<binary>, places binary")
+        "bucket long, chunk long, anchors binary, lengths binary, strings binary, places binary")
     spans = stored(strings.groupBy("bucket").applyInArrow(_repeated, "chunk long, spans binary"), "spans", compression="zstd")
     found = spans.groupBy("chunk").agg(F.collect_list("spans").alias("spans"))
     return chunks.join(found, "chunk", "left").select("doc_ids", "ends", "text", "spans").mapInArrow(
@@ -65,13 +65,22 @@ def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
+def _packed(data: bytes) -> bytes:
+    """Compressed bytes, with their length in front."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def _chunk(batches: Iterator[pa.RecordBatch]):
     number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
 
     def row():
         ends = np.cumsum([len(t) for t in texts]).astype(np.int32)
         return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array(
-            [ends], pa.list_(pa.int32())), pa.array([b"".join(texts)], pa.binary())], ["chunk", "doc_ids", "ends", "text"])
+            [ends], pa.list_(pa.int32())), pa.array([_packed(b"".join(texts))], pa.binary())], ["chunk", "doc_ids", "ends", "text"])
 
     for batch in batches:
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -108,7 +117,7 @@ def _anchor_runs(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _by_bucket(anchors: np.ndarray, buckets: int):
     """Each bucket among some anchors with the numbers of its anchors."""
-    bucket = (anchors >> np.uint64(20)) % np.uint64(buckets)
+    bucket = (anchors >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order])) + 1
     for part in np.split(order, cuts):
@@ -116,142 +125,154 @@ def _by_bucket(anchors: np.ndarray, buckets: int):
             yield int(bucket[part[0]]), part
 
 
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """Enough of an anchor within its bucket; the lowest bit is free. Two that fall together only cost a comparison."""
+    return anchors.astype(np.uint32) & ~np.uint32(1)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], buckets: int):
     """Each chunk's distinct anchors; the lowest bit says whether several of its documents hold one."""
     for batch in batches:
         for chunk, ends, text in zip(batch["chunk"].to_pylist(), batch["ends"], batch["text"]):
-            anchors, doc, _, _ = _anchor_runs(text.as_py(), ends.values.to_numpy())
-            anchors &= ~np.uint64(1)
+            anchors, doc, _, _ = _anchor_runs(_unpacked(text.as_py()), ends.values.to_numpy())
             order = np.argsort(anchors, kind="stable")
             anchors, doc = anchors[order], doc[order]
-            first = np.flatnonzero(np.diff(anchors, prepend=anchors[:1] + np.uint64(2)))
+            first = np.flatnonzero(np.diff(anchors, prepend=anchors[:1] + np.uint64(1)))
             if len(first):
                 several = np.maximum.reduceat(doc, first) != np.minimum.reduceat(doc, first)
-                anchors = anchors[first] | several.astype(np.uint64)
-                rows = [(b, chunk, anchors[part].tobytes()) for b, part in _by_bucket(anchors, buckets)]
+                sent = _short(anchors[first]) | several.astype(np.uint32)
+                rows = [(b, chunk, sent[part].tobytes()) for b, part in _by_bucket(anchors[first], buckets)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["bucket", "chunk", "anchors"])
 
 
 def _shared(table: pa.Table) -> pa.Table:
     """Tell each chunk which of its anchors are also elsewhere."""
-    found = [np.frombuffer(a.as_py(), np.uint64) for a in table["anchors"]]
-    values, at, times = np.unique(np.concatenate(found) >> np.uint64(1), return_inverse=True, return_counts=True)
+    found = [np.frombuffer(a.as_py(), np.uint32) for a in table["anchors"]]
+    together = np.concatenate(found)
+    values, at, times = np.unique(together >> np.uint32(1), return_inverse=True, return_counts=True)
     several = times > 1
-    several[at[np.concatenate(found) & np.uint64(1) == 1]] = True
+    several[at[together & np.uint32(1) == 1]] = True
     keep = np.split(several[at], np.cumsum([len(f) for f in found])[:-1])
-    return pa.table({"chunk": table["chunk"], "anchors": pa.array(
-        [(f[k] & ~np.uint64(1)).tobytes() for f, k in zip(found, keep)], pa.binary())})
+    return pa.table({"bucket": table["bucket"], "chunk": table["chunk"], "anchors": pa.array(
+        [(f[k] & ~np.uint32(1)).tobytes() for f, k in zip(found, keep)], pa.binary())})
 
 
 def _strings(batches: Iterator[pa.RecordBatch], buckets: int):
     """The strings at shared anchors, each once per chunk, with their places."""
     for batch in batches:
         for chunk, ids, ends, text, shared in zip(*(batch[c] for c in ("chunk", "doc_ids", "ends", "text", "anchors"))):
-            text, ids = text.as_py(), np.array([-1 if i is None else i for i in ids.as_py()], np.int64)
+            text, ids = _unpacked(text.as_py()), np.array([-1 if i is None else i for i in ids.as_py()], np.int64)
             anchors, doc, first, last = _anchor_runs(text, ends.values.to_numpy())
-            anchors &= ~np.uint64(1)
-            wanted = np.sort(np.frombuffer(b"".join(shared.as_py()), np.uint64))
-            if not len(wanted):
-                continue
-            keep = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, anchors), len(wanted) - 1)] == anchors)
-            rows = []
-            for bucket, part in _by_bucket(anchors[keep], buckets):
-                part = keep[part]
+            wanted = {x["bucket"]: np.sort(np.frombuffer(x["anchors"], np.uint32)) for x in shared.as_py()}
+            short, rows = _short(anchors), []
+            for bucket, part in _by_bucket(anchors, buckets):
+                here = wanted[bucket]
+                if not len(here):
+                    continue
+                part = part[here[np.minimum(np.searchsorted(here, short[part]), len(here) - 1)] == short[part]]
                 known: dict[bytes, int] = {}
                 of = [known.setdefault(text[a:b], len(known)) for a, b in zip(first[part].tolist(), (last[part] + LENGTH).tolist())]
-                own = np.zeros(len(known), np.uint64)
-                own[of] = anchors[part]
-                places = np.stack([np.array(of), first[part], ids[doc[part]]]).astype(np.int64)
-                rows.append((bucket, chunk.as_py(), own.tobytes(), list(known), places.tobytes()))
+                own = np.zeros(len(known), np.uint32)
+                own[of] = short[part]
+                places = np.stack([np.array(of), first[part], doc[part]]).astype(np.int32).tobytes() + ids.tobytes()
+                rows.append((bucket, chunk.as_py(), own.tobytes(), np.array([len(k) for k in known], np.int32).tobytes(),
+                             _packed(b"".join(known)), len(of).to_bytes(8, "little") + _packed(places)))
             if rows:
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.binary()), pa.binary())
+                kinds = (pa.int64(), pa.int64(), *[pa.binary()] * 4)
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
-                                                 ["bucket", "chunk", "anchors", "strings", "places"])
+                                                 ["bucket", "chunk", "anchors", "lengths", "strings", "places"])
+
+
+def _places(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """String, start and document id of every place."""
+    n, data = int.from_bytes(data[:8], "little"), _unpacked(data[8:])
+    string, start, doc = np.frombuffer(data, np.int32, 3 * n).reshape(3, n)
+    return string, start, np.frombuffer(data, np.int64, offset=12 * n)[doc]
 
 
 def _repeated(table: pa.Table) -> pa.Table:
     """The spans to remove from each chunk, for the strings of one bucket."""
-    places = [np.frombuffer(p.as_py(), np.int64).reshape(3, -1) for p in table["places"]]
     known: dict[bytes, int] = {}
-    of = [np.array([known.setdefault(s.as_py(), len(known)) for s in strings.values]) for strings in table["strings"]]
-    anchor, smallest = np.zeros(len(known), np.uint64), np.full(len(known), np.iinfo(np.int64).max)
+    of = []
+    for lengths, strings in zip(table["lengths"], table["strings"]):
+        strings, ends = _unpacked(strings.as_py()), np.cumsum(np.frombuffer(lengths.as_py(), np.int32)).tolist()
+        of.append(np.array([known.setdefault(strings[a:b], len(known)) for a, b in zip([0, *ends], ends)], np.int64))
+    places = [_places(p.as_py()) for p in table["places"]]
+    anchor, smallest = np.zeros(len(known), np.uint32), np.full(len(known), np.iinfo(np.int64).max)
     for strings, own, (at, _, doc) in zip(of, table["anchors"], places):
-        anchor[strings] = np.frombuffer(own.as_py(), np.uint64)
+        anchor[strings] = np.frombuffer(own.as_py(), np.uint32)
         np.minimum.at(smallest, strings[at], doc)
-    # Strings alone at their anchor are compared with no other: all documents that hold one hold it whole.
+    texts = list(known)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    # A string alone at its anchor is compared with no other: all documents that hold a part of it hold it whole.
     order = np.argsort(anchor, kind="stable")
-    groups = np.split(order, np.flatnonzero(np.diff(anchor[order])) + 1) if len(order) else []
-    texts, holder = list(known), {}
-    waiting, size = [], 0
-    for group in groups:
-        if len(group) == 1:
-            continue
+    holder: dict[int, np.ndarray] = {}
+    lowest, highest, waiting, size = smallest.copy(), smallest.copy(), [], 0
+    groups = [g for g in np.split(order, np.flatnonzero(np.diff(anchor[order])) + 1) if len(g) > 1]
+    for i, group in enumerate(groups):
         waiting += group.tolist()
-        size += sum(len(texts[i]) for i in group)
-        if size > MERGE_BYTES:
-            holder.update(zip(waiting, first_holders([texts[i] for i in waiting], smallest[waiting])))
+        size += int(sizes[group].sum())
+        if size > MERGE_BYTES or i == len(groups) - 1:
+            for string, docs in zip(waiting, first_holders([texts[i] for i in waiting], smallest[waiting])):
+                lowest[string], highest[string] = docs.min(), docs.max()
+                if lowest[string] < highest[string]:
+                    holder[string] = docs
             waiting, size = [], 0
-    if waiting:
-        holder.update(zip(waiting, first_holders([texts[i] for i in waiting], smallest[waiting])))
     spans = []
     for strings, (at, start, doc) in zip(of, places):
-        found = []
-        for string, begin, own in zip(strings[at].tolist(), start.tolist(), doc.tolist()):
-            if string not in holder:
-                if smallest[string] < own:
-                    found.append((begin, begin + len(texts[string])))
-            else:
-                gone = np.flatnonzero(np.diff(holder[string] < own, prepend=False, append=False))
-                found += [(begin + a, begin + b - 1 + LENGTH) for a, b in zip(gone[::2].tolist(), gone[1::2].tolist())]
-        spans.append(np.array(found, np.int64).tobytes())
+        string = strings[at]
+        whole = highest[string] < doc
+        found = [np.stack([start[whole], start[whole] + sizes[string[whole]]], 1)]
+        for i in np.flatnonzero(~whole & (lowest[string] < doc)).tolist():
+            gone = np.flatnonzero(np.diff(holder[string[i]] < doc[i], prepend=False, append=False))
+            found.append(start[i] + np.stack([gone[::2], gone[1::2] - 1 + LENGTH], 1))
+        spans.append(np.concatenate(found).astype(np.int32).tobytes())
     return pa.table({"chunk": table["chunk"], "spans": pa.array(spans, pa.binary())})
 
 
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted suffixes of a shard of strings (as places in their concatenation) and the character before each.
+    """A shard's Burrows-Wheeler transform: the character before each suffix, in suffix order, and the suffix's place.
 
-    Every string ends in a 0 that sorts before all bytes; equal ends sort by string.
+    Every string ends in a 0 that sorts before all bytes. Suffixes are ordered
+    by their first 14 characters; the merge settles the rest.
     """
-    text = np.concatenate([np.append(np.frombuffer(s, np.uint8).astype(np.uint16) + 1, 0) for s in strings]).astype(np.uint16)
-    ends = np.flatnonzero(text == 0)
+    text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint16) + 1
+    ends = np.cumsum([len(s) + 1 for s in strings]) - 1
+    text[ends] = 0
     left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(text))  # characters before the string's end
-    rank, width = text.astype(np.int64), 1
-    while width <= left.max():
-        following = np.where(left >= width, rank[np.minimum(np.arange(len(text)) + width, len(text) - 1)] + 1, 0)
-        _, rank = np.unique(rank * (len(text) + 65_537) + following, return_inverse=True)
-        width *= 2
-    order = np.argsort(rank, kind="stable")
-    before = np.concatenate([[0], text[:-1]]).astype(np.uint16)
-    return order, before[order]
+    padded, key = np.append(text, np.zeros(14, np.uint16)).astype(np.int64), np.zeros(len(text) + 7, np.int64)
+    for i in range(7):
+        key = key << 9 | padded[i:i + len(key)]
+    # No character after an end counts.
+    cut = lambda keys, n: keys & (np.int64(-1) << 9 * (7 - np.clip(n, 0, 7)))
+    order = np.lexsort((cut(key[7:], left - 7), cut(key[:-7], left)))
+    return np.concatenate([text[-1:], text[:-1]])[order], order
 
 
 def first_holders(strings: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     """For each 50-byte start in each string, the smallest of ``docs`` among the strings that hold the same 50 bytes."""
     shards = [range(i, len(strings), SHARDS) for i in range(min(SHARDS, len(strings)))]
     parts = [transform([strings[i] for i in shard]) for shard in shards]
-    characters = np.concatenate([before for _, before in parts])
-    sizes = [len(order) for order, _ in parts]
-    # Row k of the merge is the next unused row of shard[k]; rows of shards one after the other to begin with.
-    shard, interval = np.repeat(np.arange(len(parts), dtype=np.uint16), sizes), np.zeros(sum(sizes), np.int64)
-    ends = int((characters == 0).sum())
+    offsets = np.cumsum([0, *[len(order) for _, order in parts[:-1]]])
+    rows = np.concatenate([order + offset for (_, order), offset in zip(parts, offsets)]).astype(np.int32)
+    before = np.empty(len(rows), np.uint16)  # by the suffix's place
+    before[rows] = np.concatenate([characters for characters, _ in parts])
+    interval = np.zeros(len(rows), np.int32)
     for _ in range(LENGTH):
-        rows = np.empty(len(shard), np.uint16)
-        rows[np.argsort(shard, kind="stable")] = characters
-        # Rows move to where the suffix longer by one character belongs. Ends of strings keep the order of their shards.
-        move = np.argsort(rows, kind="stable")
-        moved = rows[move]
-        shard, interval = shard[move], interval[move]
-        shard[:ends].sort()
-        new = (moved[1:] != moved[:-1]) | (interval[1:] != interval[:-1])
-        new[:ends] = True  # every end is an interval of its own
-        interval = np.concatenate([[0], np.cumsum(new)])
-    place = np.empty(len(shard), np.int64)
-    offsets = np.cumsum([0, *sizes[:-1]])
-    place[np.argsort(shard, kind="stable")] = np.concatenate([order + o for (order, _), o in zip(parts, offsets)])
-    owner = np.concatenate([np.repeat(docs[list(shard)], [len(strings[i]) + 1 for i in shard]) for shard in shards])
-    least = np.minimum.reduceat(owner[place], np.flatnonzero(np.diff(interval, prepend=-1)))
-    holder = np.empty(len(place), np.int64)
-    holder[place] = least[interval]
+        # Every suffix grows by the character before it and moves to where it then belongs; so the shards' rows interleave
+        # by one character more. Suffixes that no other equals so far stay alone and need no more rounds.
+        characters = before[rows]
+        move = np.argsort(characters, kind="stable")
+        move = move[np.count_nonzero(characters == 0):]  # a string's start has nothing before it
+        characters, rows, interval = characters[move], rows[move] - 1, interval[move]
+        new = np.ones(len(rows) + 1, bool)
+        new[1:-1] = (characters[1:] != characters[:-1]) | (interval[1:] != interval[:-1])
+        equal = ~(new[:-1] & new[1:])
+        rows, interval = rows[equal], np.cumsum(new[:-1], dtype=np.int32)[equal]
+    holder = np.concatenate([np.repeat(docs[list(shard)], [len(strings[i]) + 1 for i in shard]) for shard in shards])
+    if len(rows):
+        first = np.flatnonzero(np.diff(interval, prepend=-1))
+        holder[rows] = np.repeat(np.minimum.reduceat(holder[rows], first), np.diff(first, append=len(rows)))
     found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(strings)
     for shard, offset in zip(shards, offsets):
         for i in shard:
@@ -263,10 +284,10 @@ def first_holders(strings: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
 def _cut(batches: Iterator[pa.RecordBatch], keep_texts: bool):
     for batch in batches:
         for ids, ends, text, spans in zip(*(batch[c] for c in ("doc_ids", "ends", "text", "spans"))):
-            text = text.as_py()
+            text = _unpacked(text.as_py())
             edges = np.zeros(len(text) + 1, np.int32)
             for found in spans.as_py() or ():
-                start, end = np.frombuffer(found, np.int64).reshape(-1, 2).T
+                start, end = np.frombuffer(found, np.int32).reshape(-1, 2).T
                 np.add.at(edges, start, 1)
                 np.add.at(edges, end, -1)
             gone, rows, start = np.cumsum(edges[:-1]) > 0, [], 0
