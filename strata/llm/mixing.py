@@ -23,6 +23,7 @@ TOLERANCE = 1e-4
 BITS = 10  # of a document's draw that each search step tells apart
 LEVELS = 5
 GROUP = 10_000
+SPARE = 32
 
 BEFORE = (W.unboundedPreceding, -1)
 
@@ -140,11 +141,13 @@ def round_rates(rated: DataFrame, targets: DataFrame, cap: int = MAX_COPIES) ->
         "copies", F.col("whole") + F.coalesce((F.col("draw") < F.col("start")).cast("int"), F.lit(0)) + F.coalesce("fits", F.lit(0)))
     rounded = stored(rounded.join(taken, "origin", "left").select(
         "doc_id", "origin", "size", "rate", "copies", (F.col("missing") - F.coalesce("filled", F.lit(0))).alias("missing")), "copies")
-    # One document per power of two in size, the largest first, each taken if it still fits.
-    spare = rounded.where((F.col("copies") < cap) & (F.col("size") > 0)).groupBy(
-        "origin", F.floor(F.log2("size")).alias("scale")).agg(
-        F.min(F.struct("size", "doc_id")).alias("doc"), F.first("missing").alias("missing"))
-    chosen = spare.groupBy("origin").agg(F.first("missing").alias("missing"), F.sort_array(F.collect_list("doc"), False).alias("docs"))
+    # A few documents per power of two in size, the largest first, each taken if it still fits.
+    scale = F.floor(F.log2("size")).alias("scale")
+    nth = F.row_number().over(W.partitionBy("origin", "scale").orderBy("size", "doc_id"))
+    spare = (rounded.where((F.col("copies") < cap) & (F.col("size") > 0)).select("*", scale)
+             .withColumn("nth", nth).where(F.col("nth") <= SPARE))
+    chosen = spare.groupBy("origin").agg(F.first("missing").alias("missing"), F.sort_array(
+        F.collect_list(F.struct("size", "doc_id")), False).alias("docs"))
     start = F.struct(F.col("missing"), F.array().cast("array<bigint>").alias("chosen"))
     chosen = chosen.select("origin", F.explode(F.aggregate("docs", start, lambda a, d: F.when(
         d["size"] <= a["missing"], F.struct((a["missing"] - d["size"]).alias("missing"),
