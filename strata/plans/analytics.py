@@ -14,8 +14,10 @@ import datetime as dt
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from strata.operators.components import connected_components
 from strata.operators.keys import assign_sequential_ids
 from strata.plans.reports import rfm_features
 from strata.operators.columns import parse_as_of
@@ -80,11 +82,16 @@ def heavy_hitter_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
 def sampled_monthly_sales(fact: DataFrame, seed: int = 7, fraction: float = 0.1) -> DataFrame:
     """Monthly sales estimated from a Bernoulli sample of fact rows (same rows for the same seed).
 
+    A row is drawn by a hash of the seed, its ids and its number among rows
+    with the same ids, so the sample does not depend on how rows are placed.
     ``est_sales`` is the sampled sum scaled by ``1 / fraction``; for a month
     with n rows its standard error is about ``sqrt((1 - f) / (f n))`` times
     the root mean square of the row values.
     """
-    kept = fact.where(F.rand(seed) < fraction)
+    ids = [c for c in ("venta_id", "detalle_id", "factura") if c in fact.columns]
+    nth = F.row_number().over(W.partitionBy(*ids).orderBy(F.xxhash64(*[c for c in fact.columns if c != "fecha_actualizacion"])))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *ids, nth), F.lit(1_000_000)) < round(fraction * 1_000_000)
+    kept = fact.withColumn("_drawn", drawn).where("_drawn")
     return kept.groupBy("periodo").agg((F.sum("subtotal") / fraction).alias("est_sales"),
                                        F.count(F.lit(1)).alias("sample_rows"))
 
@@ -140,8 +147,7 @@ def copurchase_edges(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def product_copurchase_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                            max_rounds: int = 200) -> DataFrame:
+def product_copurchase_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Weighted PageRank of products in the co-purchase graph, with positions.
 
     r = (1 - d)/n + d * (sum over neighbours j of r_j w_ij / W_j + dangling mass / n),
@@ -157,7 +163,7 @@ def product_copurchase_rank(fact: DataFrame, damping: float = 0.85, tol: float =
     rank = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_edges, "producto_id", "left").fillna(
         {"linked": False}).checkpoint(eager=True)
     dangling = rank.where(~F.col("linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for round_no in range(max_rounds):
+    while True:
         spread = norm.join(rank.select(F.col("producto_id").alias("src"), F.col("rank")), "src").groupBy(
             F.col("dst").alias("producto_id")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         new = (rank.select("producto_id", "linked", F.col("rank").alias("old"))
@@ -180,37 +186,25 @@ def product_copurchase_rank(fact: DataFrame, damping: float = 0.85, tol: float =
 
 # -- customers ---------------------------------------------------------------------------
 
-def customer_identity_components(typed_purchases: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_components(typed_purchases: DataFrame) -> DataFrame:
     """Customer ids linked through a shared document number, grouped into connected sets.
 
-    Label propagation on the customer-document graph: each document takes
-    the smallest label of its customers, each customer the smallest label
-    of its documents, until nothing changes. Every step is a grouped
-    minimum (combined map-side), so a document shared by very many ids
-    costs one partial aggregate per task, not one hot task.
+    Each document links its customers to the smallest of them, so a document
+    shared by very many ids costs one grouped minimum, not all their pairs.
+    Chains of any length end in one group.
     """
     links = (typed_purchases.where(F.col("cliente_id").isNotNull() & F.col("num_documento").isNotNull()
                                    & (F.col("num_documento") != "00000000"))
-             .select("cliente_id", F.col("num_documento").alias("doc")).distinct().checkpoint(eager=True))
-    label = links.select("cliente_id").distinct().withColumn("group_id", F.col("cliente_id"))
-    for round_no in range(max_rounds):
-        doc_label = links.join(label, "cliente_id").groupBy("doc").agg(F.min("group_id").alias("dl"))
-        proposed = links.join(doc_label, "doc").groupBy("cliente_id").agg(F.min("dl").alias("nl"))
-        new = (label.join(proposed, "cliente_id", "left")
-               .select("cliente_id", F.least("group_id", F.coalesce("nl", "group_id")).alias("group_id"),
-                       (F.coalesce("nl", "group_id") < F.col("group_id")).alias("_changed"))
-               .checkpoint(eager=True))
-        changed = new.where("_changed").limit(1).count()
-        label = new.drop("_changed")
-        if not changed:
-            break
-    sizes = label.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return (label.join(sizes, "group_id").where(F.col("group_size") >= 2)
-            .select(F.col("cliente_id").cast("int"), F.col("group_id").cast("int"), "group_size"))
+             .select(F.col("cliente_id").cast("long").alias("a"), F.col("num_documento").alias("doc")).distinct())
+    heads = links.groupBy("doc").agg(F.min("a").alias("b"))
+    label = connected_components(links.join(heads, "doc").select("a", "b"))
+    sizes = label.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return label.join(sizes, "component").select(
+        F.col("node").cast("int").alias("cliente_id"), F.col("component").cast("int").alias("group_id"), "group_size")
 
 
 def customer_segments(fact: DataFrame, as_of: str | dt.date = "2025-06-30", k: int = 4,
-                      seed: int = 11, max_rounds: int = 100) -> DataFrame:
+                      seed: int = 11) -> DataFrame:
     """Four customer segments by standardised recency, frequency and spend.
 
     Starts from Spark ML's k-means (k-means|| initialisation) and finishes
@@ -234,10 +228,19 @@ def customer_segments(fact: DataFrame, as_of: str | dt.date = "2025-06-30", k: i
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(x)
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="segment").fit(vec)
     assigned = model.transform(vec).select("cliente_id", *cols, F.col("segment").cast("int")).checkpoint(eager=True)
-    for round_no in range(max_rounds):
+    while True:
         # k rows: one centre per segment.
-        centres = assigned.groupBy("segment").agg(*[F.avg(c).alias(f"c_{c}") for c in cols]).collect()
-        dist = [(r["segment"], sum((F.col(c) - F.lit(r[f"c_{c}"])) ** 2 for c in cols)) for r in centres]
+        centres = {r["segment"]: [r[f"c_{c}"] for c in cols] for r in
+                   assigned.groupBy("segment").agg(*[F.avg(c).alias(f"c_{c}") for c in cols]).collect()}
+        for empty in sorted(set(range(k)) - set(centres)):
+            # A segment without members starts again at the customer farthest from all centres.
+            far = F.least(F.lit(float("inf")), *[sum((F.col(c) - F.lit(x)) ** 2 for c, x in zip(cols, at))
+                                                 for at in centres.values()])
+            row = assigned.select(*cols, far.alias("_far")).orderBy(F.desc("_far"), *cols).first()
+            if row is None or not row["_far"]:
+                break  # fewer different customers than segments
+            centres[empty] = [row[c] for c in cols]
+        dist = [(segment, sum((F.col(c) - F.lit(x)) ** 2 for c, x in zip(cols, at))) for segment, at in sorted(centres.items())]
         best = None
         for seg, d in dist:
             best = (d, F.lit(seg)) if best is None else (

@@ -96,15 +96,17 @@ def product_category_classifier(products: DataFrame, holdout_every: int = 5) ->
     """File products into categories from their names (words, word pairs, letter trigrams).
 
     Trains a multinomial naive Bayes on products whose key is not a multiple
-    of ``holdout_every`` and predicts the others.
+    of ``holdout_every`` and predicts the others, those without a category included.
     """
-    named = products.where(F.col("categoria").isNotNull() & F.col("producto").isNotNull()).select(
+    named = products.where(F.col("producto").isNotNull()).select(
         "producto_id", "producto", "categoria",
         F.lower("producto").alias("_text"),
         F.split(F.regexp_replace(F.lower("producto"), r"(.)", "$1\u0001"), "\u0001").alias("_chars"))
-    train = named.where(F.col("producto_id") % holdout_every != 0)
-    test = named.where(F.col("producto_id") % holdout_every == 0)
+    train = named.where((F.col("producto_id") % holdout_every != 0) & F.col("categoria").isNotNull())
     label_idx = StringIndexer(inputCol="categoria", outputCol="label").fit(train)
+    # The pipeline wants a known label on every row; predictions do not use it.
+    test = (named.where(F.col("producto_id") % holdout_every == 0).withColumnRenamed("categoria", "_actual")
+            .withColumn("categoria", F.lit(label_idx.labels[0])))
     stages = [RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+"),
               NGram(n=2, inputCol="_words", outputCol="_bigrams"),
               NGram(n=3, inputCol="_chars", outputCol="_trigrams"),
@@ -115,7 +117,7 @@ def product_category_classifier(products: DataFrame, holdout_every: int = 5) ->
               label_idx, NaiveBayes(smoothing=0.5, modelType="multinomial"),
               IndexToString(inputCol="prediction", outputCol="predicted", labels=label_idx.labels)]
     scored = Pipeline(stages=stages).fit(train).transform(test)
-    return scored.select("producto_id", "producto", F.col("categoria").alias("actual"), "predicted")
+    return scored.select("producto_id", "producto", F.col("_actual").alias("actual"), "predicted")
 
 
 # -- customer churn --------------------------------------------------------------------------
@@ -202,7 +204,7 @@ def _region_forecasts(origin: dt.date, horizon: int, backtest_origins: int = 9):
                     continue
                 actual = series.get(month)
                 seasonal = history.get(_month_add(month, -12))
-                same_months = [history[m] for m in (_month_add(month, -12 * y) for y in range(1, 6)) if m in history]
+                same_months = [v for m, v in history.items() if m.month == month.month]
                 recent = sum(last3) / len(last3) if last3 else None
                 candidates = {
                     "seasonal_naive": seasonal,

@@ -60,7 +60,7 @@ def customer_lifetime_value(fact: DataFrame) -> DataFrame:
     agg = per_inv.groupBy("cliente_id").agg(
         F.min("_first").alias("first_order"), F.max("_last").alias("last_order"),
         F.count("factura").alias("invoices"), F.sum("_sales").alias("_sales"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_channels")))).cast("int").alias("channels"))
+        F.size(F.array_distinct(F.flatten(F.collect_set("_channels")))).cast("int").alias("channels"))
     return agg.select("cliente_id", "first_order", "last_order", "invoices",
                       round_money("_sales").alias("sales"),
                       F.when(F.col("invoices") > 0, F.col("_sales") / F.col("invoices")).alias("avg_ticket"),

@@ -1,10 +1,10 @@
 """JSON purchase documents read with every field as text.
 
 Each document is parsed once with a schema of nullable strings, so a number
-arrives as its JSON text (``5`` gives ``'5'``) and a nested object as its
-compact JSON text. Documents that are not JSON objects (truncated text, a
-bare array or string) are told apart by Spark's corrupt-record column and
-routed to a quarantine instead of the table.
+arrives as written (``5`` gives ``'5'``, ``1.50`` gives ``'1.50'``) and a nested object as its
+compact JSON text. Documents that are not one JSON object (truncated text, a
+bare array or string, text after the object) go to a quarantine instead of
+the table.
 """
 
 from __future__ import annotations
@@ -17,18 +17,16 @@ from pyspark.sql import types as T
 
 from strata.operators.columns import snake_case
 
-_CORRUPT = "_corrupt_document"
+# Literals that Spark spells anew when it turns them into text: decimals, exponents, and bare NaN or Infinity.
+_LITERAL = r"NaN|[+-]?Infinity|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_RESPELLED = r":\s*(?:NaN|[+-]?Infinity|-?[0-9]+(?:\.|[eE]))"
 
 
-_BARE_NON_FINITE = r':\s*(NaN|[+-]?Infinity)\s*[,}]'
-
-
-def _keep_non_finite_spelling(value: Column, doc: Column, key: str, has_bare: Column) -> Column:
-    # Spark quotes the bare JSON literals NaN / Infinity when it turns them
-    # into text; restore the source spelling when the document has the bare form.
-    token = F.regexp_extract(doc, r'"' + key + r'"\s*:\s*(NaN|[+-]?Infinity)\s*[,}]', 1)
-    fixed = F.when((token != "") & (value == F.concat(F.lit('"'), token, F.lit('"'))), token).otherwise(value)
-    return F.when(has_bare, fixed).otherwise(value)
+def _keep_spelling(value: Column, doc: Column, key: str, respelled: Column) -> Column:
+    """The source spelling of a bare number or NaN under ``key``, for documents that hold one Spark would respell."""
+    token = F.regexp_extract(doc, r'"' + key + r'"\s*:\s*(' + _LITERAL + r")\s*[,}]", 1)
+    same = (F.trim(value, F.lit('"')) == token) | (value.try_cast("double") == token.try_cast("double"))
+    return F.when(respelled & (token != "") & same, token).otherwise(value)
 
 
 def discover_fields(df: DataFrame, doc_col: str) -> list[str]:
@@ -49,17 +47,12 @@ def parse_documents(df: DataFrame, doc_col: str, fields: Sequence[str],
     Parsed rows have one snake-case text column per field, plus ``keep``
     columns carried over; invalid rows keep ``doc_col`` and ``keep``.
     """
-    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields]
-                          + [T.StructField(_CORRUPT, T.StringType(), True)])
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
     doc = F.col(doc_col)
-    parsed = df.select(doc.alias("_doc"), *keep,
-                       F.from_json(doc, schema, {"columnNameOfCorruptRecord": _CORRUPT,
-                                                 "mode": "PERMISSIVE"}).alias("_j"))
-    valid_cond = doc.isNotNull() & F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
-    has_bare = F.col("_doc").rlike(_BARE_NON_FINITE)
-    rows = parsed.where(valid_cond).select(
-        *[_keep_non_finite_spelling(F.col(f"_j.{f}"), F.col("_doc"), f, has_bare).alias(snake_case(f))
-          for f in fields],
-        *keep)
-    invalid = parsed.where(~valid_cond | valid_cond.isNull()).select(F.col("_doc").alias(doc_col), *keep)
-    return rows, invalid
+    # As the only element of an array, a document is read to its end: text after the object makes the array invalid.
+    parsed = df.select(doc.alias("_doc"), *keep, F.from_json(F.concat(F.lit("["), doc, F.lit("]")), schema).alias("_j"))
+    valid = F.coalesce((F.size("_j") == 1) & F.col("_j")[0].isNotNull() & F.col("_doc").rlike(r"^\s*\{"), F.lit(False))
+    respelled = F.col("_doc").rlike(_RESPELLED)
+    rows = parsed.where(valid).select(
+        *[_keep_spelling(F.col("_j")[0][f], F.col("_doc"), f, respelled).alias(snake_case(f)) for f in fields], *keep)
+    return rows, parsed.where(~valid).select(F.col("_doc").alias(doc_col), *keep)
