@@ -199,12 +199,15 @@ class IncrementalPlan:
     dropped: dict[str, int] = field(default_factory=dict)
 
 
-def plan_incremental(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
-                     at: dt.datetime | None = None) -> IncrementalPlan:
-    """Compute and check the next states of the entity tables and the fact source."""
+def plan_incremental(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF, at: dt.datetime | None = None,
+                     raw: tuple[DataFrame, DataFrame] | None = None) -> IncrementalPlan:
+    """Compute and check the next states of the entity tables and the fact source.
+
+    They are built from ``raw`` purchases and lines, by default the stored ones. Nothing is written.
+    """
     at = _now(at)
     window = month_starts(parse_as_of(as_of), 3)
-    raw_p, raw_l = wh.read("bronze_compras"), wh.read("bronze_detalles")
+    raw_p, raw_l = raw or (wh.read("bronze_compras"), wh.read("bronze_detalles"))
     obs_p, obs_l, p_obs, l_obs = _observe_null_keys(raw_p, raw_l)
     stored_customers = wh.read("silver_clientes")
     customers_src = silver.build_customers(obs_p, at)
@@ -311,14 +314,15 @@ def incremental_load(wh: Warehouse, sources: RawSources, as_of: str | dt.date =
                      at: dt.datetime | None = None) -> DataFrame:
     """Raw refresh, then entity upserts and window fact merge; returns the monthly report.
 
-    All ambiguity and schema checks of both layers run before the entity
-    tables are written. The raw refresh runs first, as a full replace of
-    the raw tables that a rerun repeats exactly.
+    All ambiguity and schema checks run on the incoming rows before any table,
+    raw ones included, is written: a refused load changes nothing.
     """
     at = _now(at)
-    bronze_refresh(wh, sources, at)
     wh.create_tables()
-    plan = plan_incremental(wh, as_of, at)
+    purchases, lines, _ = bronze.ingest(sources, at)
+    plan = plan_incremental(wh, as_of, at, (purchases, lines))
+    # The fact source reads only checkpointed tables, so replacing the raw ones does not change it.
+    bronze_refresh(wh, sources, at)
     silver_incremental_apply(wh, plan)
     merge_fact(wh, plan.fact_source)
     publish_views(wh)
