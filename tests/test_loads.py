@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.changes import AmbiguousMatchError
 from strata.plans import jobs, loads
 from strata.sinks.warehouse import SchemaMismatchError, Warehouse
+from strata.sources.landing import RawSources
 from tests.conftest import data_dir
 
 
@@ -60,3 +62,14 @@ def test_bad_arguments_fail_before_work(spark, loaded):
         loads.run_load(wh, src, mode=" Historico ", as_of="30/06/2025")
     with pytest.raises(SchemaMismatchError):
         wh.reload("silver_clientes", wh.read("silver_productos"))
+
+
+def test_refused_incremental_load_changes_no_table(spark, loaded):
+    wh, _ = loaded
+    tables = ("bronze_compras", "bronze_detalles", "silver_clientes", "silver_detalles", "gold_fact_compras")
+    before = {t: _rows(wh.read(t), drop=()) for t in tables}
+    src = jobs.sources(spark, data_dir("sf0.001"))
+    twice = RawSources(src.in_person, src.online, src.lines.unionByName(src.lines))
+    with pytest.raises(AmbiguousMatchError):
+        loads.incremental_load(wh, twice, "2025-06-30", jobs.LOAD_AT.replace(hour=9))
+    assert {t: _rows(wh.read(t), drop=()) for t in tables} == before
