@@ -38,8 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder the session names in ``spark.checkpoint.dir`` (or the
     checkpoint folder already set on the context). Only when neither is set,
-    as in a local session, a ``_checkpoints`` folder under the session's
-    warehouse directory is set as the checkpoint folder.
+    a local session takes a ``_checkpoints`` folder under its warehouse
+    directory; on a cluster, where that may be one machine's disk, it is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
         base = current.rstrip("/").rsplit("/", 1)[0]
         return (configured or base).rstrip("/")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
