@@ -1,7 +1,7 @@
 """Remove passages that repeat across documents, found through merged Burrows-Wheeler transforms.
 
 Texts are dealt so that equal 50-byte strings meet: each string goes with its
-smallest 16-byte gram under a hash, its anchor, and only anchors found in
+smallest 32-byte gram under a hash, its anchor, and only anchors found in
 several places are looked into. A task builds the transforms of several shards
 of strings and merges them: it refines how their rows interleave by one
 character per round, until rows with the same first 50 bytes form intervals. No
@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
-from strata.llm.words import mix
+from strata.llm.words import BASE, mix
 
 LENGTH = 50
-GRAM = 16
+GRAM = 32  # long enough that unrelated texts rarely share one
 CHUNK_BYTES = 4 * 2**20
 BUCKET_BYTES = 16 * 2**20
 MERGE_BYTES = 2**20
@@ -100,7 +100,11 @@ def _anchor_runs(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if n <= 0:
         return tuple(np.zeros(0, kind) for kind in (np.uint64, int, int, int))
     eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
-    least = mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ mix(eight[8:]))
+    grams = len(text) - GRAM + 1
+    least = eight[:grams]
+    for at in range(8, GRAM, 8):
+        least = least * np.uint64(BASE) + eight[at:at + grams]
+    least = mix(least)
     width, span = 1, LENGTH - GRAM + 1
     while width < span:
         step = min(width, span - width)
