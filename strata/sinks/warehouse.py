@@ -1,17 +1,17 @@
 """Stored tables: Parquet tables in the session catalog under one root folder.
 
 Every write checks the table's schema before it touches any file. Writes
-that depend on the table's own contents (upserts) first materialise the
-next state with a reliable checkpoint in the shared checkpoint folder, so
-the overwrite never reads the files it replaces. Plain Parquet gives one
-writer at a time and no atomic multi-table commit: a stopped load is
-repaired by running it again, since every write replaces whole tables or
-whole partitions with the same result.
+that depend on the table's own contents (upserts, replaced months) first put
+the next state aside, whole, and then write it over the table. If that second
+write stops half way, :meth:`Warehouse.create_tables` repeats it, so stored
+rows and keys are never lost. Plain Parquet gives one writer at a time and no
+atomic multi-table commit: a stopped load is completed by running it again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -73,7 +73,7 @@ class Warehouse:
 
     # -- declare and read ----------------------------------------------------------
     def create_tables(self, tables: Sequence[str] | None = None) -> None:
-        """Declare the database and tables (idempotent); re-attach existing files.
+        """Declare the database and tables (idempotent); re-attach existing files and finish stopped writes.
 
         The session catalog may be in memory, so this runs in every session
         before tables are read; partitions already on disk are recovered.
@@ -88,6 +88,7 @@ class Warehouse:
                            f"{partition} LOCATION '{self.location(table)}'")
             if part and path_exists(self.spark, self.location(table)):
                 self.spark.catalog.recoverPartitions(self.name(table))
+            self._finish_stopped_writes(table)
 
     def read(self, table: str) -> DataFrame:
         """The stored table with its columns in declared order."""
@@ -148,48 +149,69 @@ class Warehouse:
         """Replace the listed partitions with ``source``'s rows in them; a listed
         partition without source rows ends empty, other partitions are untouched."""
         part = self.partition_column(table)
-        staged = self._checked(table, source.where(in_months(part, values))).checkpoint(eager=True)
-        self._overwrite_months(table, staged, values)
+        self._replace(table, self._checked(table, source.where(in_months(part, values))), values)
 
-    def _overwrite_months(self, table: str, staged: DataFrame, values: Sequence[dt.date]) -> None:
-        part = self.partition_column(table)
-        view = f"_staged_{table}"
-        staged.createOrReplaceTempView(view)
-        data_cols = ", ".join(f"`{c}`" for c in self.storage_columns(table) if c != part)
-        for value in sorted(set(values)):
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (`{part}` = DATE'{value.isoformat()}') "
-                f"SELECT {data_cols} FROM {view} WHERE `{part}` = DATE'{value.isoformat()}'")
-        self.spark.catalog.dropTempView(view)
-
-    def merge(self, table: str, next_state: DataFrame, touched: DataFrame | None = None,
-              materialized: bool = False) -> None:
+    def merge(self, table: str, next_state: DataFrame, touched: DataFrame | None = None) -> None:
         """Persist a next state computed from the table itself.
 
         For a partitioned table, ``touched`` (a one-column DataFrame of
         partition values) limits the rewrite to those partitions and
-        ``next_state`` need only hold their rows. The next state is
-        materialised first so the overwrite never reads the files it replaces;
-        pass ``materialized=True`` when it already is (a checkpointed DataFrame).
+        ``next_state`` need only hold their rows.
         """
         part = self.partition_column(table)
-        staged = self._checked(table, next_state)
         if part is None or touched is None:
-            if not materialized:
-                staged = self._by_partition(table, staged).checkpoint(eager=True)
-            staged.write.option("partitionOverwriteMode", "static").insertInto(self.name(table), overwrite=True)
+            self._replace(table, self._checked(table, next_state))
             return
-        months = sorted({r[0] for r in touched.distinct().collect()},
-                        key=lambda v: (v is not None, v))
+        months = {r[0] for r in touched.distinct().collect()}
         if None in months:
             # The null partition can only be replaced as part of a full rewrite.
             full = self.read(table).where(~in_months(part, [m for m in months if m is not None])
                                           & F.col(part).isNotNull())
-            staged_full = full.unionByName(next_state.select(*full.columns))
-            self.merge(table, staged_full)
+            self.merge(table, full.unionByName(next_state.select(*full.columns)))
             return
-        staged = staged.where(in_months(part, months)).checkpoint(eager=True)
-        self._overwrite_months(table, staged, months)
+        self._replace(table, self._checked(table, next_state).where(in_months(part, months)), months)
+
+    def _replace(self, table: str, rows: DataFrame, months: Sequence[dt.date] | None = None) -> None:
+        """Replace the table, or only its listed months, by rows that may come from the table itself."""
+        pending = f"{self.root}/_pending/{table}/{time.time_ns():020d}"
+        if months is not None:
+            self.spark.createDataFrame([(m,) for m in set(months)], "month date").write.parquet(f"{pending}/months")
+        writer, part = self._by_partition(table, rows).write, self.partition_column(table)
+        (writer.partitionBy(part) if part else writer).parquet(f"{pending}/rows")
+        self._apply(table, pending)
+        # The mark goes last: rows that are only partly deleted must not be applied again.
+        file_system(self.spark, pending).delete(hadoop_path(self.spark, f"{pending}/rows"), True)
+        file_system(self.spark, pending).delete(hadoop_path(self.spark, pending), True)
+
+    def _apply(self, table: str, pending: str) -> None:
+        """Write rows that were put aside over the table, and mark them as applied."""
+        fields = {f.name: f for f in self.schema(table).fields}
+        rows = self.spark.read.schema(T.StructType([fields[c] for c in self.storage_columns(table)])).parquet(f"{pending}/rows")
+        if path_exists(self.spark, f"{pending}/months"):
+            months = [r[0] for r in self.spark.read.schema("month date").parquet(f"{pending}/months").collect()]
+            self._overwrite_months(table, rows, months)
+        else:
+            rows.write.option("partitionOverwriteMode", "static").insertInto(self.name(table), overwrite=True)
+        make_dirs(self.spark, f"{pending}/applied")
+
+    def _finish_stopped_writes(self, table: str) -> None:
+        folder = f"{self.root}/_pending/{table}"
+        if path_exists(self.spark, folder):
+            found = file_system(self.spark, folder).listStatus(hadoop_path(self.spark, folder))
+            for pending in sorted(status.getPath().toString() for status in found):
+                if path_exists(self.spark, f"{pending}/rows/_SUCCESS") and not path_exists(self.spark, f"{pending}/applied"):
+                    self._apply(table, pending)
+
+    def _overwrite_months(self, table: str, staged: DataFrame, values: Sequence[dt.date]) -> None:
+        part = self.partition_column(table)
+        view = f"_staged_{table}"
+        staged.createOrReplaceTempView(view)
+        data_cols = ", ".join(f"`{c}`" for c in self.storage_columns(table) if c != part)
+        for value in sorted(set(values)):
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (`{part}` = DATE'{value.isoformat()}') "
+                f"SELECT {data_cols} FROM {view} WHERE `{part}` = DATE'{value.isoformat()}'")
+        self.spark.catalog.dropTempView(view)
 
     # -- views -------------------------------------------------------------------------
     def publish_view(self, view: str, table: str, columns: Sequence[str]) -> None:
@@ -201,21 +223,24 @@ class Warehouse:
         return self.spark.table(self.name(view))
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path`` (any Hadoop-supported scheme)."""
+    return hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """Whether ``path`` exists on its file system."""
+    return bool(file_system(spark, path).exists(hadoop_path(spark, path)))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder the warehouse owns (and its parents) if it is missing."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        fs.mkdirs(hadoop_path)
+    if not path_exists(spark, path):
+        file_system(spark, path).mkdirs(hadoop_path(spark, path))
 
 
 def default_root(spark: SparkSession, database: str) -> str:

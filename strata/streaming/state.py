@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from strata import schemas as S
 from strata.functions import clean_code, clean_text, line_subtotal, month_start, parse_date, to_double, to_int, utc_date
@@ -32,8 +33,11 @@ def _start(df: DataFrame, checkpoint: str, fn, available_now: bool) -> Streaming
     return w.foreachBatch(fn).start()
 
 
-def _read_if_exists(spark, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _read_if_exists(spark, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table stored at ``path``; with a ``schema`` it may be without files, as after a batch without readable rows."""
+    if not path_exists(spark, path):
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def _purchase_keys(in_person: DataFrame, online: DataFrame) -> DataFrame:
@@ -167,7 +171,7 @@ def dedupe_lines(lines: DataFrame, output_path: str, quarantine_path: str, check
         if bounds[0] is None:
             return
         low = F.date_sub(F.lit(bounds[0]), repeat_window_days)
-        stored = _read_if_exists(spark, output_path)
+        stored = _read_if_exists(spark, output_path, best_new.schema)
         if stored is None:
             merged = best_new
             days = best_new.select("landing_day").distinct()
@@ -213,7 +217,7 @@ def customer_latest(in_person: DataFrame, online: DataFrame, output_path: str, c
         best_new = first_per_key(typed, ["cliente_id"], order).withColumn(
             "bucket", F.pmod(F.hash("cliente_id"), F.lit(BUCKETS))).withColumn(
             "fecha_actualizacion", F.current_timestamp()).checkpoint(eager=True)
-        stored = _read_if_exists(spark, output_path)
+        stored = _read_if_exists(spark, output_path, best_new.schema)
         if stored is None:
             merged = best_new
         else:

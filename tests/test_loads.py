@@ -73,3 +73,47 @@ def test_refused_incremental_load_changes_no_table(spark, loaded):
     with pytest.raises(AmbiguousMatchError):
         loads.incremental_load(wh, twice, "2025-06-30", jobs.LOAD_AT.replace(hour=9))
     assert {t: _rows(wh.read(t), drop=()) for t in tables} == before
+
+
+class _StopsHalfWay(Warehouse):
+    """A warehouse whose process ends while it writes over one table, which is left without rows."""
+
+    def __init__(self, base: Warehouse, table: str):
+        super().__init__(base.spark, base.root, base.database)
+        self.stops_at = table
+
+    def _apply(self, table, pending):
+        if table == self.stops_at:
+            self.reload(table, self.spark.createDataFrame([], self.schema(table)))
+            raise KeyboardInterrupt
+        super()._apply(table, pending)
+
+
+def test_months_replaced_half_way_are_finished_later(spark, loaded):
+    wh, _ = loaded
+    before = _rows(wh.read("silver_compras"), drop=())
+    months = [r[0] for r in wh.read("silver_compras").where("periodo >= '2025-05-01'").select("periodo").distinct().collect()]
+    with pytest.raises(KeyboardInterrupt):
+        _StopsHalfWay(wh, "silver_compras").replace_partitions("silver_compras", wh.read("silver_compras"), months)
+    at = wh.read("silver_compras").columns.index("periodo")
+    wh.reload("silver_compras", spark.createDataFrame([r for r in before if r[at] not in months], wh.schema("silver_compras")))
+    wh.create_tables()
+    assert _rows(wh.read("silver_compras"), drop=()) == before
+
+
+def test_incremental_load_stopped_half_way_loses_nothing(spark, scratch):
+    table = "silver_productos"
+    src = jobs.sources(spark, data_dir("sf0.001"))
+    before = src.landed_before(jobs.LATEST_BATCH_START)
+    results = []
+    for stopped in (False, True):
+        name = f"strata_stop_{table}_{stopped}"
+        wh = Warehouse(spark, os.path.join(scratch, name), name)
+        loads.historical_load(wh, before, jobs.LATEST_BATCH_START)
+        if stopped:
+            with pytest.raises(KeyboardInterrupt):
+                loads.incremental_load(_StopsHalfWay(wh, table), src, "2025-06-30", jobs.LOAD_AT)
+            assert wh.read(table).isEmpty()
+        loads.incremental_load(wh, src, "2025-06-30", jobs.LOAD_AT)
+        results.append({t: _rows(wh.read(t)) for t in ("silver_productos", "silver_detalles", "silver_compras", "gold_fact_compras")})
+    assert results[0] == results[1]
