@@ -2,6 +2,7 @@
 
     python -m strata load --mode historico --landing <folder> --root <warehouse folder>
     python -m strata load --mode incremental --as-of 2025-06-30 --landing <folder> --root <warehouse folder>
+    python -m strata load --mode historico --in-person Presencial.csv --online online/ --lines tiendas/ --root <warehouse folder>
     python -m strata job monthly_sales_report --landing <folder> --output <parquet folder>
 """
 
@@ -30,7 +31,10 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load", help="run a full or incremental load and print the monthly report")
     load.add_argument("--mode", default="incremental", help="historico or incremental")
     load.add_argument("--as-of", default=loads.DEFAULT_AS_OF, help="reference date yyyy-MM-dd")
-    load.add_argument("--landing", required=True, help="folder with the landing tables")
+    load.add_argument("--landing", help="folder with the landing tables; or name the delivered files instead:")
+    load.add_argument("--in-person", help="purchase file delimited by ';'")
+    load.add_argument("--online", help="JSON files of online purchases")
+    load.add_argument("--lines", help="line files, one per store, delimited by '|'")
     load.add_argument("--root", required=True, help="warehouse folder every executor can reach")
     load.add_argument("--database", default="strata")
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
@@ -43,10 +47,14 @@ def main(argv: list[str] | None = None) -> int:
         # Fail on a bad mode or date before any Spark work starts.
         loads.parse_mode(args.mode)
         parse_as_of(args.as_of)
+        files = (args.in_person, args.online, args.lines)
+        if bool(args.landing) == any(files) or any(files) != all(files):
+            parser.error("give either --landing or all of --in-person, --online and --lines")
     spark = build_session()
     if args.command == "load":
         wh = Warehouse(spark, args.root, args.database)
-        report = loads.run_load(wh, RawSources.from_dir(spark, args.landing), args.mode, args.as_of)
+        sources = RawSources.from_dir(spark, args.landing) if args.landing else RawSources.from_files(spark, *files)
+        report = loads.run_load(wh, sources, args.mode, args.as_of)
         report.show(200, truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.landing).write.mode("overwrite").parquet(args.output)

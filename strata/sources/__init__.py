@@ -5,10 +5,11 @@ from strata.sources.files import (
     file_headers,
     read_delimited,
     read_delimited_files,
+    read_json_documents,
     read_json_text,
     with_source_file,
 )
 from strata.sources.landing import RawSources
 
 __all__ = ["RawSources", "discover_fields", "file_headers", "parse_documents", "read_delimited",
-           "read_delimited_files", "read_json_text", "with_source_file"]
+           "read_delimited_files", "read_json_documents", "read_json_text", "with_source_file"]

@@ -6,8 +6,9 @@ import json
 import os
 import tempfile
 
-from strata.sources import parse_documents, read_delimited, read_delimited_files, read_json_text
-from strata.sources.files import file_headers
+from strata.plans import bronze
+from strata.sources import RawSources, parse_documents, read_delimited, read_delimited_files, read_json_text
+from strata.sources.files import array_elements, file_headers
 
 
 def _write(folder, name, text):
@@ -28,7 +29,7 @@ def test_mixed_headers_align_by_name(spark):
     folder = tempfile.mkdtemp(prefix="strata-lines-")
     _write(folder, "tienda_sur.csv", "k|v|w\n1|a|x\n2|b|y\n")
     _write(folder, "tienda.express.csv", "k|w\n3|z\n")
-    headers = {os.path.basename(r.file_path): r.header for r in file_headers(spark, folder).collect()}
+    headers = {os.path.basename(file): header for file, header in file_headers(spark, folder).items()}
     assert headers == {"tienda_sur.csv": "k|v|w", "tienda.express.csv": "k|w"}
     got = sorted(tuple(r) for r in read_delimited_files(spark, folder, sep="|").select(
         "k", "v", "w", "nombre_archivo").collect())
@@ -61,3 +62,33 @@ def test_document_fields_are_discovered(spark):
                                "documento string")
     from strata.sources import discover_fields
     assert discover_fields(df, "documento") == ["Estado", "Factura", "VentaID"]
+
+
+def test_array_elements_keep_their_spelling():
+    assert array_elements(' [ {"a": 1.50} ,\n{"b":[1,{"c":"]"}], "d":NaN}] ') == ['{"a": 1.50}', '{"b":[1,{"c":"]"}], "d":NaN}']
+    assert array_elements("[]") == [] == array_elements(" [ ]\n")
+    for broken in ('[{"a":1},{"b":', '[{"a":1}', '[{"a":1},]', '[{"a":1}] x', '{"a":1}', ""):
+        assert array_elements(broken) == [broken]
+
+
+def test_delivered_files_give_raw_rows(spark):
+    # Made-up purchases and lines for this test; one JSON file is cut off on purpose.
+    folder = tempfile.mkdtemp(prefix="strata-delivered-")
+    for name in ("online", "tiendas"):
+        os.mkdir(os.path.join(folder, name))
+    head = "Factura;VentaID;FechaOrden;FechaEntrega;FechaEnvio;Estado;ClienteCode;TipoCliente;Nombres;Apellidos;Vendedor;Departamento;MetodoPago;Subtotal"
+    _write(folder, "Presencial.csv", head + '\n F-1 ;007;2025-01-02;;"""NaN""";5;1-2;Persona;Ana;"";;Lima;;"1;5"\n')
+    _write(folder, "online/a.json", '[{"VentaID":1.50,"Factura":"F-2"}]')
+    _write(folder, "online/b.json", '[{"VentaID":3,"Fact')
+    _write(folder, "tiendas/sur.csv", "DetalleID|Factura|Categoria|Subcategoria|Producto|Unidades|PrecioUnitario\n1|F-1|A|B|Pan|2|1.0\n")
+    _write(folder, "tiendas/norte.csv", "OfertaID|DetalleID|Factura|Categoria|Subcategoria|Producto|Unidades|PrecioUnitario\n9|2|F-2|A|B|Pan|2|1.0\n")
+    sources = RawSources.from_files(spark, *(os.path.join(folder, n) for n in ("Presencial.csv", "online", "tiendas")))
+    purchases, lines, invalid = bronze.ingest(sources)
+    rows = {r["tipo_compra"]: r for r in purchases.collect()}
+    shop = rows["Presencial"]
+    assert (shop["factura"], shop["venta_id"], shop["fecha_envio"], shop["apellidos"], shop["vendedor"], shop["subtotal"]) == (
+        " F-1 ", "007", '"NaN"', "", None, "1;5")
+    assert rows["Online"]["venta_id"] == "1.50" and rows["Online"]["recibido"] is not None
+    assert sorted((r["detalle_id"], r["oferta_id"], r["nombre_archivo"]) for r in lines.collect()) == [
+        ("1", None, "sur.csv"), ("2", "9", "norte.csv")]
+    assert [r["documento"] for r in invalid.collect()] == ['[{"VentaID":3,"Fact']
