@@ -14,6 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.columns import require_keys
+from strata.operators.joins import join_lines
 from strata.plans import analytics, bronze, gold, loads, models, quality, reconcile, reports, silver
 from strata.sinks.warehouse import Warehouse, default_root
 from strata.sources.landing import RawSources
@@ -117,6 +119,17 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
                            silver.clean_lines(raw_l, products, LOAD_AT), LOAD_AT)
 
 
+def sales_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact's rows without product keys, for reports that need none.
+
+    Every named product is in the product dimension, so the dimension need not be built to know which lines count.
+    """
+    raw_p, raw_l = _raw(spark, folder)
+    lines = require_keys(silver.typed_lines(raw_l), ["detalle_id", "producto"])
+    return join_lines(silver.clean_purchases(raw_p, LOAD_AT), lines, "factura", gold.FACT_PURCHASE_COLUMNS,
+                      ["detalle_id", "unidades", "subtotal"])
+
+
 def build_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Build the sales fact, store it partitioned by month and return the stored table."""
     wh = warehouse(spark, folder, "build_sales_fact")
@@ -126,7 +139,7 @@ def build_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct invoices and rounded sales per order month over the whole fact."""
-    return gold.monthly_sales(sales_fact(spark, folder))
+    return gold.monthly_sales(sales_rows(spark, folder))
 
 
 def historical_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +168,7 @@ def _entities(spark: SparkSession, folder: str):
 
 def delivered_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly invoices and sales counting only shipped and closed purchases."""
-    return reports.delivered_sales(sales_fact(spark, folder))
+    return reports.delivered_sales(sales_rows(spark, folder))
 
 
 def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,17 +179,17 @@ def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's first and last order, invoices, sales, ticket and channels."""
-    return reports.customer_lifetime_value(sales_fact(spark, folder))
+    return reports.customer_lifetime_value(sales_rows(spark, folder))
 
 
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices and sales per month and payment method with the method's share."""
-    return reports.payment_method_mix(sales_fact(spark, folder))
+    return reports.payment_method_mix(sales_rows(spark, folder))
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices by number of fact rows, per channel."""
-    return reports.basket_size_distribution(sales_fact(spark, folder))
+    return reports.basket_size_distribution(sales_rows(spark, folder))
 
 
 def offer_line_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,22 +211,22 @@ def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices, lines, units and sales per order day and channel."""
-    return reports.daily_sales(sales_fact(spark, folder))
+    return reports.daily_sales(sales_rows(spark, folder))
 
 
 def sales_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices, units, sales and share per month and region."""
-    return reports.sales_by_department_month(sales_fact(spark, folder))
+    return reports.sales_by_department_month(sales_rows(spark, folder))
 
 
 def sales_by_channel_month(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices, sales and average ticket per month and channel."""
-    return reports.sales_by_channel_month(sales_fact(spark, folder))
+    return reports.sales_by_channel_month(sales_rows(spark, folder))
 
 
 def seller_ranking_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers ranked by sales within each month."""
-    return reports.seller_ranking_month(sales_fact(spark, folder))
+    return reports.seller_ranking_month(sales_rows(spark, folder))
 
 
 def top_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,22 +237,52 @@ def top_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's sales against the previous calendar month's."""
-    return reports.month_over_month_growth(sales_fact(spark, folder))
+    return reports.month_over_month_growth(sales_rows(spark, folder))
 
 
 def running_sales_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales and their running total within the year."""
-    return reports.running_sales_year_to_date(sales_fact(spark, folder))
+    return reports.running_sales_year_to_date(sales_rows(spark, folder))
 
 
 def dormant_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat customers without a purchase in the 90 days before 2025-06-30."""
-    return reports.dormant_customers(sales_fact(spark, folder), DEFAULT_AS_OF, 90)
+    return reports.dormant_customers(sales_rows(spark, folder), DEFAULT_AS_OF, 90)
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary scores (1-5) as of 2025-06-30."""
-    return reports.rfm_scores(sales_fact(spark, folder), DEFAULT_AS_OF)
+    return reports.rfm_scores(sales_rows(spark, folder), DEFAULT_AS_OF)
+
+
+def seller_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's share of the in-person and of the online invoices per month."""
+    return reports.seller_channel_mix(sales_rows(spark, folder))
+
+
+def customer_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers returning after more than 90 days without an order."""
+    return reports.customer_reactivation(sales_rows(spark, folder), 90)
+
+
+def overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders not shipped by their promised delivery date, as known on 2025-06-30."""
+    raw_p, _ = _raw(spark, folder)
+    return reports.overdue_orders(silver.typed_purchases(raw_p), DEFAULT_AS_OF)
+
+
+def sales_counted_once(spark: SparkSession, folder: str) -> DataFrame:
+    """How far repeated landings inflate each month's sales."""
+    raw_p, raw_l = _raw(spark, folder)
+    return reports.sales_counted_once(silver.typed_purchases(raw_p),
+                                      require_keys(silver.typed_lines(raw_l), ["detalle_id", "producto"]))
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a full load and report the rows it wrote and dropped per table."""
+    wh = warehouse(spark, folder, "load_report")
+    loads.historical_load(wh, sources(spark, folder), LOAD_AT)
+    return loads.read_load_report(wh, LOAD_AT)
 
 
 def lines_by_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,12 +392,12 @@ def ambiguous_merge_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per month and region (HyperLogLog)."""
-    return analytics.approx_distinct_customers(sales_fact(spark, folder))
+    return analytics.approx_distinct_customers(sales_rows(spark, folder))
 
 
 def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, p90 and p99 of invoice value per month and channel."""
-    return analytics.approx_invoice_value_quantiles(sales_fact(spark, folder))
+    return analytics.approx_invoice_value_quantiles(sales_rows(spark, folder))
 
 
 def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,7 +407,7 @@ def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales estimated from a 10% sample of fact rows."""
-    return analytics.sampled_monthly_sales(sales_fact(spark, folder), seed=7)
+    return analytics.sampled_monthly_sales(sales_rows(spark, folder), seed=7)
 
 
 def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +433,7 @@ def customer_identity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Four customer segments by recency, frequency and spend."""
-    return analytics.customer_segments(sales_fact(spark, folder), DEFAULT_AS_OF)
+    return analytics.customer_segments(sales_rows(spark, folder), DEFAULT_AS_OF)
 
 
 # -- learned models ----------------------------------------------------------------------
@@ -409,20 +452,20 @@ def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score held-out customers with the probability that they stopped buying in 2025."""
-    return models.customer_churn_model(sales_fact(spark, folder))
+    return models.customer_churn_model(sales_rows(spark, folder))
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast April to June 2025 sales per region and compare with what happened."""
-    return models.monthly_sales_forecast(sales_fact(spark, folder))
+    return models.monthly_sales_forecast(sales_rows(spark, folder))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the dashboard tiles from the stored star schema after a full load."""
+    """Run a full load, publish the dashboard tiles from its stored fact and return the published table."""
     wh = warehouse(spark, folder, "dashboard_refresh")
     loads.historical_load(wh, sources(spark, folder), LOAD_AT)
-    tiles = reports.dashboard_tiles(wh.read("gold_fact_compras"))
-    return tiles
+    wh.reload("gold_tablero", reports.dashboard_tiles(wh.read("gold_fact_compras")))
+    return wh.read("gold_tablero")
 
 
 def trailing_month_window(spark: SparkSession, folder: str) -> DataFrame:

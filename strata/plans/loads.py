@@ -94,6 +94,23 @@ def record(wh: Warehouse, step: str, report: LoadReport, at: dt.datetime) -> Non
     wh.merge("registro_cargas", kept.unionByName(fresh))
 
 
+def read_load_report(wh: Warehouse, at: dt.datetime) -> DataFrame:
+    """What the full load of time ``at`` did, one row per table: rows written, dropped for a null key, invalid documents."""
+    log_rows = wh.read("registro_cargas").where((F.col("fecha_carga") == F.lit(at)) & F.col("paso").isin("bronze", "silver", "gold"))
+    # Rows without a line id or product are dropped from the lines, each counted once.
+    dropped = {"silver_clientes": "descartadas_cliente_id", "silver_productos": "descartadas_producto",
+               "silver_detalles": "descartadas_linea"}
+    invalid = "descartadas_documentos_invalidos"
+    table = F.col("tabla")
+    for name, measure in {**dropped, "bronze_compras": invalid}.items():
+        table = F.when(F.col("medida") == measure, name).otherwise(table)
+    total = lambda which: F.sum(F.when(which, F.col("valor")).otherwise(0))
+    return log_rows.select(table.alias("table_name"), "medida", "valor").where("table_name is not null").groupBy("table_name").agg(
+        total(F.col("medida") == "filas").alias("rows_written"),
+        total(F.col("medida").isin(*dropped.values())).alias("dropped_null_key"),
+        total(F.col("medida") == invalid).alias("invalid_documents"))
+
+
 # -- entity layer ----------------------------------------------------------------------
 
 def _observe_null_keys(raw_purchases: DataFrame, raw_lines: DataFrame):
@@ -105,13 +122,14 @@ def _observe_null_keys(raw_purchases: DataFrame, raw_lines: DataFrame):
     customer_text, _ = split_code("cliente_code")
     p = raw_purchases.observe(p_obs, F.count(F.when(to_int(customer_text).isNull(), 1)).alias("cliente_id"))
     l = raw_lines.observe(l_obs, F.count(F.when(to_int("detalle_id").isNull(), 1)).alias("detalle_id"),
-                          F.count(F.when(clean_text("producto").isNull(), 1)).alias("producto"))
+                          F.count(F.when(clean_text("producto").isNull(), 1)).alias("producto"),
+                          F.count(F.when(to_int("detalle_id").isNull() | clean_text("producto").isNull(), 1)).alias("linea"))
     return p, l, p_obs, l_obs
 
 
 def _dropped(p_obs, l_obs) -> dict[str, int]:
     return {"cliente_id": int(p_obs.get["cliente_id"]), "detalle_id": int(l_obs.get["detalle_id"]),
-            "producto": int(l_obs.get["producto"])}
+            "producto": int(l_obs.get["producto"]), "linea": int(l_obs.get["linea"])}
 
 
 def silver_historical_load(wh: Warehouse, at: dt.datetime | None = None) -> LoadReport:
@@ -210,18 +228,18 @@ def plan_incremental(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF, at: dt
     raw_p, raw_l = raw or (wh.read("bronze_compras"), wh.read("bronze_detalles"))
     obs_p, obs_l, p_obs, l_obs = _observe_null_keys(raw_p, raw_l)
     stored_customers = wh.read("silver_clientes")
-    customers_src = silver.build_customers(obs_p, at)
+    customers_src = silver.build_customers(obs_p, at).checkpoint(eager=True)
     check_unambiguous(stored_customers, customers_src, ["cliente_id"], "silver_clientes")
-    customers = upsert(stored_customers, customers_src, ["cliente_id"]).checkpoint(eager=True)
+    customers = upsert(stored_customers, customers_src, ["cliente_id"])
 
     products = upsert_products_keep_keys(wh.read("silver_productos"), raw_l, at).checkpoint(eager=True)
-    lines_src = silver.clean_lines(obs_l, products, at)
+    lines_src = silver.clean_lines(obs_l, products, at).checkpoint(eager=True)
     stored_lines = wh.read("silver_detalles")
     check_unambiguous(stored_lines, lines_src, ["detalle_id"], "silver_detalles")
     lines = upsert(stored_lines, lines_src, ["detalle_id"]).checkpoint(eager=True)
 
     window_purchases = silver.clean_purchases(raw_p, at).where(in_months("periodo", window)).checkpoint(eager=True)
-    fact_source = gold.build_fact(window_purchases, lines, at)
+    fact_source = gold.build_fact(window_purchases, lines, at).checkpoint(eager=True)
     check_unambiguous(wh.read("gold_fact_compras"), fact_source, ["detalle_id"], "gold_fact_compras")
     for table, df in (("silver_clientes", customers), ("silver_productos", products),
                       ("silver_detalles", lines), ("silver_compras", window_purchases),
@@ -263,10 +281,10 @@ def merge_fact(wh: Warehouse, source: DataFrame) -> None:
     """Merge fact rows into the stored fact by line id, rewriting only touched months.
 
     Touched months are the source's months and the current months of the
-    stored rows it matches (a line can move to another month).
+    stored rows it matches (a line can move to another month). ``source`` is
+    read several times: pass a checkpointed one.
     """
     stored = wh.read("gold_fact_compras")
-    source = source.checkpoint(eager=True)
     matched_months = stored.join(source.select("detalle_id").distinct(), "detalle_id", "left_semi").select("periodo")
     touched = source.select("periodo").union(matched_months).distinct().checkpoint(eager=True)
     # Months are few (bounded by the calendar): a literal list prunes the stored partitions.
@@ -287,7 +305,7 @@ def gold_incremental_load(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
     at = _now(at)
     window = month_starts(parse_as_of(as_of), 3)
     purchases = wh.read("silver_compras").where(in_months("periodo", window))
-    source = gold.build_fact(purchases, wh.read("silver_detalles"), at)
+    source = gold.build_fact(purchases, wh.read("silver_detalles"), at).checkpoint(eager=True)
     check_unambiguous(wh.read("gold_fact_compras"), source, ["detalle_id"], "gold_fact_compras")
     merge_fact(wh, source)
 

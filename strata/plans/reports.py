@@ -19,10 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata import schemas as S
 from strata.functions import round_money, utc_date
 from strata.operators.aggregates import invoices_and_sales, order_by_period
 from strata.operators.columns import parse_as_of
 from strata.operators.keys import assign_sequential_ids
+from strata.operators.ranking import asc, desc, first_per_key
 
 STATUS_COLUMNS = [1, 2, 3, 4, 5]
 
@@ -40,12 +42,16 @@ def delivered_sales(fact: DataFrame) -> DataFrame:
 
 
 def category_rollup(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines, units and sales by category pair, by category and overall (levels 2, 1, 0)."""
-    rows = fact.select("producto_id", "unidades", "subtotal").join(
-        products.select("producto_id", "categoria", "subcategoria"), "producto_id", "left")
+    """Lines, units and sales by category pair, by category and overall (levels 2, 1, 0).
+
+    Sums per product come first, so only one row per product is joined and rolled up.
+    """
+    per = fact.groupBy("producto_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("unidades").alias("_units"),
+                                          F.sum("subtotal").alias("_sales"))
+    rows = per.join(products.select("producto_id", "categoria", "subcategoria"), "producto_id", "left")
     rolled = rows.rollup("categoria", "subcategoria").agg(
-        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("lines"),
-        F.sum("unidades").cast("long").alias("units"), round_money(F.sum("subtotal")).alias("sales"))
+        F.grouping_id().alias("_g"), F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"),
+        F.sum("_units").cast("long").alias("units"), round_money(F.sum("_sales")).alias("sales"))
     level = F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).otherwise(0).cast("int")
     return rolled.select(level.alias("level"), "categoria", "subcategoria", "lines", "units", "sales")
 
@@ -69,12 +75,36 @@ def customer_lifetime_value(fact: DataFrame) -> DataFrame:
 
 def payment_method_mix(fact: DataFrame) -> DataFrame:
     """Invoices and sales per month and payment method, with the share of the month's invoices."""
-    per = invoices_and_sales(fact, ["periodo", "metodo_pago"], invoices_name="invoices", sales_name="sales")
-    month = (fact.where(F.col("factura").isNotNull()).select("periodo", "factura").distinct()
-             .groupBy("periodo").agg(F.count(F.lit(1)).alias("_month_invoices")))
-    joined = per.join(month, per["periodo"].eqNullSafe(month["periodo"]), "left").drop(month["periodo"])
-    return joined.select("periodo", "metodo_pago", "invoices", "sales",
-                         (F.col("invoices") / F.col("_month_invoices")).alias("share"))
+    per = _mark_first(_per_invoice(fact.where(F.col("factura").isNotNull()), ["periodo", "metodo_pago"]),
+                      ["periodo", "factura"], "metodo_pago")
+    agg = per.groupBy("periodo", "metodo_pago").agg(
+        F.count("factura").alias("invoices"), round_money(F.sum("_sales")).alias("sales"), F.sum("_first").alias("_new"))
+    month = F.sum("_new").over(Window.partitionBy("periodo"))
+    return agg.select("periodo", "metodo_pago", "invoices", "sales", (F.col("invoices") / month).alias("share"))
+
+
+def seller_channel_mix(fact: DataFrame) -> DataFrame:
+    """Per month and seller: invoices per channel, their shares of all sellers' invoices, and the in-person part.
+
+    An invoice whose repeated records name two sellers counts for both, but once in the month's total.
+    """
+    per = (fact.where(F.col("periodo").isNotNull() & F.col("factura").isNotNull())
+           .select("periodo", "vendedor", "tipo_compra", "factura").distinct())
+    per = _mark_first(per, ["periodo", "tipo_compra", "factura"], "vendedor")
+    names = {"in_person": S.PRESENCIAL, "online": S.ONLINE}
+    agg = per.groupBy("periodo", "vendedor").agg(
+        *[F.count(F.when(F.col("tipo_compra") == channel, 1)).alias(name) for name, channel in names.items()],
+        *[F.sum(F.when(F.col("tipo_compra") == channel, F.col("_first"))).alias(f"_{name}") for name, channel in names.items()])
+    month = {name: F.sum(f"_{name}").over(Window.partitionBy("periodo")) for name in names}
+    return agg.select("periodo", "vendedor", *names, *[
+        F.when(month[name] > 0, F.col(name) / month[name]).alias(f"{name}_share") for name in names],
+        (F.col("in_person") / (F.col("in_person") + F.col("online"))).alias("in_person_mix"))
+
+
+def _mark_first(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Add ``_first``: 1 on one row per ``keys`` and 0 on the others, so that sums of it count distinct keys."""
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(by))
+    return rows.withColumn("_first", (nth == 1).cast("int"))
 
 
 def basket_size_distribution(fact: DataFrame) -> DataFrame:
@@ -204,6 +234,59 @@ def dormant_customers(fact: DataFrame, as_of: str | dt.date = "2025-06-30", days
     return agg.where((F.col("invoices") >= 2) & (F.datediff(ref, F.col("last_order")) > days))
 
 
+def customer_reactivation(fact: DataFrame, days: int = 90) -> DataFrame:
+    """Returns of repeat customers (two or more earlier invoices) after more than ``days`` without an order."""
+    dated = fact.where(F.col("cliente_id").isNotNull() & F.col("fecha_orden").isNotNull())
+    invoices = dated.groupBy("cliente_id", "factura").agg(F.min("fecha_orden").alias("_first"),
+                                                          F.collect_set("fecha_orden").alias("_dates"))
+    # One row per customer and order date, with the invoices first seen on it.
+    per = (invoices.select("cliente_id", "_first", F.explode("_dates").alias("return_date"))
+           .groupBy("cliente_id", "return_date").agg(F.count(F.when(F.col("_first") == F.col("return_date"), 1)).alias("_new")))
+    order = Window.partitionBy("cliente_id").orderBy("return_date")
+    rows = per.select("cliente_id", "return_date", F.lag("return_date").over(order).alias("last_order"),
+                      F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))
+    gap = F.datediff("return_date", "last_order")
+    return rows.where((gap > days) & (F.col("_earlier") >= 2)).select(
+        F.trunc("return_date", "month").alias("periodo"), "cliente_id", "return_date", "last_order", gap.alias("gap_days"))
+
+
+def overdue_orders(typed: DataFrame, as_of: str | dt.date = "2025-06-30") -> DataFrame:
+    """Sales whose promised delivery date lies before ``as_of`` and that were not shipped, as landed by then.
+
+    The record that landed last speaks for a sale.
+    """
+    ref = F.lit(parse_as_of(as_of))
+    known = typed.where(F.col("venta_id").isNotNull() & (utc_date("recibido") <= ref)).select(
+        "venta_id", "factura", "estado", "fecha_entrega", "fecha_envio", "recibido")
+    current = first_per_key(known, ["venta_id"], [desc("recibido"), desc("estado"), desc("fecha_envio"),
+                                                  desc("fecha_entrega"), asc("factura")])
+    open_ = ~F.col("estado").eqNullSafe(S.STATUS_SHIPPED) & F.col("fecha_envio").isNull()
+    return current.where(open_ & (F.col("fecha_entrega") < ref)).select(
+        "venta_id", "factura", "estado", "fecha_entrega", F.datediff(ref, "fecha_entrega").alias("days_overdue"))
+
+
+def sales_counted_once(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Reported lines and sales per month next to those with every invoice line counted once.
+
+    Both inputs are typed rows with ``recibido``. Counted once, a line has the
+    month of its invoice's last landed record and the subtotal of its own last
+    landed row. Repeats are multiplied as counts per invoice, never as rows.
+    """
+    purchases = purchases.where(F.col("factura").isNotNull()).select("factura", "periodo", "recibido")
+    lines = lines.where(F.col("factura").isNotNull()).select("factura", "detalle_id", "subtotal", "recibido")
+    value, none = F.coalesce("subtotal", F.lit(0.0)), [F.lit(0).cast("long"), F.lit(0.0)]
+    records = purchases.groupBy("factura", "periodo").agg(F.count(F.lit(1)).alias("_records"))
+    totals = lines.groupBy("factura").agg(F.count(F.lit(1)).alias("_lines"), F.sum(value).alias("_sales"))
+    reported = records.join(totals, "factura").select(
+        "periodo", F.col("_records") * F.col("_lines"), F.col("_records") * F.col("_sales"), *none)
+    once = first_per_key(lines, ["factura", "detalle_id"], [desc("recibido"), desc("subtotal")]).groupBy("factura").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(value).alias("_sales"))
+    month = first_per_key(purchases, ["factura"], [desc("recibido"), desc("periodo")])
+    net = month.join(once, "factura").select("periodo", *none, "_lines", "_sales")
+    names = ["reported_lines", "reported_sales", "net_lines", "net_sales"]
+    return reported.union(net).toDF("periodo", *names).groupBy("periodo").agg(*[F.sum(n).alias(n) for n in names])
+
+
 def lines_by_store(typed_lines_keyed: DataFrame, purchases: DataFrame) -> DataFrame:
     """Lines, units, sales and invoices per store, for lines whose invoice arrived."""
     invoices = purchases.select("factura").where(F.col("factura").isNotNull()).distinct()

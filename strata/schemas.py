@@ -83,6 +83,9 @@ INVALID_DOCUMENTS = ddl("documento STRING, recibido TIMESTAMP")
 # Latest figures of each load step: rows written per table, rows dropped for a null key.
 LOAD_LOG = ddl("fecha_carga TIMESTAMP, paso STRING, tabla STRING, medida STRING, valor BIGINT")
 
+# Dashboard tiles, one value per tile and month.
+DASHBOARD = ddl("tile STRING, periodo DATE, value DOUBLE")
+
 # Stored tables: schema and the month column they are partitioned by (or None).
 TABLES = {
     "bronze_compras": (BRONZE_COMPRAS, None),
@@ -93,6 +96,7 @@ TABLES = {
     "silver_productos": (SILVER_PRODUCTOS, None),
     "silver_detalles": (SILVER_DETALLES, None),
     "gold_fact_compras": (GOLD_FACT_COMPRAS, "periodo"),
+    "gold_tablero": (DASHBOARD, None),
     "cuarentena": (QUARANTINE, None),
     "registro_cargas": (LOAD_LOG, None),
 }
