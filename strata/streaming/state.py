@@ -4,16 +4,20 @@ Keyed state lives in Spark's state store where an operator exists for it
 (the purchase-line join, de-duplication); results are merged with
 ``foreachBatch`` into stored tables, rewriting only the partitions a batch
 touches (order months, landing days or key buckets) in a way a replayed
-batch cannot apply twice. Progress is kept in each query's checkpoint, so a
+batch cannot apply twice. New partitions are put aside whole before any old
+one is replaced, so a stop half way loses nothing. Progress is kept in each query's checkpoint, so a
 restart neither loses nor repeats batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata import schemas as S
 from strata.functions import clean_code, clean_text, line_subtotal, month_start, parse_date, to_double, to_int, utc_date
@@ -22,7 +26,7 @@ from strata.operators.ranking import asc, first_per_key
 from strata.plans import silver
 from strata.plans.bronze import lines_as_landed
 from strata.sources.documents import parse_documents
-from strata.sinks.warehouse import path_exists
+from strata.sinks.warehouse import file_system, hadoop_path, path_exists
 
 BUCKETS = 64
 
@@ -40,6 +44,25 @@ def _read_if_exists(spark, path: str, schema: StructType | None = None) -> DataF
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def _replace_partitions(spark: SparkSession, path: str, by: str, batch_id: int, next_state: Callable[[], DataFrame]) -> None:
+    """Replace the partitions (``by``) of the table at ``path`` that ``next_state()`` has rows for.
+
+    If the batch was stopped while it replaced them, its rows still lie aside
+    and are written again, without looking at the half-replaced table.
+    """
+    tries = (f"{path}_pending/{batch_id}-{n}" for n in count())
+    aside = next(p for p in tries if not path_exists(spark, p) or path_exists(spark, f"{p}/_SUCCESS"))
+    made = not path_exists(spark, aside)
+    if made:
+        next_state().write.parquet(aside)
+    (spark.read.parquet(aside).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).parquet(path))
+    if made:
+        # The mark of completeness goes first: rows that are only partly deleted must not be written again.
+        for part in (f"{aside}/_SUCCESS", aside):
+            file_system(spark, part).delete(hadoop_path(spark, part), True)
+
+
 def _purchase_keys(in_person: DataFrame, online: DataFrame) -> DataFrame:
     """(kind, factura, periodo, subtotal) rows for purchase records of both channels."""
     person = snake_case_columns(in_person).select(
@@ -86,13 +109,17 @@ def _merge_month_deltas(delta: DataFrame, table_path: str, batch_id: int, value_
     of the last batch applied to it, so a batch replayed after a restart is
     not added twice.
     """
+    _replace_partitions(delta.sparkSession, table_path, "periodo", batch_id,
+                        lambda: _next_months(delta, table_path, batch_id, value_cols))
+
+
+def _next_months(delta: DataFrame, table_path: str, batch_id: int, value_cols: list[str]) -> DataFrame:
     spark = delta.sparkSession
     delta = delta.checkpoint(eager=True)
     # One row per month present in the batch.
     months = [r[0] for r in delta.select("periodo").collect()]
-    if not months:
-        return
-    current = _read_if_exists(spark, table_path)
+    stored = StructType([*delta.schema.fields, StructField("last_batch", LongType())])
+    current = _read_if_exists(spark, table_path, stored) if months else None
     if current is not None:
         in_batch = F.col("periodo").isin([F.lit(m) for m in months if m is not None])
         if None in months:
@@ -107,8 +134,7 @@ def _merge_month_deltas(delta: DataFrame, table_path: str, batch_id: int, value_
                                              .alias("last_batch"))
     else:
         merged = delta.withColumn("last_batch", F.lit(batch_id).cast("long"))
-    (merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("periodo").parquet(table_path))
+    return merged
 
 
 def monthly_sales_totals(pairs: DataFrame, sales_path: str, checkpoint: str,
@@ -161,6 +187,10 @@ def dedupe_lines(lines: DataFrame, output_path: str, quarantine_path: str, check
         spark = batch.sparkSession
         (batch.where(F.col("_id").isNull()).drop("_id").write.mode("overwrite")
          .parquet(f"{quarantine_path}/batch={batch_id}"))
+        _replace_partitions(spark, output_path, "landing_day", batch_id, lambda: next_days(batch))
+
+    def next_days(batch: DataFrame) -> DataFrame:
+        spark = batch.sparkSession
         rows = (batch.where(F.col("_id").isNotNull())
                 .select(F.col("_id").alias("detalle_id"), *[c for c in cols if c != "detalle_id"])
                 .withColumn("landing_day", utc_date("recibido")))
@@ -169,7 +199,7 @@ def dedupe_lines(lines: DataFrame, output_path: str, quarantine_path: str, check
         best_new = first_per_key(rows, ["detalle_id"], order).checkpoint(eager=True)
         bounds = best_new.agg(F.min("landing_day"), F.max("landing_day")).first()
         if bounds[0] is None:
-            return
+            return best_new
         low = F.date_sub(F.lit(bounds[0]), repeat_window_days)
         stored = _read_if_exists(spark, output_path, best_new.schema)
         if stored is None:
@@ -179,11 +209,8 @@ def dedupe_lines(lines: DataFrame, output_path: str, quarantine_path: str, check
             recent = stored.where(F.col("landing_day") >= low).select(*best_new.columns)
             merged = first_per_key(recent.unionByName(best_new), ["detalle_id"], order)
             days = recent.select("landing_day").unionByName(best_new.select("landing_day")).distinct()
-        merged = merged.checkpoint(eager=True)
         # Every day in ``days`` is rewritten with its winners only.
-        out = merged.join(days, "landing_day", "left_semi")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("landing_day").parquet(output_path))
+        return merged.join(days, "landing_day", "left_semi")
 
     return _start(typed, checkpoint, write_batch, available_now)
 
@@ -208,6 +235,9 @@ def customer_latest(in_person: DataFrame, online: DataFrame, output_path: str, c
             "tipo_documento"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _replace_partitions(batch.sparkSession, output_path, "bucket", batch_id, lambda: next_buckets(batch))
+
+    def next_buckets(batch: DataFrame) -> DataFrame:
         spark = batch.sparkSession
         raw = batch.select(*fields, F.lit("x").alias("tipo_compra"), F.lit(None).cast("string").alias("factura"),
                            *[F.lit(None).cast("string").alias(c) for c in
@@ -225,8 +255,7 @@ def customer_latest(in_person: DataFrame, online: DataFrame, output_path: str, c
             old = stored.join(buckets, "bucket", "left_semi").select(*best_new.columns)
             merged = first_per_key(old.withColumn("_old", F.lit(0)).unionByName(best_new.withColumn("_old", F.lit(1))),
                                    ["cliente_id"], [*order, asc("_old")]).drop("_old")
-        (merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(output_path))
+        return merged
 
     return _start(stacked, checkpoint, write_batch, available_now)
 

@@ -53,3 +53,47 @@ def test_dedupe_keeps_first_copy_and_quarantines_missing_ids(spark):
     got = {r["detalle_id"]: r["factura"] for r in spark.read.parquet(out).collect()}
     assert got == {1: "A", 2: "F-1"}
     assert spark.read.parquet(bad).count() == 1
+
+
+def test_stopped_replacement_is_finished_from_the_rows_put_aside(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="strata-replace-"), "table")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "id int, part string")
+    rows.where("id = 3").write.partitionBy("part").parquet(path)  # the table as a stopped replacement left it
+    rows.write.parquet(f"{path}_pending/7-0")
+
+    def fails():
+        raise AssertionError("the half-replaced table was read")
+
+    state._replace_partitions(spark, path, "part", 7, fails)
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+    state._replace_partitions(spark, path, "part", 8, lambda: rows.where("id = 2"))
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+    assert not os.path.exists(f"{path}_pending/8-0")
+
+
+def test_landing_days_are_published_once_complete(spark):
+    # Made-up landings: lines run two days ahead of the purchases.
+    root = tempfile.mkdtemp(prefix="strata-days-")
+    schemas = {"p": "fecha_orden string, recibido timestamp", "o": "documento string, recibido timestamp", "l": LINE_SCHEMA}
+
+    def run():
+        streams = [spark.readStream.schema(spark.createDataFrame([], s).schema).option("recursiveFileLookup", "true")
+                   .parquet(os.path.join(root, name)) for name, s in schemas.items()]
+        landing.landing_day_totals(*streams, f"{root}/days", f"{root}/ckpt").awaitTermination()
+        days = spark.read.schema("landing_day date, purchases long, lines long, late_purchases long").parquet(f"{root}/days") \
+            if os.path.exists(f"{root}/days") else None
+        return [] if days is None else sorted((r[0].day, *r[1:]) for r in days.select(
+            "landing_day", "purchases", "lines", "late_purchases").collect())
+
+    def land(name, part, rows):
+        spark.createDataFrame(rows, schemas[name]).write.parquet(os.path.join(root, name, part))
+
+    day = lambda n: dt.datetime(2025, 6, n, 12)
+    land("p", "1", [("2025-05-01", day(1))])
+    land("o", "1", [('{"FechaOrden":"2025-06-01"}', day(1))])
+    land("l", "1", [_line("1", 1), _line("2", 4)])
+    assert run() == []
+    land("p", "2", [("2025-06-01", day(2))])
+    for name, schema in schemas.items():
+        landing.end_marker(spark, spark.createDataFrame([], schema).schema, day(4)).write.parquet(os.path.join(root, name, "end"))
+    assert run() == [(1, 2, 1, 1), (2, 1, 0, 0), (4, 0, 1, 0)]
