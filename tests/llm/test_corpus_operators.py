@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 import re
 import zlib
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from strata.llm import (mixing, near_duplicates, neighbours, packing, private_data, quality, repeats, shards, token_counts,
                         token_tables)
-from strata.llm.storage import new_folder
+from strata.llm.storage import discard, new_folder, stored
 from strata.llm.tokens import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part int, number long, size string, node long"
@@ -265,3 +266,12 @@ def test_empty_tables(docs, spark):
                    shards.shard_documents(none, layout, layout), token_counts.count_tokens(token_counts.flat_blocks(none, tokenizer)),
                    neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True))):
         assert result.count() == 0
+
+
+def test_only_own_tables_are_discarded(spark, scratch):
+    given = os.path.join(scratch, "given-table")
+    spark.range(3).write.parquet(given)
+    own = stored(spark.range(3), "own")
+    folder = own.inputFiles()[0].rsplit("/", 1)[0].removeprefix("file:")
+    discard(own, spark.read.parquet(given))
+    assert not os.path.exists(folder) and spark.read.parquet(given).count() == 3
