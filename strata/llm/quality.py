@@ -2,9 +2,9 @@
 
 Rules on a document's own words come first. Then boilerplate goes: lines that
 stand in many different documents of one host are removed, and documents that
-mostly consist of such lines are rejected. Copies of a document count as one
-document, so that copying alone makes no line boilerplate; finding copies is
-the work of :mod:`strata.llm.near_duplicates`.
+mostly consist of such lines are rejected. A group of near duplicates, as found
+by :mod:`strata.llm.near_duplicates`, counts as one document, so that copying
+alone makes no line boilerplate.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
+from strata.llm.near_duplicates import near_duplicate_groups
+from strata.llm.storage import discard, stored
 from strata.llm.words import shingles, word_hashes
 
 MIN_WORDS = 50
@@ -48,19 +49,19 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = MIN_
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.cast("binary").alias("text"),
                        F.coalesce(F.concat(F.lit("h"), F.col(host).cast("string")), F.lit("")).alias("host"),
                        F.xxhash64("doc_id", text).alias("row_key"))
-    counted = stored(rows.mapInArrow(_count, f"doc_id long, row_key long, host string, {COUNTS}, sketch long, "
+    counted = stored(rows.mapInArrow(_count, f"doc_id long, row_key long, host string, {COUNTS}, words_key long, "
                                              "lines array<struct<hash: long, line: int, words: int>>"), "line-counts",
                      compression="zstd")
-    lines = counted.select("row_key", "host", "sketch", F.explode("lines").alias("l")).select("row_key", "host", "sketch", "l.*")
-    # First per sketch, then per line: copies share a sketch and count once, and no task sees all rows of a frequent line.
-    frequent = (lines.groupBy("host", "hash", "sketch").agg(F.count("*").alias("n"))
-                .groupBy("host", "hash").agg(F.count("*").alias("documents"), F.sum("n").alias("rows"))
-                .where((F.col("documents") >= line_documents) & (F.col("documents") * 2 > F.col("rows")))
-                .select("host", "hash"))
-    removed = (lines.join(frequent, ["host", "hash"]).groupBy("row_key")
+    lines = counted.select("row_key", "host", "words_key", F.explode("lines").alias("l")).select("row_key", "host", "words_key", "l.*")
+    # First per text, then per line: no task sees all rows of a frequent line.
+    common = stored(_often(lines, "words_key", line_documents), "common-lines")
+    groups = _copies(rows, lines.join(common.select("hash").distinct(), "hash", "left_semi"))
+    found = lines.drop("words_key").join(common, ["host", "hash"])
+    frequent = stored(_often(found.join(groups, "row_key"), "group", line_documents), "frequent-lines")
+    removed = (found.join(frequent, ["host", "hash"]).groupBy("row_key")
                .agg(F.collect_set(F.struct("line", "words")).alias("removed")))
     words = F.coalesce(F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["words"]), F.lit(0))
-    judged = counted.drop("lines", "sketch", "host").join(removed, "row_key", "left").withColumns({
+    judged = counted.drop("lines", "words_key", "host").join(removed, "row_key", "left").withColumns({
         "base_failed": (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words")),
         "removed_words": words, "removed_lines": F.coalesce(F.col("removed.line"), F.array().cast("array<int>"))})
     kept = ~F.col("base_failed") & (F.col("removed_words") <= max_removed * F.col("n_words"))
@@ -89,6 +90,22 @@ def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("row_key")
 
 
+def _often(lines: DataFrame, document: str, least: int) -> DataFrame:
+    """The lines of each host that stand in at least ``least`` documents, told apart by the column ``document``."""
+    return (lines.select("host", "hash", document).distinct().groupBy("host", "hash").agg(F.count("*").alias("documents"))
+            .where(F.col("documents") >= least).select("host", "hash"))
+
+
+def _copies(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The near-duplicate ``group`` of each row that holds one of ``lines``; only these rows are compared."""
+    texts = stored(rows.join(lines.select("row_key").distinct(), "row_key", "left_semi")
+                   .select(F.col("row_key").alias("doc_id"), F.col("text").cast("string").alias("text")), "line-texts", compression="zstd")
+    groups = stored(near_duplicate_groups(texts).select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+                    .distinct(), "line-groups")
+    discard(texts)
+    return groups
+
+
 def _count(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         found = [_measure(text.as_py() or b"") for text in batch["text"]]
@@ -97,11 +114,11 @@ def _count(batches: Iterator[pa.RecordBatch]):
         kind = pa.list_(pa.struct([("hash", pa.int64()), ("line", pa.int32()), ("words", pa.int32())]))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["row_key"], batch["host"], *columns, pa.array(lines, kind)],
-            ["doc_id", "row_key", "host", *[c.split()[0] for c in COUNTS.split(", ")], "sketch", "lines"])
+            ["doc_id", "row_key", "host", *[c.split()[0] for c in COUNTS.split(", ")], "words_key", "lines"])
 
 
 def _measure(text: bytes) -> tuple[tuple[int, ...], list[tuple[int, int, int]]]:
-    """The counts of a text with its sketch, and its distinct longer lines."""
+    """The counts of a text with a key of its words, and its distinct longer lines."""
     words = word_hashes(text)
     windows = shingles(words, 3)
     _, where, times = np.unique(windows, return_inverse=True, return_counts=True)
@@ -109,7 +126,7 @@ def _measure(text: bytes) -> tuple[tuple[int, ...], list[tuple[int, int, int]]]:
     repeated = np.zeros(len(words), bool)
     for i in range(3):
         repeated[starts + i] = True
-    sketch = int(windows.min().view(np.int64)) if len(windows) else len(words)
+    words_key = xxhash.xxh3_64_intdigest(words.tobytes()) - 2**63
     seen, n_dup, lines = set(), 0, {}
     for i, line in enumerate(text.split(b"\n")):
         parts = line.split()
@@ -121,5 +138,5 @@ def _measure(text: bytes) -> tuple[tuple[int, ...], list[tuple[int, int, int]]]:
             hashed = xxhash.xxh3_64_intdigest(b" ".join(parts).lower().translate(DIGITS)) - 2**63
             lines[hashed, i] = len(parts)
     letters = text.translate(None, SPACES + CONTINUED)
-    counts = (len(words), len(letters), len(text) - len(text.translate(None, SYMBOLS)), n_dup, int(repeated.sum()), sketch)
+    counts = (len(words), len(letters), len(text) - len(text.translate(None, SYMBOLS)), n_dup, int(repeated.sum()), words_key)
     return counts, [(h, i, n) for (h, i), n in lines.items()]

@@ -171,6 +171,23 @@ def test_quality_rules_keep_copies_and_cut_boilerplate(spark):
     assert all(notice not in r.text for r in cleaned.collect()) and cleaned.count() == 27
 
 
+def test_boilerplate_is_found_however_much_of_a_page_it_fills(spark):
+    """All pages are made up for this test."""
+    rng = random.Random(7)
+    line = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(20))
+    block, notice, article = [line() for _ in range(9)], line(), [line() for _ in range(20)]
+    rows = [(i, "\n".join([*block, line()]), "mostly boilerplate") for i in range(30)]
+    rows += [(100 + i, "\n".join([notice, *[line() for _ in range(8)], notice]), "header and footer") for i in range(30)]
+    for i in range(30):  # near copies: one word of the article differs
+        words = article[i % 20].split()
+        words[i % 7] = f"changed{'abcdefghijklmnopqrstuvwxyzABCD'[i]}"
+        rows.append((200 + i, "\n".join([*article[:i % 20], " ".join(words), *article[i % 20 + 1:]]), "near copies"))
+    verdicts = {r.doc_id: r for r in quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(sorted(verdicts[i].removed_lines) == list(range(9)) and not verdicts[i].kept for i in range(30))
+    assert all(sorted(verdicts[i].removed_lines) == [0, 9] and verdicts[i].kept for i in range(100, 130))
+    assert all(not verdicts[i].removed_lines and verdicts[i].kept for i in range(200, 230))
+
+
 def test_quality_counts_match_brute_force(docs, texts):
     for r in quality.judge_documents(docs).collect():
         text = texts[r.doc_id] or ""
