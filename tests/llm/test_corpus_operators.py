@@ -253,6 +253,20 @@ def test_private_data_next_to_each_other(spark):
     assert redacted[len(rows)] == "call <PHONE> <CARD> now" and redacted[len(rows) + 2] is None
 
 
+def test_private_data_in_other_forms(spark):
+    """All addresses and numbers are made up for this test."""
+    rng = random.Random(8)
+    phone = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    rows = [f"some words +1 {phone()} more words from 19{i % 90 + 10}-04-{i % 18 + 10} on" for i in range(200)]
+    rows += [f"some words u{i}.x@mail{i}.example.com more words" for i in range(200)]
+    rows += [f"some words {phone()} more words" for _ in range(100)] + [f"some words v{i}.y(at)mail{i}.example.com more words" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    redacted = {r.doc_id: r.text for r in private_data.redact_documents(docs).collect()}
+    assert all(redacted[i] == re.sub(r"\+.*\d{4} more", "<PHONE> more", rows[i]) for i in range(200))
+    assert {redacted[i] for i in range(400, 500)} == {"some words <PHONE> more words"}
+    assert {redacted[i] for i in range(200, 400)} | {redacted[i] for i in range(500, 600)} == {"some words <EMAIL> more words"}
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((700, 16)).astype(np.float32)
