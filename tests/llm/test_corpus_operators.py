@@ -267,6 +267,16 @@ def test_private_data_in_other_forms(spark):
     assert {redacted[i] for i in range(200, 400)} | {redacted[i] for i in range(500, 600)} == {"some words <EMAIL> more words"}
 
 
+def test_frequent_number_does_not_crowd_out_others(spark):
+    """All numbers are made up for this test."""
+    rng = random.Random(9)
+    rows = ["some words 10.20.30.40 more words"] * 3000
+    rows += [f"some words +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} more words" for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    judge = private_data.learn_judge(docs, sample=400)
+    assert judge is not None and np.isfinite(judge.thresholds[1]) and np.isfinite(judge.thresholds[3])
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((700, 16)).astype(np.float32)
