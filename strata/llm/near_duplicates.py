@@ -36,7 +36,7 @@ def shingle_set(text: bytes, n: int = WORDS) -> np.ndarray:
     return np.unique(shingles(words, min(n, len(words)))) if len(words) else words
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, sketch: int = SKETCH) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` and ``kept``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Two
@@ -45,10 +45,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     ``component_id`` is the smallest id that links lead to, and the document
     with that id is ``kept``. Null and empty texts have no shingles and no
     links. Rows that repeat an id share its fate; null ids count as -1.
+    Linked documents are found if they share half of their ``sketch`` values: a
+    lower ``similarity`` needs more values for the same certainty.
     """
     doc, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.col("text").cast("string")
     rows = docs.select(doc.alias("doc_id"), text.cast("binary").alias("text"))
-    sketched = stored(rows.mapInArrow(_sketch, "doc_id long, n_shingles long, class long, sketch array<long>"), "sketches",
+    sketched = stored(rows.mapInArrow(lambda batches: _sketch(batches, sketch), "doc_id long, n_shingles long, class long, sketch array<long>"), "sketches",
                       compression="zstd")
     # Documents with equal sets form one class; only its first document is compared with others.
     classes = stored(sketched.where("n_shingles > 0").groupBy("class").agg(
@@ -57,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     members = _families(classes)
     # A merge join at every size: the members of a large corpus are no table to broadcast.
     texts = members.hint("merge").join(rows.withColumnRenamed("doc_id", "first"), "first").repartition("family", "block").sortWithinPartitions("family", "block")
-    links = stored(texts.mapInArrow(lambda batches: _compare(batches, similarity), "a long, b long"), "links")
+    links = stored(texts.mapInArrow(lambda batches: _compare(batches, similarity, sketch), "a long, b long"), "links")
     linked = connected_components(links)
     labels = classes.join(linked, F.col("class") == F.col("node"), "left").select(
         "class", "first", F.coalesce("component", "class").alias("component"))
@@ -91,7 +93,7 @@ def _families(classes: DataFrame) -> DataFrame:
             .select("family", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("block"), "class", "first"))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]):
+def _sketch(batches: Iterator[pa.RecordBatch], sketch: int):
     for batch in batches:
         sizes, names, sketches = [], [], []
         for text in batch["text"]:
@@ -99,33 +101,33 @@ def _sketch(batches: Iterator[pa.RecordBatch]):
             sizes.append(len(found))
             # the set's name: equal for equal sets
             names.append(int((found * (found >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)))
-            sketches.append(found[:SKETCH].view(np.int64))
+            sketches.append(found[:sketch].view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "class", "sketch"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], similarity: float):
+def _compare(batches: Iterator[pa.RecordBatch], similarity: float, sketch: int):
     """Links between the classes of each block of a family; the rows of a block follow each other."""
     block, held = None, {}
     for batch in batches:
         for *key, name, text in zip(*(batch[c].to_pylist() for c in ("family", "block", "class")), batch["text"]):
             if key != block:
-                yield from _links(held, similarity)
+                yield from _links(held, similarity, sketch)
                 block, held = key, {}
             if name not in held:
                 held[name] = shingle_set(text.as_py() or b"")
-    yield from _links(held, similarity)
+    yield from _links(held, similarity, sketch)
 
 
-def _links(sets: dict[int, np.ndarray], similarity: float):
+def _links(sets: dict[int, np.ndarray], similarity: float, sketch: int):
     """Enough confirmed links to connect what is connected among some shingle sets."""
     if len(sets) < 2:
         return
     names, found = list(sets), list(sets.values())
     sizes = np.array([len(s) for s in found])
-    values, at = np.unique(np.concatenate([s[:SKETCH] for s in found]), return_inverse=True)
-    owner = np.repeat(np.arange(len(found)), np.minimum(sizes, SKETCH))
+    values, at = np.unique(np.concatenate([s[:sketch] for s in found]), return_inverse=True)
+    owner = np.repeat(np.arange(len(found)), np.minimum(sizes, sketch))
     common = np.flatnonzero(np.bincount(at) > 1)  # values of one sketch alone add nothing
     column = np.full(len(values), -1)
     column[common] = np.arange(len(common))
@@ -134,7 +136,7 @@ def _links(sets: dict[int, np.ndarray], similarity: float):
     table[owner[inside], column[at[inside]]] = 1
     shared = np.triu(table @ table.T, 1)
     a, b = np.nonzero(shared)
-    least = np.minimum(np.minimum(sizes[a], sizes[b]), SKETCH)
+    least = np.minimum(np.minimum(sizes[a], sizes[b]), sketch)
     likely = (shared[a, b] * 2 >= least) & (np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b]) - 1e-9)
     order = np.argsort(-shared[a, b][likely] / least[likely], kind="stable")
     root, links = np.arange(len(found)), []
@@ -149,10 +151,10 @@ def _links(sets: dict[int, np.ndarray], similarity: float):
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
 
-def keep_first_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def keep_first_copies(docs: DataFrame, similarity: float = SIMILARITY, sketch: int = SKETCH) -> DataFrame:
     """The documents of ``docs`` without near duplicates: of each group only the one with the smallest id stays."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-    dropped = near_duplicate_groups(docs, similarity).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct().hint("merge")
+    dropped = near_duplicate_groups(docs, similarity, sketch).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct().hint("merge")
     return docs.join(dropped, doc == F.col("dropped_id"), "left_anti")
 
 

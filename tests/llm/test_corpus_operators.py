@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from strata.llm import (mixing, near_duplicates, neighbours, packing, private_data, quality, repeats, shards, token_counts,
                         token_tables)
 from strata.llm.storage import discard, new_folder, stored
@@ -217,6 +218,17 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_duplicates.keep_first_copies(docs).count() == len(set(root.values()))
 
 
+def test_corpus_keeps_one_of_documents_that_are_four_fifths_alike(spark):
+    rng = random.Random(11)
+    words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    rows = []
+    for i in range(40):  # 86 of 106 shingles in common
+        shared = words(90)
+        rows += [(i, " ".join(shared + words(10))), (100 + i, " ".join(shared + words(10)))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id for r in kept} == set(range(40))
+
+
 def test_repeats_match_brute_force(docs, texts):
     first: dict[bytes, int] = {}
     data = {i: (t or "").encode() for i, t in texts.items()}
