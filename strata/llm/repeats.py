@@ -1,11 +1,11 @@
-"""Remove passages that repeat across documents, found through merged Burrows-Wheeler transforms.
+"""Remove passages that repeat across documents, found through Burrows-Wheeler transforms.
 
 Texts are dealt so that equal 50-byte strings meet: each string goes with its
 smallest 32-byte gram under a hash, its anchor, and only anchors found in
 several places are looked into. A task builds the transforms of several shards
-of strings and merges them: it refines how their rows interleave by one
-character per round, until rows with the same first 50 bytes form intervals. No
-round sorts suffixes again. The smallest document in an interval keeps the string.
+of strings and radix-sorts the suffixes of all shards together, by one character
+per round, until those with the same first 50 bytes form intervals. The smallest
+document in an interval keeps the string.
 
 Documents travel in chunks, and each chunk sends an anchor or string once,
 however many of its documents hold it.
@@ -238,7 +238,7 @@ def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A shard's Burrows-Wheeler transform: the character before each suffix, in suffix order, and the suffix's place.
 
     Every string ends in a 0 that sorts before all bytes. Suffixes are ordered
-    by their first 14 characters; the merge settles the rest.
+    by their first 14 characters; :func:`first_holders` sorts them anew by 50.
     """
     text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint16) + 1
     ends = np.cumsum([len(s) + 1 for s in strings]) - 1
@@ -263,8 +263,8 @@ def first_holders(strings: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     before[rows] = np.concatenate([characters for characters, _ in parts])
     interval = np.zeros(len(rows), np.int32)
     for _ in range(LENGTH):
-        # Every suffix grows by the character before it and moves to where it then belongs; so the shards' rows interleave
-        # by one character more. Suffixes that no other equals so far stay alone and need no more rounds.
+        # Every suffix grows by the character before it and moves to where it then belongs. Suffixes that no other equals
+        # so far stay alone and need no more rounds.
         characters = before[rows]
         move = np.argsort(characters, kind="stable")
         move = move[np.count_nonzero(characters == 0):]  # a string's start has nothing before it
