@@ -86,10 +86,11 @@ def month_starts(as_of: str | dt.date, months: int = 3) -> list[dt.date]:
     return out
 
 
-def in_months(col: str | Column, starts: Iterable[dt.date]) -> Column:
-    """``col IN (<literal dates>)``: literal so that partition pruning applies."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isin([F.lit(s) for s in starts])
+def in_months(col: str | Column, starts: Iterable[dt.date | None]) -> Column:
+    """``col IN (<literal dates>)``, or null if ``None`` is among them: literal so that partition pruning applies."""
+    c, starts = F.col(col) if isinstance(col, str) else col, list(starts)
+    listed = c.isin([F.lit(s) for s in starts if s is not None])
+    return c.isNull() | listed if None in starts else listed
 
 
 def trailing_months(df: DataFrame, col: str, as_of: str | dt.date, months: int = 3) -> DataFrame:

@@ -468,6 +468,24 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("gold_tablero")
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of each customer with its dates and return the stored table."""
+    wh = warehouse(spark, folder, "customer_history")
+    wh.reload("silver_historial_clientes", silver.customer_history(_raw(spark, folder)[0]))
+    return wh.read("silver_historial_clientes")
+
+
+def sales_by_type_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales by the customer type and document type valid when each order was placed."""
+    return reports.sales_by_type_at_order(sales_rows(spark, folder), silver.customer_history(_raw(spark, folder)[0]))
+
+
+def product_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that differ from another one only in case, spacing or Unicode form, with the main one of each group."""
+    _, _, products, _, lines = _entities(spark, folder)
+    return quality.product_spelling_groups(products, lines)
+
+
 def trailing_month_window(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases of the reference date's month and the two months before it."""
     from strata.operators.columns import trailing_months

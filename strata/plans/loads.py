@@ -1,5 +1,8 @@
 """Whole loads: raw refresh, entity layer and sales fact, full or incremental.
 
+Each load is one step: its tables are kept together, a load that stops half way
+changes none, and the last one can be undone.
+
 A full (``historico``) load rebuilds every table from the raw tables. An
 incremental load upserts customers, products and lines from all raw rows,
 replaces the purchases of the three months ending at ``as_of``, and merges
@@ -12,9 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas as S
@@ -65,17 +70,27 @@ def table_counts(named: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def one_load(step: Callable) -> Callable:
+    """Make all writes of ``step``, whose first argument is the warehouse, part of one load."""
+    @wraps(step)
+    def run(wh: Warehouse, *args, **kwargs):
+        with wh.load():
+            return step(wh, *args, **kwargs)
+
+    return run
+
+
 def _now(at: dt.datetime | None) -> dt.datetime:
     return at if at is not None else dt.datetime.now(dt.timezone.utc)
 
 
 # -- raw layer -------------------------------------------------------------------------
 
+@one_load
 def bronze_refresh(wh: Warehouse, sources: RawSources, at: dt.datetime | None = None) -> LoadReport:
     """Land both raw tables in full with one load time; invalid documents go to quarantine."""
     at = _now(at)
     purchases, lines, invalid = bronze.ingest(sources, at)
-    wh.create_tables()
     counts = {"bronze_compras": wh.refresh("bronze_compras", purchases),
               "bronze_detalles": wh.refresh("bronze_detalles", lines)}
     report = LoadReport(counts, {"documentos_invalidos": wh.refresh("bronze_documentos_invalidos", invalid)})
@@ -132,10 +147,10 @@ def _dropped(p_obs, l_obs) -> dict[str, int]:
             "producto": int(l_obs.get["producto"]), "linea": int(l_obs.get["linea"])}
 
 
+@one_load
 def silver_historical_load(wh: Warehouse, at: dt.datetime | None = None) -> LoadReport:
     """Rebuild the four entity tables from the raw tables (products before lines)."""
     at = _now(at)
-    wh.create_tables()
     raw_p, raw_l = wh.read("bronze_compras"), wh.read("bronze_detalles")
     obs_p, obs_l, p_obs, l_obs = _observe_null_keys(raw_p, raw_l)
     customers = silver.build_customers(obs_p, at)
@@ -256,10 +271,10 @@ def silver_incremental_apply(wh: Warehouse, plan: IncrementalPlan) -> None:
     wh.replace_partitions("silver_compras", plan.window_purchases, plan.window)
 
 
+@one_load
 def silver_incremental_load(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
                             at: dt.datetime | None = None) -> LoadReport:
     """Upsert customers, products and lines; replace the window's purchases."""
-    wh.create_tables()
     at = _now(at)
     plan = plan_incremental(wh, as_of, at)
     silver_incremental_apply(wh, plan)
@@ -268,8 +283,54 @@ def silver_incremental_load(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
     return report
 
 
+def _rows_by(df: DataFrame, by: Column | str) -> dict:
+    """Row counts by month or day: a few rows, bounded by the calendar."""
+    return {r[0]: r[1] for r in df.groupBy(by).count().collect()}
+
+
+def _grown(before: dict, after: dict) -> list:
+    return [month for month, rows in after.items() if rows > before.get(month, 0)]
+
+
+@one_load
+def backfill_late_rows(wh: Warehouse, sources: RawSources, at: dt.datetime | None = None) -> list[dt.date | None]:
+    """Bring every table up to date with all landed rows, however late, and return the months of the fact that gained rows.
+
+    Only these months of the fact, and those of the purchases that gained rows, are written. Which they are follows
+    from row counts per invoice, before purchases and lines are joined. Products keep their keys; repeated line ids
+    are stored as they come. If nothing has landed since the last load, nothing is written.
+    """
+    at, day = _now(at), F.to_date("recibido")
+    landed = _rows_by(sources.in_person, day), _rows_by(sources.online, day), _rows_by(sources.lines, day)
+    stored = wh.read("bronze_compras")
+    online = stored.where(F.col("tipo_compra") == S.ONLINE).select("recibido").unionAll(
+        wh.read("bronze_documentos_invalidos").select("recibido"))
+    if landed == (_rows_by(stored.where(F.col("tipo_compra") == S.PRESENCIAL), day), _rows_by(online, day),
+                  _rows_by(wh.read("bronze_detalles"), day)):
+        return []
+    bronze_refresh(wh, sources, at)
+    raw_purchases, raw_lines = wh.read("bronze_compras"), wh.read("bronze_detalles")
+    wh.reload("silver_clientes", silver.build_customers(raw_purchases, at))
+    wh.merge("silver_productos", upsert_products_keep_keys(wh.read("silver_productos"), raw_lines, at))
+    wh.reload("silver_detalles", silver.clean_lines(raw_lines, wh.read("silver_productos"), at))
+    purchases = silver.clean_purchases(raw_purchases, at)
+    wh.replace_partitions("silver_compras", purchases, _grown(
+        _rows_by(wh.read("silver_compras"), "periodo"), _rows_by(purchases, "periodo")))
+
+    purchases, lines = wh.read("silver_compras"), wh.read("silver_detalles")
+    per_invoice = purchases.groupBy("factura", "periodo").agg(F.count("*").alias("purchases")).join(
+        lines.groupBy("factura").agg(F.count("*").alias("lines")), "factura")
+    full = {r[0]: r[1] for r in per_invoice.groupBy("periodo").agg(F.sum(F.col("purchases") * F.col("lines"))).collect()}
+    months = _grown(_rows_by(wh.read("gold_fact_compras"), "periodo"), full)
+    wh.replace_partitions("gold_fact_compras", gold.build_fact(purchases.where(in_months("periodo", months)), lines, at), months)
+    publish_views(wh)
+    record(wh, "backfill", LoadReport({t: wh.row_count(t) for t in [*SILVER_TABLES, "gold_fact_compras"]}), at)
+    return months
+
+
 # -- publishing layer ------------------------------------------------------------------
 
+@one_load
 def gold_historical_load(wh: Warehouse, at: dt.datetime | None = None) -> None:
     """Rebuild the sales fact from the stored purchases and lines."""
     at = _now(at)
@@ -299,6 +360,7 @@ def merge_fact(wh: Warehouse, source: DataFrame) -> None:
     wh.merge("gold_fact_compras", merged, touched=touched)
 
 
+@one_load
 def gold_incremental_load(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF,
                           at: dt.datetime | None = None) -> None:
     """Merge the window's facts (window purchases joined to all lines) into the stored fact."""
@@ -318,6 +380,7 @@ def publish_views(wh: Warehouse) -> None:
 
 # -- whole loads -------------------------------------------------------------------------
 
+@one_load
 def historical_load(wh: Warehouse, sources: RawSources, at: dt.datetime | None = None) -> DataFrame:
     """Raw refresh, entity rebuild, fact rebuild and views; returns the monthly report."""
     at = _now(at)
@@ -328,6 +391,7 @@ def historical_load(wh: Warehouse, sources: RawSources, at: dt.datetime | None =
     return gold.monthly_sales(wh.read("gold_fact_compras"))
 
 
+@one_load
 def incremental_load(wh: Warehouse, sources: RawSources, as_of: str | dt.date = DEFAULT_AS_OF,
                      at: dt.datetime | None = None) -> DataFrame:
     """Raw refresh, then entity upserts and window fact merge; returns the monthly report.
@@ -336,7 +400,6 @@ def incremental_load(wh: Warehouse, sources: RawSources, as_of: str | dt.date =
     raw ones included, is written: a refused load changes nothing.
     """
     at = _now(at)
-    wh.create_tables()
     purchases, lines, _ = bronze.ingest(sources, at)
     plan = plan_incremental(wh, as_of, at, (purchases, lines))
     # The fact source reads only checkpointed tables, so replacing the raw ones does not change it.

@@ -23,6 +23,7 @@ from strata import schemas as S
 from strata.functions import round_money, utc_date
 from strata.operators.aggregates import invoices_and_sales, order_by_period
 from strata.operators.columns import parse_as_of
+from strata.operators.history import valid_on
 from strata.operators.keys import assign_sequential_ids
 from strata.operators.ranking import asc, desc, first_per_key
 
@@ -41,6 +42,14 @@ def delivered_sales(fact: DataFrame) -> DataFrame:
     return order_by_period(invoices_and_sales(fact.where(F.col("estado") == 5), ["periodo"]))
 
 
+def sales_by_type_at_order(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly lines, invoices and sales by the customer and document type that were valid on each order's date."""
+    types = ["tipo_cliente", "tipo_documento"]
+    per = _per_invoice(valid_on(fact, history, "cliente_id", "fecha_orden", types), ["periodo", *types])
+    return per.groupBy("periodo", *types).agg(F.sum("_lines").alias("lines"), F.count("factura").alias("invoices"),
+                                              round_money(F.sum("_sales")).alias("sales"))
+
+
 def category_rollup(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and sales by category pair, by category and overall (levels 2, 1, 0).
 

@@ -19,6 +19,7 @@ from strata.functions import (
     to_double, to_int,
 )
 from strata.operators.columns import audit_time, conform, require_keys
+from strata.operators.history import validity_intervals
 from strata.operators.joins import lookup_key
 from strata.operators.keys import assign_sequential_ids
 from strata.operators.ranking import asc, desc, first_per_key
@@ -84,6 +85,19 @@ def build_customers(raw: DataFrame, at: dt.datetime | None = None,
     return conform(chosen.withColumn("fecha_actualizacion", audit_time(at)), S.SILVER_CLIENTES)
 
 
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Every version of each customer's document, name and type with its dates (``silver_historial_clientes``).
+
+    On each order date the customer is as the record says that would speak for
+    the customer on that day. The last version is the row of :func:`build_customers`,
+    for customers with any order date.
+    """
+    values = ["tipo_documento", "num_documento", "nombre_completo", "tipo_cliente"]
+    typed = require_keys(typed_purchases(raw), ["cliente_id", "fecha_orden"]).select("cliente_id", "fecha_orden", "venta_id", *values)
+    daily = first_per_key(typed, ["cliente_id", "fecha_orden"], customer_choice_order()[1:])
+    return conform(validity_intervals(daily, "cliente_id", "fecha_orden", values), S.CUSTOMER_HISTORY)
+
+
 def typed_lines(raw_lines: DataFrame) -> DataFrame:
     """Every raw line typed, none dropped, with its store and landing time."""
     return raw_lines.select(

@@ -80,6 +80,11 @@ QUARANTINE = ddl("source STRING, source_id STRING, reasons ARRAY<STRING>, recibi
 
 INVALID_DOCUMENTS = ddl("documento STRING, recibido TIMESTAMP")
 
+# What was true of each customer, from when to when.
+CUSTOMER_HISTORY = ddl(
+    "cliente_id INT, tipo_documento STRING, num_documento STRING, nombre_completo STRING, "
+    "tipo_cliente STRING, valid_from DATE, valid_to DATE")
+
 # Latest figures of each load step: rows written per table, rows dropped for a null key.
 LOAD_LOG = ddl("fecha_carga TIMESTAMP, paso STRING, tabla STRING, medida STRING, valor BIGINT")
 
@@ -95,6 +100,7 @@ TABLES = {
     "silver_clientes": (SILVER_CLIENTES, None),
     "silver_productos": (SILVER_PRODUCTOS, None),
     "silver_detalles": (SILVER_DETALLES, None),
+    "silver_historial_clientes": (CUSTOMER_HISTORY, None),
     "gold_fact_compras": (GOLD_FACT_COMPRAS, "periodo"),
     "gold_tablero": (DASHBOARD, None),
     "cuarentena": (QUARANTINE, None),

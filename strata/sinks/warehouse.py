@@ -1,18 +1,20 @@
 """Stored tables: Parquet tables in the session catalog under one root folder.
 
-Every write checks the table's schema before it touches any file. Writes
-that depend on the table's own contents (upserts, replaced months) first put
-the next state aside, whole, and then write it over the table. If that second
-write stops half way, :meth:`Warehouse.create_tables` repeats it, so stored
-rows and keys are never lost. Plain Parquet gives one writer at a time and no
-atomic multi-table commit: a stopped load is completed by running it again.
+Stored files never change. A write puts the new rows in a folder of their own
+and then points the table, or the months it replaces, to them. Which folders
+are current is listed in a small state file, written once a load has ended:
+a load that stops half way leaves every table as it was, and the last load can
+be undone, even if its source rows are gone. Plain Parquet gives one writer at
+a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +44,13 @@ def check_schema(df: DataFrame, schema: T.StructType, table: str = "") -> None:
         raise SchemaMismatchError(f"{table}: missing {missing}, unexpected {extra}, wrong type {wrong}")
 
 
+# Where a table's rows lie below the root: one folder for each partition, by its folder name, or for the whole table ("").
+Folders = dict[str, str]
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 class Warehouse:
-    """The stored tables of one database, each at ``<root>/<table>``."""
+    """The stored tables of one database, with every earlier state of them."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "strata",
                  tables: dict[str, tuple[T.StructType, str | None]] | None = None):
@@ -51,14 +58,15 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self.tables = dict(tables or S.TABLES)
+        self._state, self._before = "", None  # names of the current state and of the one before its load
+        self._folders: dict[str, Folders] = {}
+        self._declared: set[str] = set()
+        self._loading = False
 
     # -- names -----------------------------------------------------------------
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
-    def location(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
     def schema(self, table: str) -> T.StructType:
         return self.tables[table][0]
 
@@ -71,24 +79,114 @@ class Warehouse:
         cols = [f.name for f in self.schema(table).fields if f.name != part]
         return cols + ([part] if part else [])
 
+    # -- states ------------------------------------------------------------------
+    def states(self) -> list[str]:
+        """The names of all stored states, in the order in which they were written."""
+        folder = f"{self.root}/_states"
+        if not path_exists(self.spark, folder):
+            return []
+        found = file_system(self.spark, folder).listStatus(hadoop_path(self.spark, folder))
+        return sorted(f.getPath().getName() for f in found if not f.getPath().getName().startswith("_"))
+
+    def _read_state(self, state: str) -> tuple[dict[str, Folders], str | None]:
+        """The folders of a state, and the state before its load. Before the first load, tables lie at ``<root>/<table>``."""
+        if not state:
+            return {}, None
+        path = f"{self.root}/_states/{state}"
+        stream = file_system(self.spark, path).open(hadoop_path(self.spark, path))
+        try:
+            content = json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+        return content["folders"], content["before"]
+
+    def _write_state(self, before: str | None) -> None:
+        """Make the current folders the state that later sessions find. The file appears whole or not at all."""
+        self._state, self._before = f"{time.time_ns():020d}", before
+        make_dirs(self.spark, f"{self.root}/_states")
+        path, fs = f"{self.root}/_states/{self._state}", file_system(self.spark, self.root)
+        draft = hadoop_path(self.spark, f"{self.root}/_states/_{self._state}")
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps({"before": before, "folders": self._folders}).encode()))
+        stream.close()
+        if not fs.rename(draft, hadoop_path(self.spark, path)):
+            raise OSError(f"can't write {path}")
+
+    @contextmanager
+    def load(self) -> Iterator[None]:
+        """Make all writes within one load: together they are kept, dropped if it fails, and undone by :meth:`roll_back`.
+
+        This session sees each table's new rows at once, later sessions once the load has ended. A load within a load is part of it.
+        """
+        if self._loading:
+            yield
+            return
+        self.create_tables()
+        self._loading, before = True, (self._state, dict(self._folders))
+        try:
+            yield
+            if self._folders != before[1]:
+                self._write_state(before[0])
+        except BaseException:
+            self._show(before[1])
+            raise
+        finally:
+            self._loading = False
+
+    def roll_back(self) -> None:
+        """Undo the last load: every table holds again what it held before. Once more undoes the load before that."""
+        self.create_tables()
+        if self._before is None:
+            raise ValueError(f"{self.database}: there is no load to undo")
+        folders, before = self._read_state(self._before)
+        self._show(folders)
+        self._write_state(before)
+
     # -- declare and read ----------------------------------------------------------
-    def create_tables(self, tables: Sequence[str] | None = None) -> None:
-        """Declare the database and tables (idempotent); re-attach existing files and finish stopped writes.
+    def create_tables(self) -> None:
+        """Declare the database and its tables as the last complete load left them (idempotent).
 
-        The session catalog may be in memory, so this runs in every session
-        before tables are read; partitions already on disk are recovered.
+        The session catalog may be in memory, so this runs in every session before tables are read.
         """
+        if self._loading:
+            return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
-        for table in tables or self.tables:
-            schema, part = self.tables[table]
-            make_dirs(self.spark, self.location(table))
-            cols = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema.fields)
-            partition = f" PARTITIONED BY (`{part}`)" if part else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet"
-                           f"{partition} LOCATION '{self.location(table)}'")
-            if part and path_exists(self.spark, self.location(table)):
-                self.spark.catalog.recoverPartitions(self.name(table))
-            self._finish_stopped_writes(table)
+        state = (self.states() or [""])[-1]
+        if state != self._state or not self._declared:
+            folders, self._before = self._read_state(state)
+            self._state = state
+            self._show(folders)
+
+    def _show(self, folders: dict[str, Folders]) -> None:
+        """Point all tables to ``folders``."""
+        changed = [t for t in self.tables if t not in self._declared or folders.get(t) != self._folders.get(t)]
+        self._folders = dict(folders)
+        for table in changed:
+            self._declare(table)
+
+    def _current(self, table: str) -> Folders:
+        """The folders of a table's rows; before its first write they lie directly below the root."""
+        part, home = self.partition_column(table), f"{self.root}/{table}"
+        if table in self._folders or not part:
+            return self._folders.get(table, {"": table})
+        names = [f.getPath().getName() for f in file_system(self.spark, home).listStatus(hadoop_path(self.spark, home))]
+        return {n: f"{table}/{n}" for n in names if n.startswith(f"{part}=")}
+
+    def _declare(self, table: str) -> None:
+        """Declare a table over its current folders. The declaration alone is dropped and made; files stay as they are."""
+        schema, part = self.tables[table]
+        make_dirs(self.spark, f"{self.root}/{table}")
+        folders = self._current(table)
+        columns = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema.fields)
+        partitioned = f" PARTITIONED BY (`{part}`)" if part else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet{partitioned} "
+                       f"LOCATION '{self.root}/{folders.get('', table)}'")
+        if part and folders:
+            value = lambda name: "NULL" if name.endswith(f"={NO_VALUE}") else f"DATE'{name.split('=', 1)[1]}'"
+            places = " ".join(f"PARTITION (`{part}` = {value(n)}) LOCATION '{self.root}/{f}'" for n, f in sorted(folders.items()))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {places}")
+        self._declared.add(table)
 
     def read(self, table: str) -> DataFrame:
         """The stored table with its columns in declared order."""
@@ -102,54 +200,55 @@ class Warehouse:
         check_schema(df, self.schema(table), self.name(table))
         return df.select(*self.storage_columns(table))
 
-    def _by_partition(self, table: str, df: DataFrame) -> DataFrame:
-        # Rebalance on the month: rows of a month go to the same tasks, so each
-        # task writes few folders, and adaptive execution splits a large month
-        # over several tasks (and merges small ones) from measured sizes,
-        # without the extra sampling pass of a range partitioning.
-        part = self.partition_column(table)
-        if not part:
-            return df
-        return df.hint("rebalance", F.col(part))
+    def _write(self, table: str, df: DataFrame, months: Sequence[dt.date | None] | None = None) -> int:
+        """Store rows in a new folder and point the table to it, or only its listed months. Returns the rows written.
 
-    @staticmethod
-    def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+        ``df`` may come from the table itself, whose files stay as they are.
+        """
+        part, version = self.partition_column(table), f"_versions/{time.time_ns():020d}/{table}"
+        if part:
+            # Rebalance on the month: rows of a month go to the same tasks, so each
+            # task writes few folders, and adaptive execution splits a large month
+            # over several tasks (and merges small ones) from measured sizes,
+            # without the extra sampling pass of a range partitioning.
+            df = df.hint("rebalance", F.col(part))
         # Count rows as they are written (no second scan of the data).
-        obs = Observation()
-        return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+        written = Observation()
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        (df.write.partitionBy(part) if part else df.write).parquet(f"{self.root}/{version}")
+        folders = {"": version}
+        if part:
+            kept = {} if months is None else dict(self._current(table))
+            for month in months or ():
+                kept.pop(f"{part}={NO_VALUE if month is None else month.isoformat()}", None)
+            made = file_system(self.spark, self.root).listStatus(hadoop_path(self.spark, f"{self.root}/{version}"))
+            names = [f.getPath().getName() for f in made if f.isDirectory()]
+            folders = kept | {n: f"{version}/{n}" for n in names if n.startswith(f"{part}=")}
+        self._folders = self._folders | {table: folders}
+        self._declare(table)
+        if not self._loading:
+            self._write_state(self._state)
+        return int(written.get["rows"])
 
     def refresh(self, table: str, df: DataFrame) -> int:
         """Replace all rows and the declared schema (raw tables); returns rows written."""
         self.tables[table] = (T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields]),
                               self.partition_column(table))
-        out, obs = self._counted(df.select(*self.storage_columns(table)))
-        writer = out.write.mode("overwrite").format("parquet").option("path", self.location(table))
-        part = self.partition_column(table)
-        if part:
-            writer = writer.partitionBy(part)
-        writer.saveAsTable(self.name(table))
-        return int(obs.get["rows"])
+        return self._write(table, df.select(*self.storage_columns(table)))
 
     def reload(self, table: str, df: DataFrame) -> int:
-        """Empty the table and load ``df``; the table definition stays (schema checked
-        first). Returns rows written."""
-        out, obs = self._counted(self._by_partition(table, self._checked(table, df)))
-        out.write.option("partitionOverwriteMode", "static").insertInto(self.name(table), overwrite=True)
-        return int(obs.get["rows"])
+        """Replace all rows with ``df``'s; the table definition stays (schema checked first). Returns rows written."""
+        return self._write(table, self._checked(table, df))
 
     def overwrite_partitioned(self, table: str, df: DataFrame) -> int:
         """Replace every partition with ``df``'s rows (schema checked first); returns rows written."""
         return self.reload(table, df)
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add ``df``'s rows to the table (schema checked first)."""
-        self._checked(table, df).write.insertInto(self.name(table), overwrite=False)
-
-    def replace_partitions(self, table: str, source: DataFrame, values: Sequence[dt.date]) -> None:
+    def replace_partitions(self, table: str, source: DataFrame, values: Sequence[dt.date | None]) -> None:
         """Replace the listed partitions with ``source``'s rows in them; a listed
         partition without source rows ends empty, other partitions are untouched."""
-        part = self.partition_column(table)
-        self._replace(table, self._checked(table, source.where(in_months(part, values))), values)
+        listed = in_months(self.partition_column(table), values)
+        self._write(table, self._checked(table, source.where(listed)), values)
 
     def merge(self, table: str, next_state: DataFrame, touched: DataFrame | None = None) -> None:
         """Persist a next state computed from the table itself.
@@ -158,60 +257,11 @@ class Warehouse:
         partition values) limits the rewrite to those partitions and
         ``next_state`` need only hold their rows.
         """
-        part = self.partition_column(table)
-        if part is None or touched is None:
-            self._replace(table, self._checked(table, next_state))
-            return
-        months = {r[0] for r in touched.distinct().collect()}
-        if None in months:
-            # The null partition can only be replaced as part of a full rewrite.
-            full = self.read(table).where(~in_months(part, [m for m in months if m is not None])
-                                          & F.col(part).isNotNull())
-            self.merge(table, full.unionByName(next_state.select(*full.columns)))
-            return
-        self._replace(table, self._checked(table, next_state).where(in_months(part, months)), months)
-
-    def _replace(self, table: str, rows: DataFrame, months: Sequence[dt.date] | None = None) -> None:
-        """Replace the table, or only its listed months, by rows that may come from the table itself."""
-        pending = f"{self.root}/_pending/{table}/{time.time_ns():020d}"
-        if months is not None:
-            self.spark.createDataFrame([(m,) for m in set(months)], "month date").write.parquet(f"{pending}/months")
-        writer, part = self._by_partition(table, rows).write, self.partition_column(table)
-        (writer.partitionBy(part) if part else writer).parquet(f"{pending}/rows")
-        self._apply(table, pending)
-        # The mark goes last: rows that are only partly deleted must not be applied again.
-        file_system(self.spark, pending).delete(hadoop_path(self.spark, f"{pending}/rows"), True)
-        file_system(self.spark, pending).delete(hadoop_path(self.spark, pending), True)
-
-    def _apply(self, table: str, pending: str) -> None:
-        """Write rows that were put aside over the table, and mark them as applied."""
-        fields = {f.name: f for f in self.schema(table).fields}
-        rows = self.spark.read.schema(T.StructType([fields[c] for c in self.storage_columns(table)])).parquet(f"{pending}/rows")
-        if path_exists(self.spark, f"{pending}/months"):
-            months = [r[0] for r in self.spark.read.schema("month date").parquet(f"{pending}/months").collect()]
-            self._overwrite_months(table, rows, months)
+        if self.partition_column(table) is None or touched is None:
+            self._write(table, self._checked(table, next_state))
         else:
-            rows.write.option("partitionOverwriteMode", "static").insertInto(self.name(table), overwrite=True)
-        make_dirs(self.spark, f"{pending}/applied")
-
-    def _finish_stopped_writes(self, table: str) -> None:
-        folder = f"{self.root}/_pending/{table}"
-        if path_exists(self.spark, folder):
-            found = file_system(self.spark, folder).listStatus(hadoop_path(self.spark, folder))
-            for pending in sorted(status.getPath().toString() for status in found):
-                if path_exists(self.spark, f"{pending}/rows/_SUCCESS") and not path_exists(self.spark, f"{pending}/applied"):
-                    self._apply(table, pending)
-
-    def _overwrite_months(self, table: str, staged: DataFrame, values: Sequence[dt.date]) -> None:
-        part = self.partition_column(table)
-        view = f"_staged_{table}"
-        staged.createOrReplaceTempView(view)
-        data_cols = ", ".join(f"`{c}`" for c in self.storage_columns(table) if c != part)
-        for value in sorted(set(values)):
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (`{part}` = DATE'{value.isoformat()}') "
-                f"SELECT {data_cols} FROM {view} WHERE `{part}` = DATE'{value.isoformat()}'")
-        self.spark.catalog.dropTempView(view)
+            # Partition values are few: months, bounded by the calendar.
+            self.replace_partitions(table, next_state, [r[0] for r in touched.distinct().collect()])
 
     # -- views -------------------------------------------------------------------------
     def publish_view(self, view: str, table: str, columns: Sequence[str]) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,44 +77,106 @@ def test_refused_incremental_load_changes_no_table(spark, loaded):
 
 
 class _StopsHalfWay(Warehouse):
-    """A warehouse whose process ends while it writes over one table, which is left without rows."""
+    """A warehouse whose process ends once it has written one table."""
 
     def __init__(self, base: Warehouse, table: str):
         super().__init__(base.spark, base.root, base.database)
         self.stops_at = table
 
-    def _apply(self, table, pending):
+    def _write(self, table, df, months=None):
+        written = super()._write(table, df, months)
         if table == self.stops_at:
-            self.reload(table, self.spark.createDataFrame([], self.schema(table)))
             raise KeyboardInterrupt
-        super()._apply(table, pending)
+        return written
 
 
-def test_months_replaced_half_way_are_finished_later(spark, loaded):
+def _tables(wh, drop=()):
+    return {t: _rows(wh.read(t), drop) for t in wh.tables}
+
+
+def test_replaced_months_leave_the_others(spark, loaded):
     wh, _ = loaded
-    before = _rows(wh.read("silver_compras"), drop=())
-    months = [r[0] for r in wh.read("silver_compras").where("periodo >= '2025-05-01'").select("periodo").distinct().collect()]
-    with pytest.raises(KeyboardInterrupt):
-        _StopsHalfWay(wh, "silver_compras").replace_partitions("silver_compras", wh.read("silver_compras"), months)
-    at = wh.read("silver_compras").columns.index("periodo")
-    wh.reload("silver_compras", spark.createDataFrame([r for r in before if r[at] not in months], wh.schema("silver_compras")))
-    wh.create_tables()
-    assert _rows(wh.read("silver_compras"), drop=()) == before
-
-
-def test_incremental_load_stopped_half_way_loses_nothing(spark, scratch):
-    table = "silver_productos"
+    before = wh.read("gold_fact_compras").collect()
+    new = spark.createDataFrame([r for r in before if r.periodo is None or r.periodo.year == 2024][:50], wh.schema("gold_fact_compras"))
+    months = [None, *{r.periodo for r in before if r.periodo and r.periodo.year == 2024}]
+    wh.replace_partitions("gold_fact_compras", new, months)
+    want = [r for r in before if r.periodo not in months] + new.collect()
+    assert _rows(wh.read("gold_fact_compras"), ()) == sorted(map(tuple, want), key=repr)
+    wh.roll_back()
+    assert _rows(wh.read("gold_fact_compras"), ()) == sorted(map(tuple, before), key=repr)
+
+
+def test_stopped_loads_change_nothing(spark, scratch):
+    src, name = jobs.sources(spark, data_dir("sf0.001")), "strata_stop"
+    wh = Warehouse(spark, os.path.join(scratch, name), name)
+    loads.historical_load(wh, src.landed_before(jobs.LATEST_BATCH_START), jobs.LATEST_BATCH_START)
+    before = _tables(wh)
+    for stopped_load in (loads.historical_load, lambda w, s, at: loads.incremental_load(w, s, "2025-06-30", at)):
+        with pytest.raises(KeyboardInterrupt):
+            stopped_load(_StopsHalfWay(wh, "gold_fact_compras"), src, jobs.LOAD_AT)
+        assert _tables(wh) == before
+        later = Warehouse(spark, wh.root, f"{name}_later")  # as another session finds the tables
+        later.create_tables()
+        assert _tables(later) == before
+    loads.incremental_load(wh, src, "2025-06-30", jobs.LOAD_AT)
+    straight = Warehouse(spark, os.path.join(scratch, f"{name}_straight"), f"{name}_straight")
+    loads.historical_load(straight, src.landed_before(jobs.LATEST_BATCH_START), jobs.LATEST_BATCH_START)
+    loads.incremental_load(straight, src, "2025-06-30", jobs.LOAD_AT)
+    assert _tables(wh) == _tables(straight)
+
+
+def test_undone_loads_leave_no_trace(spark, scratch):
+    """A bad load is undone after the landing files of the load before it have been replaced."""
     src = jobs.sources(spark, data_dir("sf0.001"))
-    before = src.landed_before(jobs.LATEST_BATCH_START)
-    results = []
-    for stopped in (False, True):
-        name = f"strata_stop_{table}_{stopped}"
-        wh = Warehouse(spark, os.path.join(scratch, name), name)
-        loads.historical_load(wh, before, jobs.LATEST_BATCH_START)
-        if stopped:
-            with pytest.raises(KeyboardInterrupt):
-                loads.incremental_load(_StopsHalfWay(wh, table), src, "2025-06-30", jobs.LOAD_AT)
-            assert wh.read(table).isEmpty()
-        loads.incremental_load(wh, src, "2025-06-30", jobs.LOAD_AT)
-        results.append({t: _rows(wh.read(t)) for t in ("silver_productos", "silver_detalles", "silver_compras", "gold_fact_compras")})
-    assert results[0] == results[1]
+    early = src.landed_before(jobs.LATEST_BATCH_START)
+    landing = os.path.join(scratch, "undone-landing")
+    for table, rows in (("compras_presencial", early.in_person), ("compras_online", early.online), ("detalles_tienda", early.lines)):
+        rows.write.parquet(f"{landing}/{table}.parquet")
+    wh = Warehouse(spark, os.path.join(scratch, "undone"), "strata_undone")
+    with pytest.raises(ValueError):
+        wh.roll_back()
+    loads.historical_load(wh, RawSources.from_dir(spark, landing), jobs.LATEST_BATCH_START)
+    first, view = _tables(wh), _rows(wh.read_view("gold_dim_productos"))
+    # Made-up bad files: prices without a decimal point and new product names that shift all keys.
+    bad = src.lines.withColumns({"precio_unitario": F.lit("100"), "producto": F.concat(F.lit("*"), "producto")})
+    bad.write.mode("overwrite").parquet(f"{landing}/detalles_tienda.parquet")
+    loads.historical_load(wh, RawSources.from_dir(spark, landing), jobs.LOAD_AT)
+    assert _tables(wh) != first
+    wh.roll_back()
+    assert _tables(wh) == first and _rows(wh.read_view("gold_dim_productos")) == view
+    loads.incremental_load(wh, src, "2025-06-30", jobs.LOAD_AT)
+    after_next = _tables(wh)
+    wh.reload("silver_productos", wh.read("silver_productos").limit(1))
+    wh.roll_back()
+    assert _tables(wh) == after_next
+    wh.roll_back()
+    assert _tables(wh) == first
+    clean = Warehouse(spark, os.path.join(scratch, "undone-clean"), "strata_undone_clean")
+    loads.historical_load(clean, early, jobs.LATEST_BATCH_START)
+    loads.incremental_load(clean, src, "2025-06-30", jobs.LOAD_AT)
+    assert _tables(clean) == after_next
+    wh.roll_back()
+    assert wh.read("gold_fact_compras").isEmpty()
+
+
+def test_late_rows_rewrite_only_the_months_they_change(spark, scratch):
+    folder = data_dir("sf0.001")
+    src = jobs.sources(spark, folder)
+    wh = Warehouse(spark, os.path.join(scratch, "late"), "strata_late")
+    loads.historical_load(wh, src.landed_before(jobs.LATEST_BATCH_START), jobs.LATEST_BATCH_START)
+    old_keys = {r.producto: r.producto_id for r in wh.read("silver_productos").collect()}
+    old_rows = Counter(r.periodo for r in wh.read("gold_fact_compras").collect())
+    months = loads.backfill_late_rows(wh, src, jobs.LOAD_AT)
+    named = lambda fact, products: fact.join(products.select("producto_id", "producto"), "producto_id").drop("producto_id")
+    full = named(jobs.sales_fact(spark, folder), jobs.build_products(spark, folder))
+    stored = named(wh.read("gold_fact_compras"), wh.read("silver_productos"))
+    assert _rows(stored) == _rows(full)
+    new_rows = Counter(r.periodo for r in stored.collect())
+    assert set(months) == {m for m in new_rows if new_rows[m] > old_rows[m]} and set(new_rows) - set(months)
+    times = {r.periodo: r.fecha_actualizacion for r in stored.collect()}
+    early = min(times.values())
+    assert all((times[m] > early) == (m in months) for m in times)
+    new_keys = {r.producto: r.producto_id for r in wh.read("silver_productos").collect()}
+    assert old_keys.items() <= new_keys.items() and len(set(new_keys.values())) == len(new_keys)
+    states = wh.states()
+    assert loads.backfill_late_rows(wh, src, jobs.LOAD_AT.replace(hour=4)) == [] and wh.states() == states
