@@ -480,6 +480,15 @@ def sales_by_type_at_order(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_by_type_at_order(sales_rows(spark, folder), silver.customer_history(_raw(spark, folder)[0]))
 
 
+def monthly_sales_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's reported sales grew as purchases and lines landed."""
+    raw_p, raw_l = _raw(spark, folder)
+    purchases = silver.typed_purchases(raw_p).select("periodo", "factura", F.col("recibido").alias("purchase_known"))
+    lines = require_keys(silver.typed_lines(raw_l), ["detalle_id", "producto"]).select("factura", "subtotal", "recibido")
+    rows = join_lines(purchases, lines, "factura")
+    return reports.monthly_sales_as_known(rows.withColumn("known", F.greatest("purchase_known", "recibido")))
+
+
 def product_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Products that differ from another one only in case, spacing or Unicode form, with the main one of each group."""
     _, _, products, _, lines = _entities(spark, folder)

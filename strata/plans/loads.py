@@ -17,13 +17,14 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import wraps
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas as S
-from strata.operators.changes import check_unambiguous, upsert
+from strata.functions import parse_date, split_code, to_int
+from strata.operators.changes import check_unambiguous, row_changes, upsert
 from strata.operators.columns import audit_time, conform, in_months, month_starts, parse_as_of
 from strata.operators.keys import assign_sequential_ids
 from strata.plans import bronze, gold, silver
@@ -378,6 +379,47 @@ def publish_views(wh: Warehouse) -> None:
     wh.publish_view("gold_dim_productos", "silver_productos", PRODUCT_VIEW_COLUMNS)
 
 
+# -- what loads do to stored rows ----------------------------------------------------------
+
+ROW_IDS = {"silver_clientes": "cliente_id", "silver_productos": "producto_id", "silver_compras": "venta_id",
+           "silver_detalles": "detalle_id", "gold_fact_compras": "detalle_id"}
+
+
+def load_changes(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Rows of the entity tables and the fact that differ between two states, by row id; audit times don't count."""
+    parts = [row_changes(before.read(t), after.read(t), key, ["fecha_actualizacion"]).select(F.lit(t).alias("table_name"), "*")
+             for t, key in ROW_IDS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def erase_inactive_customers(wh: Warehouse, as_of: str | dt.date = DEFAULT_AS_OF, months: int = 24) -> list[str]:
+    """Erase names, documents and addresses of customers whose last order is over ``months`` months before ``as_of``.
+
+    They go from the customer tables and the raw purchases; no row is removed, sales stay as they are, and customers
+    without any order date are left alone. Earlier states of the tables are given up, since they hold the erased
+    values. Older files that another session wrote stay; their folders are returned, to be deleted.
+    """
+    with wh.load():
+        customer, _ = split_code("cliente_code")
+        raw = wh.read("bronze_compras").withColumn("_id", to_int(customer))
+        ordered = raw.select("_id", parse_date("fecha_orden", S.ORDER_DATE_FORMAT).alias("ordered"))
+        gone = ordered.groupBy("_id").agg(F.max("ordered").alias("last")).where(
+            F.col("_id").isNotNull() & (F.col("last") < F.add_months(F.lit(parse_as_of(as_of)), -months))).select(
+            "_id", F.lit(True).alias("_gone")).checkpoint(eager=True)
+
+        def erased(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+            marked = rows.join(gone, "_id", "left")
+            return marked.withColumns({c: F.when(F.col("_gone"), v).otherwise(F.col(c)) for c, v in values.items()}).drop("_id", "_gone")
+
+        nothing, code = F.lit(None).cast("string"), F.col("cliente_code")
+        kept_code = F.when(F.contains(code, F.lit("-")), F.concat(F.substring_index(code, "-", 1), F.lit("-"))).otherwise(code)
+        wh.merge("bronze_compras", erased(raw, {"nombres": nothing, "apellidos": nothing, "direccion": nothing, "cliente_code": kept_code}))
+        personal = {c: nothing for c in ("tipo_documento", "num_documento", "nombre_completo")}
+        for table in ("silver_clientes", "silver_historial_clientes"):
+            wh.merge(table, erased(wh.read(table).withColumn("_id", F.col("cliente_id")), personal))
+    return wh.forget(["bronze_compras", "silver_clientes", "silver_historial_clientes"])
+
+
 # -- whole loads -------------------------------------------------------------------------
 
 @one_load

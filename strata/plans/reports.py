@@ -42,6 +42,22 @@ def delivered_sales(fact: DataFrame) -> DataFrame:
     return order_by_period(invoices_and_sales(fact.where(F.col("estado") == 5), ["periodo"]))
 
 
+def monthly_sales_as_known(fact: DataFrame) -> DataFrame:
+    """Each month's invoices and sales as they were known by the end of every month in which more of them landed.
+
+    ``fact`` has ``known``, the time from which a row was known. An invoice counts from its first row on.
+    """
+    keys, month = ["periodo", "known_month"], F.trunc(utc_date("known"), "month").alias("known_month")
+    per = fact.groupBy("periodo", "factura", month).agg(F.sum("subtotal").alias("_sales"))
+    first = per.groupBy("periodo", "factura").agg(F.min("known_month").alias("known_month")).groupBy(*keys).agg(
+        F.count("factura").alias("_new"))
+    grown = per.groupBy(*keys).agg(F.sum("_sales").alias("_sales")).alias("g").join(first.alias("n"), (
+        F.col("g.periodo").eqNullSafe(F.col("n.periodo")) & (F.col("g.known_month") == F.col("n.known_month"))), "left")
+    so_far = Window.partitionBy("g.periodo").orderBy("g.known_month")
+    return grown.select("g.periodo", "g.known_month", F.sum(F.coalesce("_new", F.lit(0))).over(so_far).alias("invoices"),
+                        round_money(F.sum("_sales").over(so_far)).alias("sales"))
+
+
 def sales_by_type_at_order(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly lines, invoices and sales by the customer and document type that were valid on each order's date."""
     types = ["tipo_cliente", "tipo_documento"]

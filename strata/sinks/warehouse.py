@@ -62,6 +62,7 @@ class Warehouse:
         self._folders: dict[str, Folders] = {}
         self._declared: set[str] = set()
         self._loading = False
+        self._made: list[str] = []  # folders that this object wrote rows to
 
     # -- names -----------------------------------------------------------------
     def name(self, table: str) -> str:
@@ -142,6 +143,41 @@ class Warehouse:
         self._show(folders)
         self._write_state(before)
 
+    def at(self, state: str) -> Warehouse:
+        """The tables of an earlier state, for reading, in a database of their own."""
+        earlier = Warehouse(self.spark, self.root, f"{self.database}_{state or 'start'}", self.tables)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {earlier.database} LOCATION '{self.root}'")
+        earlier._show(self._read_state(state)[0])
+        return earlier
+
+    @property
+    def state(self) -> str:
+        """The name of the current state."""
+        self.create_tables()
+        return self._state
+
+    def forget(self, tables: Sequence[str]) -> list[str]:
+        """Give up all earlier states, and delete the older files of ``tables`` that this object wrote.
+
+        Returns the folders with older files of other sessions. They are no longer part of any state that
+        can be restored, and whoever runs the warehouse can delete them.
+        """
+        self.create_tables()
+        self._write_state(None)
+        current = [f for folders in self._folders.values() for f in folders.values()]
+        fs, left = file_system(self.spark, self.root), []
+        versions = f"{self.root}/_versions"
+        for version in fs.listStatus(hadoop_path(self.spark, versions)) if path_exists(self.spark, versions) else []:
+            for table in tables:
+                folder = f"_versions/{version.getPath().getName()}/{table}"
+                if any(f"{c}/".startswith(f"{folder}/") for c in current) or not path_exists(self.spark, f"{self.root}/{folder}"):
+                    continue
+                if folder in self._made:
+                    fs.delete(hadoop_path(self.spark, f"{self.root}/{folder}"), True)
+                else:
+                    left.append(f"{self.root}/{folder}")
+        return left
+
     # -- declare and read ----------------------------------------------------------
     def create_tables(self) -> None:
         """Declare the database and its tables as the last complete load left them (idempotent).
@@ -215,6 +251,7 @@ class Warehouse:
         # Count rows as they are written (no second scan of the data).
         written = Observation()
         df = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        self._made.append(version)
         (df.write.partitionBy(part) if part else df.write).parquet(f"{self.root}/{version}")
         folders = {"": version}
         if part:
