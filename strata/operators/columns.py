@@ -18,6 +18,11 @@ def snake_case(name: str) -> str:
     return _CAMEL_BOUNDARY.sub(r"\1_\2", name).lower()
 
 
+def snake_case_text(name: Column) -> Column:
+    """:func:`snake_case` for names that stand in a column."""
+    return F.lower(F.regexp_replace(name, _CAMEL_BOUNDARY.pattern, "$1_$2"))
+
+
 def snake_case_columns(df: DataFrame) -> DataFrame:
     """Rename every column to snake case (a metadata-only projection)."""
     return df.toDF(*[snake_case(c) for c in df.columns])
@@ -73,7 +78,10 @@ def parse_as_of(as_of: str | dt.date) -> dt.date:
         return as_of.date()
     if isinstance(as_of, dt.date):
         return as_of
-    return dt.datetime.strptime(str(as_of).strip(), "%Y-%m-%d").date()
+    text = str(as_of).strip()
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        raise ValueError(f"not a date as yyyy-MM-dd: {text!r}")
+    return dt.date.fromisoformat(text)
 
 
 def month_starts(as_of: str | dt.date, months: int = 3) -> list[dt.date]:

@@ -455,6 +455,11 @@ def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.customer_churn_model(sales_rows(spark, folder))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products to offer each customer next, learnt from purchases before 2025."""
+    return models.product_recommendations(sales_fact(spark, folder))
+
+
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast April to June 2025 sales per region and compare with what happened."""
     return models.monthly_sales_forecast(sales_rows(spark, folder))
@@ -489,6 +494,11 @@ def monthly_sales_as_known(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_sales_as_known(rows.withColumn("known", F.greatest("purchase_known", "recibido")))
 
 
+def online_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the online purchase documents compared with the declared raw table."""
+    return quality.online_schema_drift(sources(spark, folder).online)
+
+
 def product_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Products that differ from another one only in case, spacing or Unicode form, with the main one of each group."""
     _, _, products, _, lines = _entities(spark, folder)

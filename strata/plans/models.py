@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -18,10 +19,13 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBa
 from pyspark.ml.feature import (HashingTF, IndexToString, NGram, OneHotEncoder, RegexTokenizer,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import shared_dir
+
 SPLIT_DATE = dt.date(2025, 1, 1)
 
 # Ship this module's helpers to executors with the task, so the per-region
@@ -259,3 +263,48 @@ def monthly_sales_forecast(fact: DataFrame, origin: dt.date = dt.date(2025, 4, 1
             method = challenger
     return (cands.where((F.col("stage") == "test") & (F.col("method") == method))
             .select("departamento", "periodo", "forecast", "actual", ape.alias("ape")))
+
+
+# -- recommendations ---------------------------------------------------------------------
+
+WALK_IN_CUSTOMER = 1
+TASTES = (1, 4, 16)  # numbers of hidden tastes to try; a single one amounts to how popular a product is
+
+
+def product_recommendations(fact: DataFrame, until: dt.date = dt.date(2025, 1, 1), offers: int = 10,
+                            tastes: Sequence[int] = TASTES, check_months: int = 3) -> DataFrame:
+    """Ten products to offer each customer, best first, learnt from all purchases before ``until``.
+
+    Customers and products are factorised into hidden tastes (alternating least squares over how often
+    each customer bought each product). How many tastes there are is decided by the last ``check_months``
+    of the past: the number whose offers reach most customers there is taken, the smallest if equal.
+    The walk-in customer, who is many people, is left out.
+    """
+    known = fact.where(F.col("cliente_id").isNotNull() & (F.col("cliente_id") != WALK_IN_CUSTOMER) & (F.col("fecha_orden") < F.lit(until)))
+    since = F.col("fecha_orden") >= F.add_months(F.lit(until), -check_months)
+    shared_dir(fact.sparkSession)
+    bought = known.groupBy("cliente_id", F.col("producto_id").cast("int").alias("producto_id")).agg(
+        F.count(F.lit(1)).alias("times"), F.count_if(since).alias("lately")).checkpoint(eager=True)
+    if bought.isEmpty():
+        return _offers(None, bought, offers)
+    earlier = bought.where("times > lately").select("cliente_id", "producto_id", (F.col("times") - F.col("lately")).alias("times"))
+    later = bought.where("lately > 0").select("cliente_id", "producto_id")
+    reached = {}
+    if not earlier.isEmpty():
+        for number in tastes:
+            offered = _offers(_tastes(earlier, number), earlier, offers)
+            reached[number] = offered.join(later, ["cliente_id", "producto_id"]).select("cliente_id").distinct().count()
+    chosen = max(tastes, key=lambda number: (reached.get(number, 0), -number))
+    return _offers(_tastes(bought, chosen), bought, offers)
+
+
+def _tastes(bought: DataFrame, number: int) -> ALSModel:
+    return ALS(rank=number, implicitPrefs=True, userCol="cliente_id", itemCol="producto_id", ratingCol="times",
+               maxIter=8, seed=1).fit(bought)
+
+
+def _offers(model: ALSModel | None, bought: DataFrame, offers: int) -> DataFrame:
+    if model is None:
+        return bought.select("cliente_id", F.lit(1).alias("position"), F.col("producto_id").cast("long"))
+    return model.recommendForAllUsers(offers).select("cliente_id", F.posexplode("recommendations.producto_id").alias("nth", "producto_id")).select(
+        "cliente_id", (F.col("nth") + 1).alias("position"), F.col("producto_id").cast("long").alias("producto_id"))

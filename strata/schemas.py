@@ -43,6 +43,9 @@ BRONZE_COMPRAS = ddl(
     "metodo_pago STRING, subtotal STRING, dispositivo STRING, direccion STRING, "
     "tipo_compra STRING, fecha_carga TIMESTAMP, recibido TIMESTAMP")
 
+# The purchase fields that every load relies on.
+DECLARED_FIELDS = BRONZE_COMPRAS.fieldNames()[:14]
+
 BRONZE_DETALLES = ddl(
     "detalle_id STRING, factura STRING, categoria STRING, subcategoria STRING, "
     "producto STRING, unidades STRING, precio_unitario STRING, oferta_id STRING, "

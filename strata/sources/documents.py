@@ -17,16 +17,23 @@ from pyspark.sql import types as T
 
 from strata.operators.columns import snake_case
 
-# Literals that Spark spells anew when it turns them into text: decimals, exponents, and bare NaN or Infinity.
-_LITERAL = r"NaN|[+-]?Infinity|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_RESPELLED = r":\s*(?:NaN|[+-]?Infinity|-?[0-9]+(?:\.|[eE]))"
+# Bare numbers, NaN and Infinity where a value may stand, and quoted strings, which are skipped. Spark would spell such
+# values anew when it turns them into text.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BARE = (r"(?<![\w.+-])(?:NaN|[+-]?Infinity|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])")
+_RESPELLED = r"[:\[,]\s*(?:NaN|[+-]?Infinity|-0|-?[0-9]+(?:\.|[eE]))"
+_EDGE, BARE = "\ue000", "\ue001"  # characters for private use
 
 
-def _keep_spelling(value: Column, doc: Column, key: str, respelled: Column) -> Column:
-    """The source spelling of a bare number or NaN under ``key``, for documents that hold one Spark would respell."""
-    token = F.regexp_extract(doc, r'"' + key + r'"\s*:\s*(' + _LITERAL + r")\s*[,}]", 1)
-    same = (F.trim(value, F.lit('"')) == token) | (value.try_cast("double") == token.try_cast("double"))
-    return F.when(respelled & (token != "") & same, token).otherwise(value)
+def quote_bare_values(doc: Column) -> Column:
+    """Turn bare numbers, NaN and Infinity into strings that start with ``BARE``, so that parsing keeps their spelling."""
+    found = F.regexp_replace(doc, f"({_STRING})|({_BARE})", f"$1{_EDGE}$2{_EDGE}")
+    return F.regexp_replace(F.replace(found, F.lit(_EDGE * 2), F.lit("")), f"{_EDGE}([^{_EDGE}]+){_EDGE}", f'"{BARE}$1"')
+
+
+def _as_written(value: Column) -> Column:
+    """Take the mark off a bare value, and the quotes too inside an object's text."""
+    return F.replace(F.regexp_replace(value, f'"{BARE}([^"]*)"', "$1"), F.lit(BARE), F.lit(""))
 
 
 def discover_fields(df: DataFrame, doc_col: str) -> list[str]:
@@ -49,10 +56,13 @@ def parse_documents(df: DataFrame, doc_col: str, fields: Sequence[str],
     """
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
     doc = F.col(doc_col)
+    respelled = doc.rlike(_RESPELLED)
+    kept = F.when(respelled, quote_bare_values(doc)).otherwise(doc)
     # As the only element of an array, a document is read to its end: text after the object makes the array invalid.
-    parsed = df.select(doc.alias("_doc"), *keep, F.from_json(F.concat(F.lit("["), doc, F.lit("]")), schema).alias("_j"))
+    parsed = df.select(doc.alias("_doc"), *keep, F.from_json(F.concat(F.lit("["), kept, F.lit("]")), schema).alias("_j"),
+                       respelled.alias("_marked"))
     valid = F.coalesce((F.size("_j") == 1) & F.col("_j")[0].isNotNull() & F.col("_doc").rlike(r"^\s*\{"), F.lit(False))
-    respelled = F.col("_doc").rlike(_RESPELLED)
+    value = lambda f: F.col("_j")[0][f]
     rows = parsed.where(valid).select(
-        *[_keep_spelling(F.col("_j")[0][f], F.col("_doc"), f, respelled).alias(snake_case(f)) for f in fields], *keep)
+        *[F.when(F.col("_marked"), _as_written(value(f))).otherwise(value(f)).alias(snake_case(f)) for f in fields], *keep)
     return rows, parsed.where(~valid).select(F.col("_doc").alias(doc_col), *keep)

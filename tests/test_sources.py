@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 
+import pytest
+
+from strata.operators.columns import parse_as_of
 from strata.plans import bronze
 from strata.sources import RawSources, parse_documents, read_delimited, read_delimited_files, read_json_text
 from strata.sources.files import array_elements, file_headers
@@ -56,6 +60,23 @@ def test_documents_split_valid_and_invalid(spark):
     assert invalid.count() == 2
 
 
+def test_numbers_keep_their_spelling_at_any_depth(spark):
+    # Made-up documents for this test.
+    docs = ['{"A":{"a":1.50,"b":1e3,"s":"x: 2.50, {\\"y\\":3.0}"},"B":2.5}', '{"Extra":{"B":2.50},"B":2.5}', '{"A":[1.50,NaN,-0],"B":1E+5 }',
+            '{"A":01,"B":1.5}', '{"A":1.5', '{5.0:1}']
+    rows, invalid = parse_documents(spark.createDataFrame([(d,) for d in docs], "documento string"), "documento", ["A", "B"])
+    assert {tuple(r) for r in rows.collect()} == {
+        ('{"a":1.50,"b":1e3,"s":"x: 2.50, {\\"y\\":3.0}"}', "2.5"), (None, "2.5"), ("[1.50,NaN,-0]", "1E+5")}
+    assert {r.documento for r in invalid.collect()} == set(docs[3:])
+
+
+def test_reference_dates_are_written_in_full():
+    assert parse_as_of(" 2025-06-03 ") == dt.date(2025, 6, 3)
+    for text in ("2025-6-3", "03/06/2025", "2025-02-30", "20250603", ""):
+        with pytest.raises(ValueError):
+            parse_as_of(text)
+
+
 def test_document_fields_are_discovered(spark):
     # Made-up documents for this test; one has a bare NaN, one is not JSON.
     df = spark.createDataFrame([('{"VentaID":1,"Estado":NaN}',), ('{"Factura":"F-1","VentaID":"2"}',), ('oops',)],
