@@ -28,8 +28,9 @@ from strata.operators.changes import check_unambiguous, row_changes, upsert
 from strata.operators.columns import audit_time, conform, in_months, month_starts, parse_as_of
 from strata.operators.keys import assign_sequential_ids
 from strata.plans import bronze, gold, silver
+from strata.session import shared_dir
 from strata.sinks.warehouse import Warehouse, check_schema
-from strata.sources.landing import RawSources
+from strata.sources.landing import IN_PERSON_TABLE, LINES_TABLE, ONLINE_TABLE, RawSources
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +128,42 @@ def read_load_report(wh: Warehouse, at: dt.datetime) -> DataFrame:
         total(F.col("medida") == invalid).alias("invalid_documents"))
 
 
+def load_new_files(wh: Warehouse, landing: str, at: dt.datetime | None = None) -> DataFrame:
+    """Add to the raw tables the rows of landing files that were not loaded before, and return the list of loaded files.
+
+    ``landing`` holds the Parquet folders ``compras_presencial``, ``compras_online`` and ``detalles_tienda``, each
+    partitioned by ``landing_day`` and ``archivo``, which together name a file. Rows and the record of their files are
+    kept in the same step, so a load that stops and runs again neither loses nor repeats a file.
+    """
+    at, spark = _now(at), wh.spark
+    shared_dir(spark)
+
+    def new_rows(folder: str, table: str) -> tuple[DataFrame, DataFrame]:
+        landed = spark.read.parquet(f"{landing}/{folder}").withColumn("archivo", F.col("archivo").cast("string"))
+        loaded = wh.read("registro_archivos").where(F.col("table_name") == table)
+        files = landed.groupBy("landing_day", "archivo").agg(F.count(F.lit(1)).alias("row_count")).join(
+            loaded, ["landing_day", "archivo"], "left_anti").checkpoint(eager=True)
+        days = [r[0] for r in files.select("landing_day").distinct().collect()]  # a literal list, so that other days aren't read
+        rows = landed.where(in_months("landing_day", days)).join(files, ["landing_day", "archivo"], "left_semi").drop("landing_day")
+        return rows, conform(files.withColumns({"table_name": F.lit(table), "loaded_at": audit_time(at)}), S.LOADED_FILES)
+
+    with wh.load():
+        in_person, shop_files = new_rows(IN_PERSON_TABLE, "bronze_compras")
+        online, online_files = new_rows(ONLINE_TABLE, "bronze_compras")
+        files = shop_files.unionByName(online_files)
+        if not files.isEmpty():
+            rows, invalid = bronze.ingest_purchases(RawSources(in_person.drop("archivo"), online, None), at)
+            wh.append("bronze_compras", rows)
+            wh.append("bronze_documentos_invalidos", invalid)
+            wh.append("registro_archivos", files)
+    with wh.load():
+        lines, files = new_rows(LINES_TABLE, "bronze_detalles")
+        if not files.isEmpty():
+            wh.append("bronze_detalles", bronze.ingest_lines(RawSources(None, None, lines), at))
+            wh.append("registro_archivos", files)
+    return wh.read("registro_archivos")
+
+
 # -- entity layer ----------------------------------------------------------------------
 
 def _observe_null_keys(raw_purchases: DataFrame, raw_lines: DataFrame):

@@ -91,6 +91,9 @@ CUSTOMER_HISTORY = ddl(
 # Latest figures of each load step: rows written per table, rows dropped for a null key.
 LOAD_LOG = ddl("fecha_carga TIMESTAMP, paso STRING, tabla STRING, medida STRING, valor BIGINT")
 
+# Landing files that were loaded into a raw table.
+LOADED_FILES = ddl("table_name STRING, archivo STRING, landing_day DATE, row_count BIGINT, loaded_at TIMESTAMP")
+
 # Dashboard tiles, one value per tile and month.
 DASHBOARD = ddl("tile STRING, periodo DATE, value DOUBLE")
 
@@ -108,6 +111,7 @@ TABLES = {
     "gold_tablero": (DASHBOARD, None),
     "cuarentena": (QUARANTINE, None),
     "registro_cargas": (LOAD_LOG, None),
+    "registro_archivos": (LOADED_FILES, None),
 }
 
 # Channel labels.

@@ -46,6 +46,8 @@ def check_schema(df: DataFrame, schema: T.StructType, table: str = "") -> None:
 
 # Where a table's rows lie below the root: one folder for each partition, by its folder name, or for the whole table ("").
 Folders = dict[str, str]
+# A table without partition column that rows were added to has one folder for each addition, declared as partitions of PART.
+PART = "_part"
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -214,12 +216,17 @@ class Warehouse:
         make_dirs(self.spark, f"{self.root}/{table}")
         folders = self._current(table)
         columns = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema.fields)
+        if not part and "" not in folders:
+            part, columns = PART, f"{columns}, `{PART}` INT"
         partitioned = f" PARTITIONED BY (`{part}`)" if part else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet{partitioned} "
                        f"LOCATION '{self.root}/{folders.get('', table)}'")
         if part and folders:
-            value = lambda name: "NULL" if name.endswith(f"={NO_VALUE}") else f"DATE'{name.split('=', 1)[1]}'"
+            def value(name: str) -> str:
+                text = name.split("=", 1)[1]
+                return "NULL" if text == NO_VALUE else text if part == PART else f"DATE'{text}'"
+
             places = " ".join(f"PARTITION (`{part}` = {value(n)}) LOCATION '{self.root}/{f}'" for n, f in sorted(folders.items()))
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {places}")
         self._declared.add(table)
@@ -236,9 +243,11 @@ class Warehouse:
         check_schema(df, self.schema(table), self.name(table))
         return df.select(*self.storage_columns(table))
 
-    def _write(self, table: str, df: DataFrame, months: Sequence[dt.date | None] | None = None) -> int:
+    def _write(self, table: str, df: DataFrame, months: Sequence[dt.date | None] | None = None, add: bool = False) -> int:
         """Store rows in a new folder and point the table to it, or only its listed months. Returns the rows written.
 
+        With ``add``, the folder comes next to those that a table without partition column has.
+
         ``df`` may come from the table itself, whose files stay as they are.
         """
         part, version = self.partition_column(table), f"_versions/{time.time_ns():020d}/{table}"
@@ -254,6 +263,8 @@ class Warehouse:
         self._made.append(version)
         (df.write.partitionBy(part) if part else df.write).parquet(f"{self.root}/{version}")
         folders = {"": version}
+        if add:
+            folders = {f"{PART}={i}": f for i, f in enumerate([*self._current(table).values(), version])}
         if part:
             kept = {} if months is None else dict(self._current(table))
             for month in months or ():
@@ -281,6 +292,12 @@ class Warehouse:
         """Replace every partition with ``df``'s rows (schema checked first); returns rows written."""
         return self.reload(table, df)
 
+    def append(self, table: str, df: DataFrame) -> int:
+        """Add rows to a table without partition column (schema checked first); stored rows are not written again."""
+        if self.partition_column(table):
+            raise ValueError(f"{table} is partitioned: replace its partitions instead")
+        return self._write(table, self._checked(table, df), add=True)
+
     def replace_partitions(self, table: str, source: DataFrame, values: Sequence[dt.date | None]) -> None:
         """Replace the listed partitions with ``source``'s rows in them; a listed
         partition without source rows ends empty, other partitions are untouched."""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.changes import AmbiguousMatchError
-from strata.plans import jobs, loads
+from strata.plans import bronze, jobs, loads
 from strata.sinks.warehouse import SchemaMismatchError, Warehouse
 from strata.sources.landing import RawSources
 from tests.conftest import data_dir
@@ -83,8 +83,8 @@ class _StopsHalfWay(Warehouse):
         super().__init__(base.spark, base.root, base.database)
         self.stops_at = table
 
-    def _write(self, table, df, months=None):
-        written = super()._write(table, df, months)
+    def _write(self, table, df, months=None, add=False):
+        written = super()._write(table, df, months, add)
         if table == self.stops_at:
             raise KeyboardInterrupt
         return written
@@ -180,3 +180,40 @@ def test_late_rows_rewrite_only_the_months_they_change(spark, scratch):
     assert old_keys.items() <= new_keys.items() and len(set(new_keys.values())) == len(new_keys)
     states = wh.states()
     assert loads.backfill_late_rows(wh, src, jobs.LOAD_AT.replace(hour=4)) == [] and wh.states() == states
+
+
+def _deliver(src, landing, days):
+    """Write the landing rows of ``days`` as one file for each day and name."""
+    for folder, rows in (("compras_presencial", src.in_person.withColumn("archivo", F.lit("tienda"))),
+                         ("compras_online", src.online.withColumn("archivo", F.lit("web"))), ("detalles_tienda", src.lines)):
+        day = F.to_date("recibido")
+        rows.withColumn("landing_day", day).where(day.isin(days)).repartition("landing_day", "archivo").write.mode("append").partitionBy(
+            "landing_day", "archivo").parquet(f"{landing}/{folder}")
+
+
+def test_every_landing_file_is_loaded_once(spark, scratch):
+    src, landing = jobs.sources(spark, data_dir("sf0.001")), os.path.join(scratch, "daily-files")
+    days = sorted(r[0] for r in src.lines.select(F.to_date("recibido")).distinct().collect())[-12:]
+    wh = Warehouse(spark, os.path.join(scratch, "files"), "strata_files")
+    _deliver(src, landing, days[:5])
+    first = {tuple(r) for r in loads.load_new_files(wh, landing, jobs.LATEST_BATCH_START).collect()}
+    _deliver(src, landing, days[5:])
+    with pytest.raises(KeyboardInterrupt):
+        loads.load_new_files(_StopsHalfWay(wh, "bronze_detalles"), landing, jobs.LOAD_AT)
+    assert {r.archivo for r in wh.read("registro_archivos").collect() if r.landing_day in days[5:]} <= {"tienda", "web"}
+    files = {tuple(r) for r in loads.load_new_files(wh, landing, jobs.LOAD_AT).collect()}
+    assert first < files and len(files) == len({f[:3] for f in files})
+    states = wh.states()
+    loads.load_new_files(wh, landing, jobs.LOAD_AT)
+    assert wh.states() == states
+    of_days = lambda df: df.where(F.to_date("recibido").isin(days))
+    purchases, lines, invalid = bronze.ingest(RawSources(of_days(src.in_person), of_days(src.online), of_days(src.lines)))
+    for table, rows in (("bronze_compras", purchases), ("bronze_detalles", lines), ("bronze_documentos_invalidos", invalid)):
+        assert _rows(wh.read(table)) == _rows(rows), table
+    names = Counter(r.nombre_archivo for r in lines.collect())
+    counted = Counter()
+    for table, name, _, rows, _ in files:
+        counted[name] += rows if table == "bronze_detalles" else 0
+    assert +counted == names
+    wh.reload("bronze_detalles", lines.limit(3).select(*wh.read("bronze_detalles").columns))
+    assert wh.read("bronze_detalles").count() == 3
