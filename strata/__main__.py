@@ -3,6 +3,7 @@
     python -m strata load --mode historico --landing <folder> --root <warehouse folder>
     python -m strata load --mode incremental --as-of 2025-06-30 --landing <folder> --root <warehouse folder>
     python -m strata load --mode historico --in-person Presencial.csv --online online/ --lines tiendas/ --root <warehouse folder>
+    python -m strata undo --root <warehouse folder>
     python -m strata job monthly_sales_report --landing <folder> --output <parquet folder>
 """
 
@@ -37,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--lines", help="line files, one per store, delimited by '|'")
     load.add_argument("--root", required=True, help="warehouse folder every executor can reach")
     load.add_argument("--database", default="strata")
+    undo = sub.add_parser("undo", help="put every table back to what it held before the last load")
+    undo.add_argument("--root", required=True)
+    undo.add_argument("--database", default="strata")
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name", choices=_job_names())
     job.add_argument("--landing", required=True)
@@ -56,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
         sources = RawSources.from_dir(spark, args.landing) if args.landing else RawSources.from_files(spark, *files)
         report = loads.run_load(wh, sources, args.mode, args.as_of)
         report.show(200, truncate=False)
+    elif args.command == "undo":
+        Warehouse(spark, args.root, args.database).roll_back()
     else:
         getattr(jobs, args.name)(spark, args.landing).write.mode("overwrite").parquet(args.output)
     spark.stop()

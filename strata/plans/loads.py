@@ -18,6 +18,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce, wraps
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,18 +140,21 @@ def load_new_files(wh: Warehouse, landing: str, at: dt.datetime | None = None) -
     shared_dir(spark)
 
     def new_rows(folder: str, table: str) -> tuple[DataFrame, DataFrame]:
-        landed = spark.read.parquet(f"{landing}/{folder}").withColumn("archivo", F.col("archivo").cast("string"))
-        loaded = wh.read("registro_archivos").where(F.col("table_name") == table)
-        files = landed.groupBy("landing_day", "archivo").agg(F.count(F.lit(1)).alias("row_count")).join(
-            loaded, ["landing_day", "archivo"], "left_anti").checkpoint(eager=True)
-        days = [r[0] for r in files.select("landing_day").distinct().collect()]  # a literal list, so that other days aren't read
-        rows = landed.where(in_months("landing_day", days)).join(files, ["landing_day", "archivo"], "left_semi").drop("landing_day")
-        return rows, conform(files.withColumns({"table_name": F.lit(table), "loaded_at": audit_time(at)}), S.LOADED_FILES)
+        landed, file = spark.read.parquet(f"{landing}/{folder}"), ["landing_day", "archivo"]
+        # Spark's driver has listed the files: their names tell which are new before any is opened.
+        names = {tuple(unquote(unquote(part.split("=", 1)[1])) for part in path.split("/")[-3:-1]) for path in landed.inputFiles()}
+        found = spark.createDataFrame([(dt.date.fromisoformat(day), name) for day, name in names], "landing_day date, archivo string")
+        new = found.join(wh.read("registro_archivos").where(F.col("table_name") == table), file, "left_anti").checkpoint(eager=True)
+        days = [r[0] for r in new.select("landing_day").distinct().collect()]  # a literal list, so that other days aren't read
+        rows = landed.withColumn("archivo", F.col("archivo").cast("string")).where(in_months("landing_day", days)).join(
+            new, file, "left_semi")
+        files = rows.groupBy(*file).agg(F.count(F.lit(1)).alias("row_count"))
+        return rows.drop("landing_day"), conform(files.withColumns({"table_name": F.lit(table), "loaded_at": audit_time(at)}), S.LOADED_FILES)
 
     with wh.load():
         in_person, shop_files = new_rows(IN_PERSON_TABLE, "bronze_compras")
         online, online_files = new_rows(ONLINE_TABLE, "bronze_compras")
-        files = shop_files.unionByName(online_files)
+        files = shop_files.unionByName(online_files).checkpoint(eager=True)
         if not files.isEmpty():
             rows, invalid = bronze.ingest_purchases(RawSources(in_person.drop("archivo"), online, None), at)
             wh.append("bronze_compras", rows)
@@ -158,6 +162,7 @@ def load_new_files(wh: Warehouse, landing: str, at: dt.datetime | None = None) -
             wh.append("registro_archivos", files)
     with wh.load():
         lines, files = new_rows(LINES_TABLE, "bronze_detalles")
+        files = files.checkpoint(eager=True)
         if not files.isEmpty():
             wh.append("bronze_detalles", bronze.ingest_lines(RawSources(None, None, lines), at))
             wh.append("registro_archivos", files)
