@@ -15,8 +15,9 @@ segment, a few numbers, are brought together by conversation.
 
 from __future__ import annotations
 
+import functools
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from strata.llm.storage import stored
 
 SEGMENT = 8192  # turns in a segment at most
+SHORT = 16  # turns; such conversations repeat a limited number of patterns
 REROLE, DELETE, INSERT, UNFINISHED = 3, 4, 3, 3
 FAR = 1 << 40  # the cost of what is not allowed
 VISIBLE = r"[^\x20\x09-\x0D]"
@@ -65,7 +67,7 @@ def _arcs(code: str, node: int) -> list[Arc]:
 ARCS = {code: [_arcs(code, node) for node in range(6)] for code in "suaoSUAOx" + END}
 
 
-def auction_prices(codes: str, after: list[int]) -> list[list[int]]:
+def auction_prices(codes: str, after: Sequence[int]) -> list[list[int]]:
     """The least cost from every node to the end, for a segment behind which the four states cost ``after``.
 
     Paths start at the last turn first and share their prices, so a path ends as soon as it meets an earlier one.
@@ -90,6 +92,16 @@ def auction_prices(codes: str, after: list[int]) -> list[list[int]]:
     return prices
 
 
+@functools.lru_cache(50_000)
+def _short_prices(codes: str, after: tuple[int, ...]) -> list[list[int]]:
+    return auction_prices(codes, after)
+
+
+def _prices(codes: str, after: Iterable[int]) -> list[list[int]]:
+    """:func:`auction_prices`, worked out once for short conversations of the same pattern. Not to be changed."""
+    return (_short_prices if len(codes) <= SHORT else auction_prices)(codes, tuple(int(cost) for cost in after))
+
+
 def trace_edits(codes: str, prices: list[list[int]], state: int) -> tuple[list[str], list[str], int]:
     """The alphabetically first of the cheapest edits from ``state`` on: edits and new roles by turn, and the last state."""
     edits, roles = [], []
@@ -107,7 +119,7 @@ def trace_edits(codes: str, prices: list[list[int]], state: int) -> tuple[list[s
 @F.udf(T.ArrayType(INTS), useArrow=True)
 def _crossing_costs(codes):
     """From each state before a segment to each state behind it."""
-    to_each = [auction_prices(codes, [0 if state == to else FAR for state in STATES])[0] for to in STATES]
+    to_each = [_prices(codes, [0 if state == to else FAR for state in STATES])[0] for to in STATES]
     return [[min(FAR, prices[state]) for prices in to_each] for state in STATES]
 
 
@@ -123,7 +135,7 @@ def _costs_behind(crossings):
 @F.udf(INTS, useArrow=True)
 def _states_behind(codes, behind):
     """The state behind a segment for each state before it, on the chosen path."""
-    prices = auction_prices(codes, list(behind))
+    prices = _prices(codes, behind)
     return [trace_edits(codes, prices, state)[2] if prices[0][state] < FAR else START for state in STATES]
 
 
@@ -138,7 +150,7 @@ def _states_before(changes):
 
 @F.udf(T.ArrayType(EDITS), useArrow=True)
 def _chosen_edits(codes, behind, state):
-    edits, roles, _ = trace_edits(codes, auction_prices(codes, list(behind)), state)
+    edits, roles, _ = trace_edits(codes, _prices(codes, behind), state)
     return [{"edits": e, "roles": r} for e, r in zip(edits, roles)]
 
 
