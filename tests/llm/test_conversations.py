@@ -32,7 +32,7 @@ def made_up_turns() -> list[tuple]:
 
 
 def plain_repair(rows: list[tuple]) -> tuple:
-    """The contract's figures for one conversation, by trying every edit with at most two inserted turns in a row."""
+    """The reported figures of one conversation, by trying every edit with at most two inserted turns in a row."""
     rows = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2], r[3]))
     seen, faults = set(), []
     for _, _, role, text in rows:
