@@ -17,9 +17,15 @@ from pyspark.sql import SparkSession
 # white space. So a text is cut before each of these, unless one of them follows anything else.
 CUT_BEFORE = " \n.,"
 UNSAFE_CUT = re.compile(r"\s[ \n]|[\W_][.,]|\0")
+# The same for ASCII texts, by kinds of characters: white space, full stop or comma, letter or digit, and others.
+KINDS = bytes(ord(" " if chr(c).isspace() else "." if chr(c) in ".," else "a" if chr(c).isalnum() else "-") if c else 0
+              for c in range(128)) + bytes(128)
+UNSAFE_KINDS = (b"  ", b" .", b"-.", b"..", b"\0")
 WORD = re.compile(r"\s*[^\W\d_]+(?=[.,])|\s*\S+|\s+")
 # Python counts these control characters as white space, the tokenizers do not: such texts are encoded whole.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+MARK = "\x01"  # stands between words that are encoded in one call; no vocabulary joins it to other characters
+UNSAFE_WORD = re.compile(r"\A'|\s\Z")  # words that are split otherwise next to a mark
 WORDS_KEPT = 1_000_000
 PART_CHARS = 1_000_000
 _encoders: dict[int, "Encoder"] = {}
@@ -57,6 +63,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        # A tokenizer that drops white space marks the ends of words, so its words need white space around the mark.
+        self.mark = MARK if self._encode([" "])[0] else f" {MARK} "
+        self.mark_ids = self._encode([self.mark])[0]
 
     def ids(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text as unsigned 32-bit numbers; a null text has none."""
@@ -67,23 +76,47 @@ class Encoder:
         return np.frombuffer(b"".join(map(self._part, _parts(text))), np.uint32)
 
     def _part(self, text: str) -> bytes:
-        if UNSAFE_CUT.search(text):
-            words = WORD.findall(text)
-        else:
+        if _cuts_are_safe(text):
             marked = text
             for mark in CUT_BEFORE:
                 marked = marked.replace(mark, "\0" + mark)
             words = marked.split("\0")
+        else:
+            words = WORD.findall(text)
         known = self.known
-        new = [w for w in set(words) if w not in known]
+        new = set(words).difference(known)
         if new:
             if len(known) > WORDS_KEPT:
                 known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
+                new = set(words)
+            self._learn(list(new))
         return b"".join(map(known.__getitem__, words))
 
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one text with marks between them, which costs half as much as one by one."""
+        joined = self.mark.join(words)
+        if joined.count(MARK) == len(words) - 1 and len(self.mark_ids) == 1 and not any(map(UNSAFE_WORD.search, words)):
+            ids = np.array(self._encode([joined])[0], np.uint32)
+            ends = np.flatnonzero(ids == self.mark_ids[0]).tolist()
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, [*ends, len(ids)], strict=True):
+                self.known[word] = data[4 * start:4 * end]
+                start = end + 1
+        else:
+            for word, ids in zip(words, self._encode(words)):
+                self.known[word] = array("I", ids).tobytes()
+
+
+def _cuts_are_safe(text: str) -> bool:
+    if text.isascii():
+        kinds = text.encode().translate(KINDS)
+        if not any(pair in kinds for pair in UNSAFE_KINDS):
+            return True
+    return not UNSAFE_CUT.search(text)
+
 
 def _parts(text: str) -> Iterator[str]:
     """Cut very long texts between a letter and a space, so that memory stays bounded."""
