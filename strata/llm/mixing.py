@@ -182,12 +182,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: every document of ``docs`` as often as :func:`mix_sources` takes it, in the same columns.
 
-    Rows that repeat an id are taken equally often.
+    Rows that repeat an id are taken equally often, and an empty table stays empty.
     """
-    copies = mix_sources(docs, **settings).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").cast("int").alias("mix_copies"))
-    taken = docs.join(copies.hint("merge"), F.col("doc_id").cast("long").eqNullSafe(F.col("mixed_id")))
-    return taken.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select(
-        *[docs[c] for c in docs.columns])
+    copies = mix_sources(docs, **settings).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    # The input's columns stay in a struct, so that none of them can clash with those added here.
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"))
+    taken = rows.join(copies.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")))
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -152,10 +152,15 @@ def _links(sets: dict[int, np.ndarray], similarity: float, sketch: int):
 
 
 def keep_first_copies(docs: DataFrame, similarity: float = SIMILARITY, sketch: int = SKETCH) -> DataFrame:
-    """The documents of ``docs`` without near duplicates: of each group only the one with the smallest id stays."""
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-    dropped = near_duplicate_groups(docs, similarity, sketch).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct().hint("merge")
-    return docs.join(dropped, doc == F.col("dropped_id"), "left_anti")
+    """The documents of ``docs`` without near duplicates: of each group only the one with the smallest id stays.
+
+    Documents without words have no duplicates and stay. Rows that repeat an id are all kept or all dropped, null ids
+    count as -1, and an empty table stays empty.
+    """
+    dropped = near_duplicate_groups(docs, similarity, sketch).where("not kept").select("doc_id").distinct().hint("merge")
+    # The input's columns stay in a struct, so that none of them can clash with the key.
+    rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"))
+    return rows.join(dropped, "doc_id", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

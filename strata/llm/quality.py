@@ -72,17 +72,19 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = MIN_
 def clean_documents(docs: DataFrame, **limits) -> DataFrame:
     """The documents that :func:`judge_documents` keeps, without their boilerplate lines, in the columns of ``docs``.
 
-    ``n_chars``, if there, is the new text's length.
+    ``n_chars``, if there, is the new text's length. Null and empty texts go. Repeated rows are all kept or all
+    dropped, and an empty table stays empty.
     """
     verdicts = judge_documents(docs, **limits).where("kept").select("row_key", "removed_lines").distinct().hint("merge")
-    lines = F.split("text", "\n", -1)
-    text = F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(
+    # The input's columns stay in a struct, so that none of them can clash with those added here.
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", F.col("text").cast("string")).alias("row_key"))
+    lines = F.split("doc.text", "\n", -1)
+    text = F.when(F.size("removed_lines") == 0, F.col("doc.text")).otherwise(F.array_join(
         F.filter(lines, lambda line, i: ~F.array_contains("removed_lines", i)), "\n"))
-    kept = docs.withColumn("row_key", F.xxhash64("doc_id", F.col("text").cast("string"))).join(verdicts, "row_key")
-    cleaned = kept.withColumn("text", text)
+    cleaned = rows.join(verdicts, "row_key").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    return cleaned
 
 
 def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
