@@ -4,9 +4,10 @@ One hash function orders all shingles. A document's sketch holds its smallest
 hashes, and documents meet in inverted lists of the sketch values they share.
 Only a sketch's rarer half is listed: similar documents share so many values
 that they also meet there, while a passage that stands in very many documents
-makes no long list. Documents that meet are compared together in one task,
-which confirms links on full sets, most promising pairs first, and skips pairs
-that are connected already. So a group of copies gives about as many links as
+makes no long list. Documents that meet are compared together in one task:
+overlaps are counted in inverted lists, the sketch of two documents' union
+estimates their similarity, and links are confirmed on full sets, most
+promising pairs first. Pairs that are connected already are skipped. So a group of copies gives about as many links as
 it has members, not all its pairs.
 """
 
@@ -27,7 +28,8 @@ WORDS = 5
 SIMILARITY = 0.85
 SKETCH = 32
 BLOCK_SHINGLES = 1_000_000  # of the documents compared in one task at a time
-SHARED = SKETCH // 2  # sketch values that two linked documents share, but for a chance below one in a million
+BLOCK_CLASSES = 20_000
+LEAST_ESTIMATE = 0.5  # linked documents have a higher estimate, but for a chance below one in a million
 
 
 def shingle_set(text: bytes, n: int = WORDS) -> np.ndarray:
@@ -86,7 +88,8 @@ def _families(classes: DataFrame) -> DataFrame:
     heads = listed.groupBy("value").agg(F.min("class").alias("family"), F.count("*").alias("n")).where("n > 1")
     members = stored(listed.join(heads, "value").select("family", "class").distinct().join(
         classes.select("class", "first", "n_shingles"), "class"), "families")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = members.groupBy("family").agg(F.ceil(F.greatest(
+        F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_CLASSES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (members.join(blocks, "family").select("family", "class", "first", "blocks", own.alias("own"), other.alias("other"))
@@ -120,33 +123,51 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float, sketch: int):
     yield from _links(held, similarity, sketch)
 
 
+def union_estimate(a: np.ndarray, b: np.ndarray, sketch: int) -> float:
+    """Estimated similarity of two sets: the share of their union's ``sketch`` smallest values that both hold.
+
+    ``a`` and ``b`` are the sets' own sketches. The estimate is exact if the union has no more values.
+    """
+    both = np.sort(np.concatenate([a, b]))
+    again = both[1:] == both[:-1]
+    nth = np.arange(2, len(both) + 1) - np.cumsum(again)  # of the distinct values
+    return np.count_nonzero(again & (nth <= sketch)) / min(sketch, len(both) - np.count_nonzero(again))
+
+
 def _links(sets: dict[int, np.ndarray], similarity: float, sketch: int):
     """Enough confirmed links to connect what is connected among some shingle sets."""
     if len(sets) < 2:
         return
     names, found = list(sets), list(sets.values())
     sizes = np.array([len(s) for s in found])
-    values, at = np.unique(np.concatenate([s[:sketch] for s in found]), return_inverse=True)
-    owner = np.repeat(np.arange(len(found)), np.minimum(sizes, sketch))
-    common = np.flatnonzero(np.bincount(at) > 1)  # values of one sketch alone add nothing
-    column = np.full(len(values), -1)
-    column[common] = np.arange(len(common))
-    table = np.zeros((len(found), len(common)), np.float32)
-    inside = column[at] >= 0
-    table[owner[inside], column[at[inside]]] = 1
-    shared = np.triu(table @ table.T, 1)
-    a, b = np.nonzero(shared)
-    least = np.minimum(np.minimum(sizes[a], sizes[b]), sketch)
-    likely = (shared[a, b] * 2 >= least) & (np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b]) - 1e-9)
-    order = np.argsort(-shared[a, b][likely] / least[likely], kind="stable")
+    held = np.minimum(sizes, sketch)
+    owner = np.repeat(np.arange(len(found)), held)
+    _, at, n = np.unique(np.concatenate([s[:sketch] for s in found]), return_inverse=True, return_counts=True)
+    lists = np.split(owner[np.argsort(at, kind="stable")], np.cumsum(n)[:-1])
+    values = np.split(at, np.cumsum(held)[:-1])
     root, links = np.arange(len(found)), []
-    for i, j in zip(a[likely][order].tolist(), b[likely][order].tolist()):
-        if root[i] == root[j]:
+    for i, own in enumerate(values):
+        own = own[n[own] > 1]  # values of one sketch alone add nothing
+        if not len(own):
             continue
-        both = len(np.intersect1d(found[i], found[j], assume_unique=True))
-        if 100 * both >= round(100 * similarity) * (sizes[i] + sizes[j] - both):
-            root[root == root[j]] = root[i]
-            links.append((names[i], names[j]))
+        shared = np.bincount(np.concatenate([lists[v] for v in own]), minlength=len(found))
+        shared[:i + 1] = 0
+        others = np.flatnonzero(shared)
+        both, size = shared[others], sizes[others]
+        # The union's sketch holds at most the shared values. Of small sets the sketches are the sets.
+        least = np.where(np.maximum(size, sizes[i]) <= sketch, similarity - 1e-9, LEAST_ESTIMATE)
+        likely = ((both >= least * np.minimum(held[i] + held[others] - both, sketch))
+                  & (np.minimum(size, sizes[i]) >= similarity * np.maximum(size, sizes[i]) - 1e-9) & (root[others] != root[i]))
+        others, least = others[likely], least[likely]
+        estimates = np.array([union_estimate(found[i][:sketch], found[j][:sketch], sketch) for j in others.tolist()])
+        for k in np.argsort(-estimates, kind="stable").tolist():
+            j = others[k]
+            if estimates[k] < least[k] or root[i] == root[j]:
+                continue
+            common = len(np.intersect1d(found[i], found[j], assume_unique=True))
+            if 100 * common >= round(100 * similarity) * (sizes[i] + sizes[j] - common):
+                root[root == root[j]] = root[i]
+                links.append((names[i], names[j]))
     if links:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
