@@ -96,7 +96,7 @@ class Encoder:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words in one text with marks between them, which costs half as much as one by one."""
+        """Encode new words in one text with marks between them, which costs less than one by one."""
         joined = self.mark.join(words)
         if joined.count(MARK) == len(words) - 1 and len(self.mark_ids) == 1 and not any(map(UNSAFE_WORD.search, words)):
             ids = np.array(self._encode([joined])[0], np.uint32)
