@@ -23,12 +23,13 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strata.llm.storage import discard, stored
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 20_000  # candidates that the trees learn from
+SAMPLE = 20_000  # weight of all examples together
 TREES = 10
 DEPTH = 4
 PRECISION = 0.95
@@ -240,53 +241,53 @@ def examples(text: str) -> list[tuple[float, Span, str, list[float]]]:
     return rows
 
 
-N_FEATURES = len(features("1", (1, 0, 1)))
-
-
 def learn_judge(docs: DataFrame, sample: int = SAMPLE, trees: int = TREES, depth: int = DEPTH,
                 precision: float = PRECISION) -> Judge | None:
-    """Fit the trees on about ``sample`` of the :func:`examples` in all documents; a quarter sets the thresholds.
+    """Fit the trees on the :func:`examples` in all documents; a quarter of them sets the thresholds.
 
-    Each kind has the same share of true and of false examples, drawn by a hash
-    of document and place, so that no frequent number or format crowds out
-    others. In the thresholds they weigh as much as all that they stand for.
+    Every example counts. In the trees, the true and the false examples of each
+    kind weigh at most an equal share of ``sample`` together, so that no frequent
+    number or format crowds out others; in the thresholds each weighs the same.
+    Equal examples are counted first and learned from as one row.
     Unconfirmed numbers in the format of a rewritten phone number may be phone
     numbers and are not learned from. Without both true and false examples there
     is nothing to learn (None).
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = stored(docs.select(F.xxhash64("doc_id", text).alias("doc"), text.alias("text")).mapInArrow(
         _labelled, "doc long, kind int, start long, end long, label double, shape string, features array<double>"),
         "candidates", compression="zstd")
     phones = found.where("label = 1 and shape != ''").select("shape", F.lit(0.0).alias("label")).distinct()
-    usable = found.join(phones, ["shape", "label"], "left_anti")
-    totals = usable.groupBy("kind", "label").agg(F.count("*").alias("total"))
-    share = sample / (2 * len(KINDS))
-    place = F.xxhash64("doc", "kind", "start", "end")
-    drawn = (usable.join(F.broadcast(totals), ["kind", "label"]).withColumn("place", place)
-             .where(F.pmod("place", F.lit(2**31)) / 2**31 < share / F.col("total"))
-             .select("label", "features", "kind", "place", F.greatest(F.lit(1.0), F.col("total") / share).alias("weight"))
-             .toPandas().sort_values(["kind", "label", "place"], ignore_index=True))
+    held = F.pmod(F.xxhash64("doc", "kind", "start", "end"), F.lit(4)) == 3
+    counted = stored(found.join(phones, ["shape", "label"], "left_anti").groupBy("kind", "label", "features", held.alias("held")).agg(
+        F.count("*").cast("double").alias("times")), "examples")
     discard(found)
-    labels, weights = drawn["label"].to_numpy(float), drawn["weight"].to_numpy(float)
-    table = np.stack(drawn["features"]).astype(float) if len(drawn) else np.zeros((0, N_FEATURES))
-    held = np.arange(len(labels)) % 4 == 3
-    if len(np.unique(labels[~held])) < 2:
-        return None
-    rows = spark.createDataFrame(drawn.loc[~held, ["label", "features"]]).select("label", array_to_vector("features").alias("features")).coalesce(1)
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(rows)
-    judge = Judge([_nodes(tree) for tree in model.trees], list(model.treeWeights), ())
-    scores, thresholds = judge.scores(table[held]), []
-    for kind in range(len(KINDS)):
-        of = table[held][:, 0] == kind
-        order = np.argsort(-scores[of], kind="stable")
-        weight = weights[held][of][order]
-        right = np.cumsum(labels[held][of][order] * weight) / np.cumsum(weight)
-        good = np.flatnonzero(right >= precision)
-        lowest = float(scores[of][order][good[-1]]) if len(good) else np.inf
-        thresholds.append(max(lowest, 0.0))  # a score of 0 is a chance of one half
-    return judge._replace(thresholds=tuple(thresholds))
+    totals = {(r["kind"], r["label"]): r["total"] for r in counted.where("not held").groupBy("kind", "label").agg(
+        F.sum("times").alias("total")).collect()}  # two rows for each kind at most
+    judge = None
+    if len({label for _, label in totals}) == 2:
+        share = sample / (2 * len(KINDS))
+        weight = F.lit(0.0)
+        for (kind, label), total in sorted(totals.items()):
+            weight = F.when((F.col("kind") == kind) & (F.col("label") == label), F.col("times") * min(1.0, share / total)).otherwise(weight)
+        rows = counted.where("not held").select("label", array_to_vector("features").alias("features"), weight.alias("weight"))
+        model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol="weight").fit(rows)
+        judge = Judge([_nodes(tree) for tree in model.trees], list(model.treeWeights), ())
+        judge = judge._replace(thresholds=_thresholds(counted.where("held"), judge, precision))
+    discard(counted)
+    return judge
+
+
+def _thresholds(held: DataFrame, judge: Judge, precision: float) -> tuple[float, ...]:
+    """The lowest score of each kind down to which the share of true examples is at least ``precision``."""
+    scores = held.select("kind", "label", "times", "features").mapInArrow(
+        lambda batches: _scored(batches, judge), "kind int, score double, label double, times double").groupBy("kind", "score").agg(
+        F.sum("times").alias("all"), F.sum(F.col("times") * F.col("label")).alias("true"))
+    # Trees give few different scores, so a kind's fit in one window.
+    down = W.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(W.unboundedPreceding, W.currentRow)
+    lowest = {r["kind"]: r["score"] for r in scores.withColumn("right", F.sum("true").over(down) / F.sum("all").over(down)).where(
+        F.col("right") >= precision).groupBy("kind").agg(F.min("score").alias("score")).collect()}
+    return tuple(max(lowest.get(kind, np.inf), 0.0) for kind in range(len(KINDS)))  # a score of 0 is a chance of one half
 
 
 def all_spans(text: str, base: list[Span], judge: Judge | None) -> list[Span]:
@@ -365,6 +366,14 @@ def _labelled(batches: Iterator[pa.RecordBatch]):
                                          ["doc", "kind", "start", "end", "label", "shape", "features"])
 
 
+def _scored(batches: Iterator[pa.RecordBatch], judge: Judge):
+    for batch in batches:
+        if batch.num_rows:
+            table = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            yield pa.RecordBatch.from_arrays([batch["kind"], pa.array(judge.scores(table)), batch["label"], batch["times"]],
+                                             ["kind", "score", "label", "times"])
+
+
 def _written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
 

@@ -70,3 +70,18 @@ def test_long_texts_take_linear_time():
         spans = private_data.all_spans(text, private_data.strict_spans(text), everything)
         assert all(a[2] <= b[1] for a, b in zip(spans, spans[1:])) or text.startswith("1.")
     assert len(spans) >= 40_000
+
+
+def test_trees_learn_from_every_example(spark, monkeypatch):
+    texts = [f"call +1 (555) 555-{i:04} or mail u{i}@mail.example, part 555 {i} 1234567" for i in range(300)]
+    learned = []
+
+    class Trees(private_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.select("label").count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(private_data, "GBTClassifier", Trees)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    few, many = (private_data.learn_judge(docs, sample=n) for n in (16, 20_000))
+    assert few and many and learned[0] == learned[1] > 16
