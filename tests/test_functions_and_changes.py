@@ -157,3 +157,14 @@ def test_upsert_agrees_with_a_plain_merge_on_random_tables(spark):
                                                spark.createDataFrame(source, UPSERT_SCHEMA), ["k"]).collect()),
                      key=repr)
         assert got == _merge_by_hand(target, source)
+
+
+def test_row_changes_name_columns_and_count_repeats(spark):
+    from strata.operators.changes import row_changes
+    schema = "id int, a string, b int"
+    before = [(1, "x", 1), (2, "x", 1), (3, "x", 1), (4, "x", 1), (4, "x", 1), (None, "x", 1)]
+    after = [(1, "x", 1), (2, None, 1), (4, "x", 1), (5, "y", 2), (None, "x", 2)]
+    changes = row_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema), "id")
+    assert {tuple(r) for r in changes.withColumn("changed_columns", F.array_join("changed_columns", ",")).collect()} == {
+        (2, "changed", 1, 1, "a"), (3, "removed", 1, 0, None), (4, "changed", 2, 1, "a,b"),
+        (5, "inserted", 0, 1, None), (None, "changed", 1, 1, "b")}
