@@ -113,3 +113,9 @@ def test_delivered_files_give_raw_rows(spark):
     assert sorted((r["detalle_id"], r["oferta_id"], r["nombre_archivo"]) for r in lines.collect()) == [
         ("1", None, "sur.csv"), ("2", "9", "norte.csv")]
     assert [r["documento"] for r in invalid.collect()] == ['[{"VentaID":3,"Fact']
+
+
+def test_documents_are_parsed_once(spark):
+    rows, invalid = parse_documents(spark.createDataFrame([('{"A":1}',)], "documento string"), "documento", ["A", "B"])
+    for result in (rows, invalid):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
