@@ -289,10 +289,11 @@ def product_recommendations(fact: DataFrame, until: dt.date = dt.date(2025, 1, 1
         return _offers(None, bought, offers)
     earlier = bought.where("times > lately").select("cliente_id", "producto_id", (F.col("times") - F.col("lately")).alias("times"))
     later = bought.where("lately > 0").select("cliente_id", "producto_id")
+    buyers = later.select("cliente_id").distinct()  # offers to anyone else can't be checked
     reached = {}
     if not earlier.isEmpty():
         for number in tastes:
-            offered = _offers(_tastes(earlier, number), earlier, offers)
+            offered = _offers(_tastes(earlier, number), earlier, offers, buyers)
             reached[number] = offered.join(later, ["cliente_id", "producto_id"]).select("cliente_id").distinct().count()
     chosen = max(tastes, key=lambda number: (reached.get(number, 0), -number))
     return _offers(_tastes(bought, chosen), bought, offers)
@@ -303,8 +304,10 @@ def _tastes(bought: DataFrame, number: int) -> ALSModel:
                maxIter=8, seed=1).fit(bought)
 
 
-def _offers(model: ALSModel | None, bought: DataFrame, offers: int) -> DataFrame:
+def _offers(model: ALSModel | None, bought: DataFrame, offers: int, customers: DataFrame | None = None) -> DataFrame:
+    """What to offer all customers that the model knows, or only some of them."""
     if model is None:
         return bought.select("cliente_id", F.lit(1).alias("position"), F.col("producto_id").cast("long"))
-    return model.recommendForAllUsers(offers).select("cliente_id", F.posexplode("recommendations.producto_id").alias("nth", "producto_id")).select(
+    found = model.recommendForAllUsers(offers) if customers is None else model.recommendForUserSubset(customers, offers)
+    return found.select("cliente_id", F.posexplode("recommendations.producto_id").alias("nth", "producto_id")).select(
         "cliente_id", (F.col("nth") + 1).alias("position"), F.col("producto_id").cast("long").alias("producto_id"))
