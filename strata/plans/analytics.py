@@ -156,7 +156,7 @@ def product_copurchase_rank(fact: DataFrame, damping: float = 0.85, tol: float =
     """
     nodes = fact.where(F.col("producto_id").isNotNull()).select("producto_id").distinct().checkpoint(eager=True)
     n = nodes.count()
-    edges = copurchase_edges(fact)
+    edges = copurchase_edges(fact).checkpoint(eager=True)  # read twice below
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_total"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p")).checkpoint(eager=True)
     has_edges = out_w.select(F.col("src").alias("producto_id"), F.lit(True).alias("linked"))
