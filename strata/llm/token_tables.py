@@ -64,7 +64,8 @@ def read_tokens(spark: SparkSession, path: str, first_id: int | None = None, las
         table = table.where(F.col("doc_id") >= first_id)
     if last_id is not None:
         table = table.where(F.col("doc_id") <= last_id)
-    return table.join(parts, "part").select(
+    # Without the hint Spark shuffles all tokens before it sees how few parts there are.
+    return table.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "tokens")
 
 

@@ -112,6 +112,12 @@ def test_token_tables_round_trip(spark, docs, texts):
         assert sums[r.doc_id].ids_crc32 == zlib.crc32(ids.tobytes())
         start += len(ids)
     assert {r.doc_id for r in token_tables.read_tokens(spark, path, 5, 8).collect()} == {5, 6, 7, 8}
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table whose size says that it must be shuffled
+    try:
+        assert "SortMergeJoin" not in token_tables.read_tokens(spark, path)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
 
 
 def test_token_counts_across_block_boundaries(docs, texts):
