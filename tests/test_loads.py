@@ -76,6 +76,19 @@ def test_refused_incremental_load_changes_no_table(spark, loaded):
     assert {t: _rows(wh.read(t), drop=()) for t in tables} == before
 
 
+def test_incremental_load_parses_documents_once_for_its_plan(spark, loaded, monkeypatch):
+    class Planned(Exception):
+        pass
+
+    def planned(wh, as_of, at, raw):
+        assert "from_json" not in raw[0]._jdf.queryExecution().toString()
+        raise Planned
+
+    monkeypatch.setattr(loads, "plan_incremental", planned)
+    with pytest.raises(Planned):
+        loads.incremental_load(loaded[0], jobs.sources(spark, data_dir("sf0.001")), "2025-06-30", jobs.LOAD_AT)
+
+
 class _StopsHalfWay(Warehouse):
     """A warehouse whose process ends once it has written one table."""
 
