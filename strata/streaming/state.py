@@ -26,7 +26,8 @@ from strata.operators.ranking import asc, first_per_key
 from strata.plans import silver
 from strata.plans.bronze import lines_as_landed
 from strata.sources.documents import parse_documents
-from strata.sinks.warehouse import file_system, hadoop_path, path_exists
+from strata.sinks.warehouse import file_system, hadoop_path, path_exists, staged
+from strata.streaming.landing import few_state_partitions
 
 BUCKETS = 64
 
@@ -99,7 +100,8 @@ def fact_pairs(in_person: DataFrame, online: DataFrame, lines: DataFrame, pairs_
     pairs = purchases.join(keyed, "factura").select("periodo", "factura", "subtotal")
     w = pairs.writeStream.option("checkpointLocation", checkpoint).format("parquet").option("path", pairs_path)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.outputMode("append").start()
+    with few_state_partitions(pairs.sparkSession):
+        return w.outputMode("append").start()
 
 
 def _merge_month_deltas(delta: DataFrame, table_path: str, batch_id: int, value_cols: list[str]) -> None:
@@ -157,7 +159,8 @@ def monthly_invoice_counts(pairs: DataFrame, invoices_path: str, checkpoint: str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("periodo").agg(F.count(F.lit(1)).alias("invoices"))
         _merge_month_deltas(delta, invoices_path, batch_id, ["invoices"])
-    return _start(firsts, checkpoint, write_batch, available_now)
+    with few_state_partitions(pairs.sparkSession):
+        return _start(firsts, checkpoint, write_batch, available_now)
 
 
 def read_monthly_sales(spark, sales_path: str, invoices_path: str) -> DataFrame:
@@ -196,7 +199,7 @@ def dedupe_lines(lines: DataFrame, output_path: str, quarantine_path: str, check
                 .withColumn("landing_day", utc_date("recibido")))
         order = [asc("recibido", nulls_last=False)] + [asc(c, nulls_last=False) for c in rows.columns
                                                        if c not in ("recibido", "landing_day")]
-        best_new = first_per_key(rows, ["detalle_id"], order).checkpoint(eager=True)
+        best_new = staged(first_per_key(rows, ["detalle_id"], order), "lines")
         bounds = best_new.agg(F.min("landing_day"), F.max("landing_day")).first()
         if bounds[0] is None:
             return best_new
@@ -244,9 +247,9 @@ def customer_latest(in_person: DataFrame, online: DataFrame, output_path: str, c
                              ("fecha_entrega", "fecha_envio", "estado", "vendedor", "departamento",
                               "metodo_pago", "subtotal")], "recibido")
         typed = silver.typed_purchases(raw).where(F.col("cliente_id").isNotNull()).select(*keep)
-        best_new = first_per_key(typed, ["cliente_id"], order).withColumn(
+        best_new = staged(first_per_key(typed, ["cliente_id"], order).withColumn(
             "bucket", F.pmod(F.hash("cliente_id"), F.lit(BUCKETS))).withColumn(
-            "fecha_actualizacion", F.current_timestamp()).checkpoint(eager=True)
+            "fecha_actualizacion", F.current_timestamp()), "customers")
         stored = _read_if_exists(spark, output_path, best_new.schema)
         if stored is None:
             merged = best_new

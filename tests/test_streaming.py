@@ -97,3 +97,15 @@ def test_landing_days_are_published_once_complete(spark):
     for name, schema in schemas.items():
         landing.end_marker(spark, spark.createDataFrame([], schema).schema, day(4)).write.parquet(os.path.join(root, name, "end"))
     assert run() == [(1, 2, 1, 1), (2, 1, 0, 0), (4, 0, 1, 0)]
+
+
+def test_started_queries_keep_state_in_few_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "200")
+    try:
+        with landing.few_state_partitions(spark):
+            assert int(spark.conf.get(name)) == 2 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get(name) == "200"
+    finally:
+        spark.conf.set(name, usual)
