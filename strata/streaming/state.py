@@ -56,7 +56,8 @@ def _replace_partitions(spark: SparkSession, path: str, by: str, batch_id: int,
     made = not path_exists(spark, aside)
     if made:
         next_state().write.parquet(aside)
-    (spark.read.parquet(aside).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A partition's rows go to the same task: else every task writes a file into each of them.
+    (spark.read.parquet(aside).repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).parquet(path))
     if made:
         # The mark of completeness goes first: rows that are only partly deleted must not be written again.

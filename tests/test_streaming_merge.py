@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
-from strata.streaming.state import _merge_month_deltas
+from strata.streaming.state import _merge_month_deltas, _replace_partitions
 
 SCHEMA = "periodo date, invoices long"
 
@@ -26,3 +26,11 @@ def test_month_deltas_are_idempotent_per_batch(spark):
     _merge_month_deltas(second, path, 1, ["invoices"])
     _merge_month_deltas(second, path, 1, ["invoices"])
     assert _totals(spark, path) == {apr: 5, may: 5, None: 1}
+
+
+def test_each_replaced_partition_is_written_by_one_task(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="strata-days-"), "rows")
+    rows = spark.range(400, numPartitions=4).selectExpr("id", "id % 5 AS day")
+    _replace_partitions(spark, path, "day", 0, lambda: rows)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 400 and len(stored.inputFiles()) == 5
