@@ -168,3 +168,12 @@ def test_row_changes_name_columns_and_count_repeats(spark):
     assert {tuple(r) for r in changes.withColumn("changed_columns", F.array_join("changed_columns", ",")).collect()} == {
         (2, "changed", 1, 1, "a"), (3, "removed", 1, 0, None), (4, "changed", 2, 1, "a,b"),
         (5, "inserted", 0, 1, None), (None, "changed", 1, 1, "b")}
+
+
+def test_first_per_key_carries_each_column_once(spark):
+    df = spark.createDataFrame([(1, None, "b"), (1, 5, "a"), (1, None, "a")], "k int, x int, y string")
+    first = first_per_key(df, ["k"], [asc("x", nulls_last=False), asc("y", nulls_last=False)])
+    assert [tuple(r) for r in first.collect()] == [(1, None, "a")]
+    # The aggregate's packed row has two values, not each one twice.
+    packed = first._jdf.queryExecution().optimizedPlan().toString().split("min(struct(")[1].split(")")[0]
+    assert packed.count(",") == 3
