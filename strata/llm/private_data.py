@@ -6,8 +6,9 @@ generators propose overlapping candidates, and boosted trees judge each by its
 format and surroundings. The trees learn from the spans that the strict
 patterns confirm in these very documents, and from the same spans rewritten in
 ways that the patterns miss: phone numbers without country code, e-mail
-addresses with a spelled-out at sign. A threshold per kind, set on candidates
-kept out of training, decides which are taken.
+addresses with a spelled-out at sign. A threshold per kind decides which are
+taken. It is set on all candidates, each judged by trees that did not learn
+from it.
 """
 
 from __future__ import annotations
@@ -15,21 +16,24 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strata.llm.storage import discard, stored
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 20_000  # weight of all examples together
+WEIGHT = 20_000  # of all examples together in the trees
+FOLDS = 2  # parts of the examples, each judged by trees that learned from the others
 TREES = 10
 DEPTH = 4
 PRECISION = 0.95
@@ -241,14 +245,17 @@ def examples(text: str) -> list[tuple[float, Span, str, list[float]]]:
     return rows
 
 
-def learn_judge(docs: DataFrame, sample: int = SAMPLE, trees: int = TREES, depth: int = DEPTH,
+def learn_judge(docs: DataFrame, sample: int = WEIGHT, trees: int = TREES, depth: int = DEPTH,
                 precision: float = PRECISION) -> Judge | None:
-    """Fit the trees on the :func:`examples` in all documents; a quarter of them sets the thresholds.
-
-    Every example counts. In the trees, the true and the false examples of each
-    kind weigh at most an equal share of ``sample`` together, so that no frequent
-    number or format crowds out others; in the thresholds each weighs the same.
-    Equal examples are counted first and learned from as one row.
+    """Fit the trees on all :func:`examples` in all documents, and set the thresholds on all of them, too.
+
+    No example is left out of either. Those of each of :data:`FOLDS` parts are
+    scored by trees fitted on the other parts, so that the thresholds show how
+    well trees do on what they have not seen. In the trees, the true and the
+    false examples of each kind weigh at most an equal share of ``sample``
+    together, so that no frequent number or format crowds out others; in the
+    thresholds each weighs the same. Equal examples of a part are counted first
+    and learned from as one row.
     Unconfirmed numbers in the format of a rewritten phone number may be phone
     numbers and are not learned from. Without both true and false examples there
     is nothing to learn (None).
@@ -258,30 +265,45 @@ def learn_judge(docs: DataFrame, sample: int = SAMPLE, trees: int = TREES, depth
         _labelled, "doc long, kind int, start long, end long, label double, shape string, features array<double>"),
         "candidates", compression="zstd")
     phones = found.where("label = 1 and shape != ''").select("shape", F.lit(0.0).alias("label")).distinct()
-    held = F.pmod(F.xxhash64("doc", "kind", "start", "end"), F.lit(4)) == 3
-    counted = stored(found.join(phones, ["shape", "label"], "left_anti").groupBy("kind", "label", "features", held.alias("held")).agg(
+    part = F.pmod(F.xxhash64("doc", "kind", "start", "end"), F.lit(FOLDS)).alias("part")
+    counted = stored(found.join(phones, ["shape", "label"], "left_anti").groupBy("kind", "label", "features", part).agg(
         F.count("*").cast("double").alias("times")), "examples")
     discard(found)
-    totals = {(r["kind"], r["label"]): r["total"] for r in counted.where("not held").groupBy("kind", "label").agg(
-        F.sum("times").alias("total")).collect()}  # two rows for each kind at most
+    sums = counted.groupBy("part", "kind", "label").agg(F.sum("times").alias("total")).collect()  # two rows for each part and kind at most
+    totals = Counter()
+    for r in sums:
+        totals[r["kind"], r["label"]] += r["total"]
     judge = None
     if len({label for _, label in totals}) == 2:
         share = sample / (2 * len(KINDS))
         weight = F.lit(0.0)
         for (kind, label), total in sorted(totals.items()):
             weight = F.when((F.col("kind") == kind) & (F.col("label") == label), F.col("times") * min(1.0, share / total)).otherwise(weight)
-        rows = counted.where("not held").select("label", array_to_vector("features").alias("features"), weight.alias("weight"))
-        model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol="weight").fit(rows)
-        judge = Judge([_nodes(tree) for tree in model.trees], list(model.treeWeights), ())
-        judge = judge._replace(thresholds=_thresholds(counted.where("held"), judge, precision))
+
+        def fitted(learned: Column) -> Judge:
+            rows = counted.select("label", array_to_vector("features").alias("features"), F.when(learned, weight).otherwise(0.0).alias("weight"))
+            model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol="weight").fit(rows)
+            return Judge([_nodes(tree) for tree in model.trees], list(model.treeWeights), ())
+
+        judge = fitted(F.lit(True))
+        # Trees need both true and false examples: a part that holds all of either can't be judged by the others.
+        judged = [(counted.where(F.col("part") == i), fitted(F.col("part") != i)) for i in range(FOLDS)
+                  if len({r["label"] for r in sums if r["part"] != i}) == 2]
+        judge = judge._replace(thresholds=_thresholds(judged, precision))
     discard(counted)
     return judge
 
 
-def _thresholds(held: DataFrame, judge: Judge, precision: float) -> tuple[float, ...]:
-    """The lowest score of each kind down to which the share of true examples is at least ``precision``."""
-    scores = held.select("kind", "label", "times", "features").mapInArrow(
-        lambda batches: _scored(batches, judge), "kind int, score double, label double, times double").groupBy("kind", "score").agg(
+def _thresholds(judged: list[tuple[DataFrame, Judge]], precision: float) -> tuple[float, ...]:
+    """The lowest score of each kind down to which the share of true examples is at least ``precision``.
+
+    ``judged`` holds examples with the trees that score them.
+    """
+    if not judged:
+        return (np.inf,) * len(KINDS)
+    scored = [rows.select("kind", "label", "times", "features").mapInArrow(
+        partial(_scored, judge=judge), "kind int, score double, label double, times double") for rows, judge in judged]
+    scores = reduce(DataFrame.unionByName, scored).groupBy("kind", "score").agg(
         F.sum("times").alias("all"), F.sum(F.col("times") * F.col("label")).alias("true"))
     # Trees give few different scores, so a kind's fit in one window.
     down = W.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(W.unboundedPreceding, W.currentRow)

@@ -85,3 +85,24 @@ def test_trees_learn_from_every_example(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     few, many = (private_data.learn_judge(docs, sample=n) for n in (16, 20_000))
     assert few and many and learned[0] == learned[1] > 16
+
+
+def test_every_example_is_learned_from_and_sets_the_thresholds(spark, monkeypatch):
+    texts = [f"call +1 (555) 555-{i:04} or mail u{i}@mail.example, part 555 {i} 1234567" for i in range(300)]
+    learned, judged, thresholds = [], [], private_data._thresholds
+
+    class Trees(private_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.where("weight > 0").count())
+            return super().fit(rows)
+
+    def counted(parts, precision):
+        judged.extend(rows.count() for rows, _ in parts)
+        return thresholds(parts, precision)
+
+    monkeypatch.setattr(private_data, "GBTClassifier", Trees)
+    monkeypatch.setattr(private_data, "_thresholds", counted)
+    judge = private_data.learn_judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert learned[0] == sum(judged) > 0
+    assert learned[1:] == [learned[0] - n for n in judged]  # no trees judge what they learned from
+    assert min(judge.thresholds) < np.inf
